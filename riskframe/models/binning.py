@@ -1,0 +1,47 @@
+"""Cutting each feature into bins of about equal frequency, between which trees may split."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.operators.order_statistics import magnitude_band
+from riskframe.operators.reshape import number_cells
+
+N_BINS = 64
+_EVEN_STEPS = 1024
+
+
+def learn_edges(df: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
+    """Per feature, the highest value of each bin but the last.
+
+    The edges come from exact counts in narrow bands rather than from a sample or a sketch, so they are the same
+    however the rows are divided. Bands are narrow both absolutely and relatively, which suits any skew.
+    """
+    value = F.col("value")
+    values = number_cells(df, features).where(value.isNotNull())
+    extents = values.groupBy("column_name").agg(F.min(value).alias("low"), (F.max(value) - F.min(value)).alias("width"))
+    even_step = F.rint(F.try_divide(value - F.col("low"), "width") * _EVEN_STEPS)
+    bands = (
+        values.join(F.broadcast(extents), "column_name")
+        .groupBy("column_name", even_step, *magnitude_band(value))
+        .agg(F.struct(F.max(value), F.count("*")).alias("top_and_size"))
+    )
+    by_feature = dict(bands.groupBy("column_name").agg(F.sort_array(F.collect_list("top_and_size"))).collect())
+    return [_equal_frequency_edges(np.array(by_feature.get(name, [])).reshape(-1, 2)) for name in features]
+
+
+def _equal_frequency_edges(bands: np.ndarray) -> np.ndarray:
+    highs, ends = bands[:, 0], bands[:, 1].cumsum()
+    if len(highs) <= N_BINS:
+        return highs[:-1]
+    chosen = np.searchsorted(ends, ends[-1] * np.arange(1, N_BINS) / N_BINS)
+    return highs[np.unique(np.minimum(chosen, len(highs) - 2))]
+
+
+def to_bins(columns: Sequence[pa.Array | pa.ChunkedArray], edges: Sequence[np.ndarray]) -> np.ndarray:
+    """The bin of every value, with one matrix row per feature. A missing value goes in the last bin."""
+    values = (column.to_numpy(zero_copy_only=False) for column in columns)
+    return np.array([cuts.searchsorted(column) for cuts, column in zip(edges, values, strict=True)], np.uint8)

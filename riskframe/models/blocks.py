@@ -1,0 +1,108 @@
+"""The binned training rows, packed into one block of arrays per task.
+
+The rows are divided into *shards*. When there are fewer shards than cores, or more boosters than one task has memory
+for, each shard is copied into several *lanes*, and every lane works on its own share of the trees.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.functions.draws import DEFAULT_SEED, row_hash
+from riskframe.models.binning import learn_edges, to_bins
+from riskframe.session import ship_package
+from riskframe.sources.scratch import checkpoint
+
+MIN_SHARD_ROWS = 1 << 12
+MAX_SHARD_ROWS = 1 << 18
+
+_ARRAY_TYPES = {"bins": np.uint8, "labels": np.int8, "folds": np.int16, "lots": np.int64, "margins": np.float32}
+_BLOCK_SCHEMA = "shard int, lane int, " + ", ".join(f"{name} binary" for name in _ARRAY_TYPES)
+
+
+class Block(NamedTuple):
+    """A shard's rows. ``bins`` has a matrix row per feature, and ``margins`` one per booster of the lane."""
+
+    shard: int
+    lane: int
+    bins: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    lots: np.ndarray
+    margins: np.ndarray
+
+    def outside(self, fold: int | None) -> np.ndarray:
+        """Whether each row is a training row when ``fold`` is left out."""
+        return np.full(len(self.folds), True) if fold is None else self.folds != fold
+
+    def to_batch(self) -> pa.RecordBatch:
+        place = {"shard": pa.array([self.shard], pa.int32()), "lane": pa.array([self.lane], pa.int32())}
+        arrays = {name: [np.asarray(getattr(self, name), kind).tobytes()] for name, kind in _ARRAY_TYPES.items()}
+        return pa.record_batch(place | arrays)
+
+
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            block = Block(**row | {name: np.frombuffer(row[name], kind) for name, kind in _ARRAY_TYPES.items()})
+            n_rows = len(block.labels)
+            yield block._replace(bins=block.bins.reshape(-1, n_rows), margins=block.margins.reshape(-1, n_rows))
+
+
+class BlockTable:
+    """A checkpointed and cached table of blocks. Use it in a ``with`` statement, which frees the cache."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], features: Sequence[str], n_rows: int, lanes: range):
+        """Pack ``rows``, using a number of lanes from the given range."""
+        spark = rows.sparkSession
+        ship_package(spark)
+        cores = spark.sparkContext.defaultParallelism
+        fewest_shards = -(-n_rows // MAX_SHARD_ROWS)
+        self.n_lanes = max(lanes[0], min(lanes[-1], cores // fewest_shards))
+        self.n_shards = max(fewest_shards, min(cores // self.n_lanes, -(-n_rows // MIN_SHARD_ROWS)))
+        self.edges = learn_edges(rows, features)
+
+        shard = F.pmod("lot", F.lit(self.n_shards)).cast("int")
+        blocks = (
+            rows.select(*features, "label", "fold", row_hash(keys, DEFAULT_SEED, "trees").alias("lot"))
+            .repartitionById(self.n_shards, shard)
+            .mapInArrow(partial(_pack, edges=self.edges, n_shards=self.n_shards), _BLOCK_SCHEMA)
+        )
+        if self.n_lanes > 1:
+            copies = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.n_lanes - 1))))
+            blocks = copies.repartitionById(self.n_shards * self.n_lanes, F.col("shard") * self.n_lanes + F.col("lane"))
+        self.blocks = checkpoint(blocks).persist()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.blocks.unpersist()
+
+    def update_margins(self, margins_of: Callable[[Block], np.ndarray]) -> None:
+        """Store new margins in every block, behind a checkpoint."""
+        previous = self.blocks
+        shared = previous.sparkSession.sparkContext.broadcast(margins_of)
+        self.blocks = checkpoint(previous.mapInArrow(partial(_with_margins, shared), _BLOCK_SCHEMA)).persist()
+        shared.destroy()
+        previous.unpersist()
+
+
+def _pack(batches: Iterator[pa.RecordBatch], edges: Sequence[np.ndarray], n_shards: int) -> Iterator[pa.RecordBatch]:
+    if shard_rows := list(batches):
+        *features, labels, folds, lots = pa.Table.from_batches(shard_rows).columns
+        shard = lots[0].as_py() % n_shards
+        yield Block(shard, 0, to_bins(features, edges), labels, folds, lots, margins=np.empty(0)).to_batch()
+
+
+def _with_margins(margins_of: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in read_blocks(batches):
+        yield block._replace(margins=margins_of.value(block)).to_batch()

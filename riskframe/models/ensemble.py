@@ -1,0 +1,74 @@
+"""A fitted forest or booster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.models.base import Model
+from riskframe.models.binning import to_bins
+from riskframe.models.tree import predict
+from riskframe.session import ship_package
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+
+
+@dataclass(frozen=True, eq=False)
+class TreeEnsemble(Model):
+    """Trees that are read down to ``depth``. A booster adds them to its ``prior`` log odds; a forest has none and averages."""
+
+    features: Sequence[str]
+    edges: Sequence[np.ndarray]
+    trees: Sequence[np.ndarray]
+    depth: int
+    prior: float | None
+
+    @classmethod
+    def score_together(cls, df: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
+        return df.withColumn("scores", _per_row(df, models[0].features, partial(_final_scores, models)))
+
+    def score_each_stage(self, df: DataFrame) -> DataFrame:
+        """Add ``scores``, an array with the probability after the first tree, the first two trees, and so on."""
+        return df.withColumn("scores", _per_row(df, self.features, partial(_staged_scores, self)))
+
+    def importances(self) -> dict[str, float]:
+        nodes = np.concatenate(self.trees)
+        gains = np.bincount(nodes["feature"], nodes["gain"] * (nodes["level"] <= self.depth), len(self.features))
+        return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist(), strict=True))
+
+    def _tree_values(self, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+        bins = to_bins(columns, self.edges)
+        return (predict(nodes, bins, self.depth).astype(np.float64) for nodes in self.trees)
+
+    def _probability(self, total: np.ndarray, n_trees: int | np.ndarray) -> np.ndarray:
+        return total / n_trees if self.prior is None else sigmoid(self.prior + total)
+
+
+def _final_scores(models: Sequence[TreeEnsemble], columns: Sequence[pa.Array]) -> np.ndarray:
+    return np.column_stack([model._probability(sum(model._tree_values(columns)), len(model.trees)) for model in models])
+
+
+def _staged_scores(model: TreeEnsemble, columns: Sequence[pa.Array]) -> np.ndarray:
+    totals = np.column_stack(list(model._tree_values(columns))).cumsum(axis=1)
+    return model._probability(totals, np.arange(len(model.trees)) + 1)
+
+
+def _per_row(df: DataFrame, features: Sequence[str], compute: Callable[[Sequence[pa.Array]], np.ndarray]) -> Column:
+    """An array column from a function of the feature columns that gives a matrix with one row per input row."""
+    ship_package(df.sparkSession)
+    shared = df.sparkSession.sparkContext.broadcast(compute)
+
+    @F.arrow_udf("array<double>")
+    def tree_scores(*columns: pa.Array) -> pa.Array:
+        matrix = shared.value(columns)
+        return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))
+
+    return tree_scores(*features)

@@ -1,0 +1,128 @@
+"""One Spark job that adds a level to any number of trees.
+
+Every task sums its block into a histogram per tree, the histograms of a tree are added up across the shards, and only
+the chosen splits come back. MLlib spends a job on every level of every boosted tree of every fit; here a job serves all
+candidates and folds of a grid at once.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby
+from math import prod
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.models.blocks import Block, BlockTable, read_blocks
+from riskframe.models.tree import SPLIT, GrowingTree
+
+# No task adds up more than this many histograms of one tree; more shards are merged in several stages.
+MERGE_FAN_IN = 64
+# Up to this many numbers in all, histograms are collected and added up directly, which saves a stage.
+MAX_COLLECTED_CELLS = 1 << 21
+
+_HISTOGRAM_SCHEMA = "tree bigint, shard bigint, cells binary, sums binary"
+_SPLIT_SCHEMA = "tree bigint, splits binary"
+
+
+class Sample(NamedTuple):
+    """The rows of a block that tree number ``index`` of the job learns from, with their targets and weights."""
+
+    index: int
+    rows: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray
+
+
+class _Histogram(NamedTuple):
+    index: int
+    shard: int
+    sums: np.ndarray
+
+
+# Gives the samples of those trees that belong to the block's lane.
+Sampler = Callable[[Block, Sequence[GrowingTree]], Iterable[Sample]]
+Batches = Iterable[pa.RecordBatch]
+
+
+def grow_one_level(table: BlockTable, trees: Sequence[GrowingTree], sampler: Sampler) -> list[GrowingTree]:
+    """The trees, each one level further on."""
+    level = _Level(trees, sampler)
+    shared = table.blocks.sparkSession.sparkContext.broadcast(level)
+
+    def stage(df: DataFrame, read: Callable, write: Callable, schema: str) -> DataFrame:
+        return df.mapInArrow(partial(_run_stage, shared, read, write), schema)
+
+    if table.n_shards == 1:
+        chosen = stage(table.blocks, _Level.count, _Level.choose, _SPLIT_SCHEMA).toArrow().to_batches()
+    else:
+        partials = stage(table.blocks, _Level.count, _Level.compress, _HISTOGRAM_SCHEMA)
+        if table.n_shards * sum(prod(tree.histogram_shape()) for tree in trees) <= MAX_COLLECTED_CELLS:
+            collected = partials.toArrow().drop_columns("shard").sort_by("tree")
+            chosen = level.choose(level.merge(collected.to_batches()))
+        else:
+            n_groups = table.n_shards
+            while (n_groups := -(-n_groups // MERGE_FAN_IN)) > 1:
+                merging = _regroup(partials, n_groups, len(trees))
+                partials = stage(merging, _Level.merge, _Level.compress, _HISTOGRAM_SCHEMA)
+            merging = _regroup(partials, 1, len(trees))
+            chosen = stage(merging, _Level.merge, _Level.choose, _SPLIT_SCHEMA).toArrow().to_batches()
+
+    splits = {row["tree"]: np.frombuffer(row["splits"], SPLIT) for row in _rows(chosen)}
+    shared.destroy()
+    return [tree.grown(splits[index]) for index, tree in enumerate(trees)]
+
+
+def _regroup(partials: DataFrame, n_groups: int, n_trees: int) -> DataFrame:
+    """Bring together each tree's histograms from the shards that form a group."""
+    n_tasks = max(n_groups, min(n_groups * n_trees, partials.sparkSession.sparkContext.defaultParallelism))
+    grouped = partials.withColumn("shard", F.col("shard") % n_groups)
+    task = ((F.col("tree") * n_groups + F.col("shard")) % n_tasks).cast("int")
+    return grouped.repartitionById(n_tasks, task).sortWithinPartitions("tree", "shard")
+
+
+def _run_stage(shared: Broadcast, read: Callable, write: Callable, batches: Batches) -> Iterator[pa.RecordBatch]:
+    return write(shared.value, read(shared.value, batches))
+
+
+def _rows(batches: Batches) -> Iterator[Mapping]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+class _Level:
+    """What the tasks of one job do. Histograms are dense within a task, and travel as their occupied cells."""
+
+    def __init__(self, trees: Sequence[GrowingTree], sampler: Sampler):
+        self.trees = trees
+        self.sampler = sampler
+
+    def count(self, batches: Batches) -> Iterator[_Histogram]:
+        for block in read_blocks(batches):
+            for index, rows, target, weight in self.sampler(block, self.trees):
+                sums = self.trees[index].histogram(block.bins.take(rows, axis=1), target, weight)
+                yield _Histogram(index, block.shard, sums)
+
+    def merge(self, batches: Batches) -> Iterator[_Histogram]:
+        for (index, shard), parts in groupby(_rows(batches), lambda row: (row["tree"], row.get("shard"))):
+            total = np.zeros(self.trees[index].histogram_shape())
+            for part in parts:
+                cells = np.frombuffer(part["cells"], np.int32)
+                for kind, sums in zip(total.reshape(3, -1), np.frombuffer(part["sums"]).reshape(3, -1), strict=True):
+                    np.add.at(kind, cells, sums)
+            yield _Histogram(index, shard, total)
+
+    def compress(self, histograms: Iterable[_Histogram]) -> Iterator[pa.RecordBatch]:
+        for index, shard, dense in histograms:
+            cells = np.flatnonzero(dense[2] > 0)
+            sums = dense.reshape(3, -1).take(cells, axis=1)
+            row = {"tree": index, "shard": shard, "cells": cells.astype(np.int32).tobytes(), "sums": sums.tobytes()}
+            yield pa.RecordBatch.from_pylist([row])
+
+    def choose(self, histograms: Iterable[_Histogram]) -> Iterator[pa.RecordBatch]:
+        rows = [{"tree": index, "splits": self.trees[index].best_splits(sums).tobytes()} for index, _, sums in histograms]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)

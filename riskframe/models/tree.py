@@ -1,0 +1,149 @@
+"""A decision tree over binned features, grown one level at a time from histograms.
+
+Each row brings a ``target`` and a ``weight``; a leaf predicts sum(target) / (sum(weight) + penalty). Bootstrap counts
+as weights give the Gini trees of a forest, and the slope and curvature of the loss give the Newton trees of a booster.
+Histograms of these sums add up across partitions, which is what lets Spark distribute the work.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+from riskframe.models.binning import N_BINS
+
+# A row goes to node ``left`` if its bin is at most ``threshold``, and otherwise to ``left + 1``. A leaf leads to itself.
+# ``level`` is the step of growth, from 1, at which the node was split.
+NODE = np.dtype([("feature", "i2"), ("threshold", "u1"), ("level", "u1"), ("left", "i4"), ("value", "f4"), ("gain", "f4")])
+# The best split of an open leaf, with the values of the leaf itself and of its two children.
+SPLIT = np.dtype([("feature", "i2"), ("threshold", "u1"), ("gain", "f4"), ("value", "f4"), ("children", "f4", 2)])
+
+# Trees are broadcast, so their size must not grow with the data however deep they may go.
+MAX_LEAVES = 8192
+_NEVER = 255
+_SMALLEST_GAIN = 1e-6
+
+
+class GrowthRules(NamedTuple):
+    n_features: int
+    features_per_split: int
+    max_depth: int
+    min_leaf_rows: int = 1
+    min_leaf_weight: float = 0.0
+    penalty: float = 0.0
+    shrinkage: float = 1.0
+    stop_when_pure: bool = False
+
+
+def leaves_reached(nodes: np.ndarray, bins: np.ndarray, depth: int) -> np.ndarray:
+    """The node at which each row ends in the tree as it stood after ``depth`` steps of growth."""
+    is_split = (nodes["level"] > 0) & (nodes["level"] <= depth)
+    left = np.where(is_split, nodes["left"], np.arange(len(nodes)))
+    threshold = np.where(is_split, nodes["threshold"], _NEVER)
+    feature_start = nodes["feature"].astype(np.intp) * bins.shape[1]
+    rows = np.arange(bins.shape[1])
+    reached = np.zeros_like(rows)
+    for _ in range(min(depth, nodes["level"].max())):
+        reached = left.take(reached) + (bins.take(feature_start.take(reached) + rows) > threshold.take(reached))
+    return reached
+
+
+def predict(nodes: np.ndarray, bins: np.ndarray, depth: int) -> np.ndarray:
+    return nodes["value"].take(leaves_reached(nodes, bins, depth))
+
+
+def _new_leaves(first: int, values: np.ndarray) -> np.ndarray:
+    leaves = np.zeros(len(values), NODE)
+    leaves["threshold"], leaves["left"], leaves["value"] = _NEVER, first + np.arange(len(values)), values
+    return leaves
+
+
+class GrowingTree(NamedTuple):
+    """Tree ``number`` of ensemble ``ensemble``, after ``level`` steps of growth. ``stream`` seeds its random draws."""
+
+    ensemble: int
+    number: int
+    stream: int
+    rules: GrowthRules
+    level: int = 0
+    nodes: np.ndarray = _new_leaves(0, np.array([0.5]))
+
+    def open_leaves(self) -> np.ndarray:
+        is_open = self.nodes["level"] == 0
+        if self.rules.stop_when_pure:
+            is_open &= (self.nodes["value"] > 0) & (self.nodes["value"] < 1)
+        return np.flatnonzero(is_open)
+
+    def splits_left(self) -> int:
+        return MAX_LEAVES - (len(self.nodes) + 1) // 2
+
+    def is_finished(self) -> bool:
+        return self.level == self.rules.max_depth or not self.splits_left() or not len(self.open_leaves())
+
+    def histogram_shape(self) -> tuple[int, int, int, int]:
+        """Sums of target, weight and rows, by candidate feature, open leaf and bin."""
+        return 3, self.rules.features_per_split, len(self.open_leaves()), N_BINS
+
+    def histogram(self, bins: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """The sums over one partition's rows."""
+        leaves = self.open_leaves()
+        slots = np.full(len(self.nodes), -1)
+        slots[leaves] = np.arange(len(leaves))
+        slot = slots.take(leaves_reached(self.nodes, bins, self.level))
+        if self.rules.stop_when_pure or self.rules.features_per_split < len(bins):
+            rows = np.flatnonzero(slot >= 0)
+            slot, target, weight = slot[rows], target[rows], weight[rows]
+            bins = bins.take(self._candidates(len(leaves)).take(slot, axis=1) * bins.shape[1] + rows)
+
+        first_cell, n_cells = slot * N_BINS, len(leaves) * N_BINS
+        sums = np.empty((3, len(bins), n_cells))
+        for candidate, row_bins in enumerate(bins):
+            cell = first_cell + row_bins
+            for kind, amount in enumerate((target, weight, None)):
+                sums[kind, candidate] = np.bincount(cell, amount, n_cells)
+        return sums.reshape(3, len(bins), len(leaves), N_BINS)
+
+    def best_splits(self, histogram: np.ndarray) -> np.ndarray:
+        """One ``SPLIT`` per open leaf, from the sums over all partitions."""
+        rules = self.rules
+        n_leaves = histogram.shape[2]
+        left = histogram.transpose(0, 2, 1, 3).cumsum(axis=3).reshape(3, n_leaves, -1)
+        whole = left[:, :, -1:]
+        right = whole - left
+
+        def step(sums: np.ndarray) -> np.ndarray:
+            return sums[0] / (sums[1] + max(rules.penalty, 1e-30))
+
+        allowed = np.minimum(left[2], right[2]) >= rules.min_leaf_rows
+        allowed &= np.minimum(left[1], right[1]) >= rules.min_leaf_weight
+        gain = (left[0] * step(left) + right[0] * step(right) - whole[0] * step(whole)) * allowed
+        slot, best = np.arange(n_leaves), gain.argmax(axis=1)
+
+        splits = np.empty(n_leaves, SPLIT)
+        splits["feature"] = self._candidates(n_leaves)[best // N_BINS, slot]
+        splits["threshold"], splits["gain"] = best % N_BINS, gain[slot, best]
+        splits["value"] = rules.shrinkage * step(whole[:, :, 0])
+        splits["children"] = rules.shrinkage * np.column_stack([step(side[:, slot, best]) for side in (left, right)])
+        return splits
+
+    def grown(self, splits: np.ndarray) -> GrowingTree:
+        """The tree one level on: every open leaf has its current value, and those that gain by it are split."""
+        leaves, nodes = self.open_leaves(), self.nodes.copy()
+        nodes["value"][leaves] = splits["value"]
+        taken = np.flatnonzero(splits["gain"] > _SMALLEST_GAIN)
+        taken = taken[np.argsort(-splits["gain"][taken], kind="stable")[: self.splits_left()]]
+        parents, splits = leaves[taken], splits[taken]
+        for field in ("feature", "threshold", "gain"):
+            nodes[field][parents] = splits[field]
+        nodes["level"][parents] = self.level + 1
+        nodes["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
+        children = _new_leaves(len(nodes), splits["children"].ravel())
+        return self._replace(level=self.level + 1, nodes=np.concatenate([nodes, children], dtype=NODE))
+
+    def _candidates(self, n_leaves: int) -> np.ndarray:
+        """The features that each open leaf may split on at this level, with one matrix column per leaf."""
+        features = np.arange(self.rules.n_features).repeat(n_leaves).reshape(-1, n_leaves)
+        if self.rules.features_per_split < self.rules.n_features:
+            features = np.random.default_rng([self.stream, self.level]).permuted(features, axis=0)
+        return features[: self.rules.features_per_split]
