@@ -84,8 +84,9 @@ def rounded_report(evaluation: DataFrame, groups: Sequence[str], class_columns:
     """The result of :func:`evaluate` for publication: a row per metric, a column per class, AUC to four places."""
     auc = rounded_ratio(F.col("points"), n_pairs() * 2, 4)
     fractions = {column: _class_fractions(label) for label, column in enumerate(class_columns)}
-    records = (
-        {"metric": title, "auc": auc} | {column: rounded_ratio(*fractions[column][name], 2) for column in class_columns}
-        for name, title in REPORT_METRICS.items()
-    )
-    return evaluation.select(*groups, as_rows(records))
+
+    def record(metric: str) -> dict:
+        rounded = {column: F.coalesce(rounded_ratio(*fractions[column][metric], 2), F.lit(0.0)) for column in fractions}
+        return {"metric": REPORT_METRICS[metric], "auc": auc, **rounded}
+
+    return evaluation.select(*groups, as_rows(map(record, REPORT_METRICS)))

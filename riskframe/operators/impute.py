@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import nan_to_null
 from riskframe.operators.order_statistics import Distribution
-from riskframe.operators.reshape import cells
+from riskframe.operators.reshape import record_cells
 from riskframe.session import run_concurrently
 from riskframe.sources.tables import local_table
 
@@ -100,15 +100,10 @@ def _medians_among(wanted: Wanted) -> Wanted:
 
 def _observations(df: DataFrame, wanted: Wanted) -> DataFrame:
     """One row ``(column_name, text, number, weight)`` per cell of the wanted columns."""
-    nothing = F.lit(None)
-    pairs = {
-        name: F.struct(
-            (F.col(name) if statistic == Statistic.MODE else nothing).cast("string").alias("text"),
-            (nothing if statistic == Statistic.MODE else F.col(name)).cast("double").alias("number"),
-        )
-        for name, statistic in wanted
+    records = {
+        name: (F.col(name), None) if statistic == Statistic.MODE else (None, F.col(name)) for name, statistic in wanted
     }
-    return cells(df.withColumns(pairs), list(pairs)).select("column_name", "value.*", F.lit(1).alias("weight"))
+    return record_cells(df, records, "text string, number double").withColumn("weight", F.lit(1))
 
 
 def _learn(spark: SparkSession, wanted: Wanted, observe: Callable[[Wanted], DataFrame]) -> list[FillValue]:

@@ -10,7 +10,7 @@ from riskframe.functions.numeric import nan_to_null
 from riskframe.operators.dedup import keep_first
 from riskframe.operators.order_statistics import medians
 from riskframe.operators.ranking import running_totals
-from riskframe.operators.reshape import aggregate_to_rows, cells
+from riskframe.operators.reshape import aggregate_to_rows, cells, record_cells
 from riskframe.schema import columns_of_type
 from riskframe.sources.tables import local_table
 
@@ -119,14 +119,12 @@ def estimated_distinct_counts(df: DataFrame, relative_error: float = 0.01) -> Da
 
 def receipt(df: DataFrame) -> DataFrame:
     """Per column: its place, its kind, and exact counts of rows, nulls, distinct values and characters."""
-    slots = {"whole": "bigint", "decimal": "double", "text": "string"}
-
-    def in_own_slot(field: T.StructField) -> Column:
-        values = dict.fromkeys(slots, F.lit(None)) | {_kind(field.dataType): F.col(field.name)}
-        return F.struct(*(values[kind].cast(data_type).alias(kind) for kind, data_type in slots.items()))
-
-    typed = df.select(*(in_own_slot(field).alias(field.name) for field in df.schema))
-    per_value = cells(typed, df.columns).select("column_name", "value.*").groupBy("column_name", *slots).count()
+    kinds = ("whole", "decimal", "text")
+    records = {
+        field.name: [F.col(field.name) if kind == _kind(field.dataType) else None for kind in kinds] for field in df.schema
+    }
+    typed = record_cells(df, records, "whole bigint, decimal double, text string")
+    per_value = typed.groupBy("column_name", *kinds).count()
     is_null, count = F.isnull("whole") & F.isnull("decimal") & F.isnull("text"), F.col("count")
     counts = per_value.groupBy("column_name").agg(
         F.sum(count).alias("n_rows"),

@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.functions.numeric import nan_to_null
 
@@ -19,6 +20,14 @@ def number_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     return cells(df, columns, keep).withColumn("value", nan_to_null("value"))
 
 
+def record_cells(df: DataFrame, records: Mapping[str, Sequence[Any]], schema: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`cells` for several values per column name, given as columns or literals in the order of ``schema``."""
+    struct = StructType.fromDDL(schema)
+    # Without the cast, unpivot would take the first struct's word for which fields can be null.
+    structs = (F.struct(*map(F.lit, values)).cast(struct).alias(name) for name, values in records.items())
+    return cells(df.select(*keep, *structs), list(records), keep).select(*keep, "column_name", "value.*")
+
+
 def _structs(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records))
 

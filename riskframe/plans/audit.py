@@ -8,7 +8,7 @@ from riskframe.operators.filters import all_present, drop_incomplete
 from riskframe.operators.impute import FillValue, fill_nulls, learn_fill_values
 from riskframe.operators.joins import lookup
 from riskframe.operators.profile import moments
-from riskframe.operators.reshape import aggregate_to_rows, cells
+from riskframe.operators.reshape import aggregate_to_rows, record_cells
 from riskframe.plans.cleaning import (
     IN_PLACE_RULES,
     STANDARD_RULES,
@@ -93,24 +93,19 @@ def change_log(loans: DataFrame) -> DataFrame:
     touched = list(STANDARD_RULES.fills)
     kept = first_submissions(valid_rows(loans)).withColumn("raw", F.struct(*touched))
     cleaned = normalize(fill_nulls(kept, learn_fills(loans)))
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
 
-    def change(name: str) -> Column:
+    def change(name: str) -> tuple:
         old, new = F.col("raw")[name], F.col(name)
         action = F.when(old.isNull() & new.isNotNull(), "filled")
         if name in STANDARD_RULES.repairs:
             action = action.when(old != new, "repaired")
         if name in FLAG_COLUMNS:
             action = action.when(~F.lower(old).isin("yes", "no"), "forced_to_zero")
-        return F.struct(
-            action.alias("action"),
-            (no_text if name in NUMERIC_COLUMNS else old).alias("old_text"),
-            (new if name in SEGMENT_COLUMNS else no_text).alias("new_text"),
-            (no_number if name in SEGMENT_COLUMNS else new.cast("double")).alias("new_number"),
-        )
-
-    changes = cells(cleaned.withColumns({name: change(name) for name in touched}), touched, ["id"])
-    return changes.select("id", "column_name", "value.*").where(F.isnotnull("action"))
+        old_text = None if name in NUMERIC_COLUMNS else old
+        return (action, old_text, new, None) if name in SEGMENT_COLUMNS else (action, old_text, None, new)
+
+    schema = "action string, old_text string, new_text string, new_number double"
+    return record_cells(cleaned, {name: change(name) for name in touched}, schema, ["id"]).where(F.isnotnull("action"))
 
 
 def disagreements(loans: DataFrame) -> DataFrame:

@@ -16,13 +16,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """The table as a stream that picks up each of its files once."""
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """A stream that picks up each Parquet file of a folder once."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """The table as a stream."""
     # A file stream refuses the path of a single file, but accepts a glob that matches only that file.
-    glob = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(glob)
+    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", schema)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
