@@ -71,7 +71,8 @@ def _clean_in_place(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new submissions into a table made by the clean command."""
-    return merge_submissions(_warehouse(spark, args), args.table, _read_input(spark, args)).groupBy("merge_action").count()
+    merged = merge_submissions(_warehouse(spark, args), args.table, _read_input(spark, args))
+    return merged.groupBy("merge_action").count()
 
 
 def _corrupt(spark: SparkSession, args: Namespace) -> None:
@@ -131,7 +132,7 @@ _OPTIONS = {
     "--database": {"help": "catalog database in which replaced tables also appear as views"},
     "--output": {"help": "folder to write"},
     "--strict": {"action": "store_true", "help": "fail on an unsound record instead of setting it aside"},
-    "--infer-schema": {"action": "store_true", "help": "take the columns from the header and their types from the values"},
+    "--infer-schema": {"action": "store_true", "help": "name the columns by the header and infer their types"},
     "--model": {"choices": DEFAULT_LEARNERS, "default": "boosted_trees"},
     "--scorer": {"default": "scorer", "help": "name of the saved model in the warehouse"},
     "--history": {"default": "loans", "help": "table made by the clean command, whose fill values are used"},

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Products of row counts pass 64 bits from a few billion rows on.
 WIDE_INTEGER = "decimal(38,0)"
+# The natural logarithm of every positive, finite double lies within this distance of 0.
+_LOG_RANGE = 750.0
 
 
 def nan_to_null(number: Column | str) -> Column:
@@ -36,6 +38,22 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return reduce(add, (condition.cast("int") for condition in conditions), F.lit(0))
 
 
+def number_array(numbers: Iterable[int | float]) -> Column:
+    """An array literal of longs or finite doubles. Unlike ``lit``, it is built in one call however long it is."""
+    literals = (f"{number!r}{'D' if isinstance(number, float) else 'L'}" for number in numbers)
+    return F.expr(f"array({', '.join(literals)})")
+
+
+def magnitude_band(number: Column) -> Column:
+    """Cut the number line into bands about 1% wide, numbered in ascending order. Zero and NaN have their own.
+
+    The range of a double bounds the number of bands, and a column typically occupies some hundreds.
+    """
+    number = number.cast("double")
+    magnitude = F.least(F.log(F.abs(number)), F.lit(_LOG_RANGE)) + _LOG_RANGE
+    return F.floor(F.nanvl(F.signum(number), F.lit(2.0)) * magnitude * 100)
+
+
 def cuts_below(value: Column, cuts: Sequence[float]) -> Column:
     """How many of the ascending cut points lie strictly below a non-null value."""
     if not cuts:

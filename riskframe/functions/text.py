@@ -1,6 +1,8 @@
 """Normalising and repairing category text."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,18 +31,21 @@ def title_case(text: Column) -> Column:
     return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
 
 
+def _first_spelling(text: Column, rules: SpellingRules, test: Callable[[Column, Column], Column]) -> Column:
+    lowered = F.lower(text)
+    return first_match(
+        (reduce(or_, (test(lowered, F.lit(sign)) for sign in signs)), spelling) for spelling, signs in rules.items()
+    )
+
+
 def repair_by_substring(text: Column, rules: SpellingRules) -> Column:
     """The first spelling with a fragment that the lower-cased text contains; otherwise the text in title case."""
-    lowered = F.lower(text)
-    cases = ((lowered.contains(fragment), spelling) for spelling, fragments in rules.items() for fragment in fragments)
-    return F.coalesce(first_match(cases), title_case(text))
+    return F.coalesce(_first_spelling(text, rules, F.contains), title_case(text))
 
 
 def repair_by_pattern(text: Column, rules: SpellingRules) -> Column:
     """The first spelling with a LIKE pattern that the lower-cased text matches; otherwise the text unchanged."""
-    lowered = F.lower(text)
-    cases = ((lowered.like(pattern), spelling) for spelling, patterns in rules.items() for pattern in patterns)
-    return F.coalesce(first_match(cases), text)
+    return F.coalesce(_first_spelling(text, rules, F.like), text)
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

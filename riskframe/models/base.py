@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Any, NamedTuple, Self
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +35,6 @@ class TrainingSet:
         """The rows with label 0 and with label 1, outside the fold that is left out."""
         return [sum(n for fold, label, n in self._counts if label == wanted and fold != left_out) for wanted in (0, 1)]
 
-    def without(self, left_out: int | None) -> DataFrame:
-        return self.rows if left_out is None else self.rows.where(F.col("fold") != left_out)
-
 
 class Fit(NamedTuple):
     """A learner to fit on all folds but ``left_out``."""
@@ -75,11 +71,6 @@ class Model(ABC):
         return {}
 
 
-def with_feature_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``features``, an MLlib vector whose metadata names its entries. A null becomes NaN."""
-    return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep").transform(df)
-
-
 def positions_by_class(items: Iterable[Any]) -> dict[type, list[int]]:
     """Where the items of each class stand."""
     positions = defaultdict(list)

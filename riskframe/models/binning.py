@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.order_statistics import magnitude_band
-from riskframe.operators.reshape import number_cells
+from riskframe.functions.numeric import magnitude_band, nan_to_null, number_array
+from riskframe.operators.reshape import numbered_cells
 
 N_BINS = 64
 _EVEN_STEPS = 1024
@@ -20,21 +21,26 @@ def learn_edges(df: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
     The edges come from exact counts in narrow bands rather than from a sample or a sketch, so they are the same
     however the rows are divided. Bands are narrow both absolutely and relatively, which suits any skew.
     """
-    value = F.col("value")
-    values = number_cells(df, features).where(value.isNotNull())
-    extents = values.groupBy("column_name").agg(F.min(value).alias("low"), (F.max(value) - F.min(value)).alias("width"))
-    even_step = F.rint(F.try_divide(value - F.col("low"), "width") * _EVEN_STEPS)
+    numbers = [nan_to_null(name) for name in features]
+    lows, highs = df.agg(*(F.array(*map(extreme, numbers)) for extreme in (F.min, F.max))).first()
+    starts = number_array(low or 0.0 for low in lows)
+    widths = number_array((high or 0.0) - (low or 0.0) or 1.0 for low, high in zip(lows, highs, strict=True))
+
+    value, column_no = F.col("value"), F.col("column_no")
+    even_step = F.floor((value - starts[column_no]) / widths[column_no] * _EVEN_STEPS)
     bands = (
-        values.join(F.broadcast(extents), "column_name")
-        .groupBy("column_name", even_step, *magnitude_band(value))
-        .agg(F.struct(F.max(value), F.count("*")).alias("top_and_size"))
+        numbered_cells(df, numbers)
+        .where(value.isNotNull())
+        .groupBy(column_no, even_step, magnitude_band(value))
+        .agg(F.max(value).alias("high"), F.count("*").alias("size"))
+        .select(column_no, "high", "size")
     )
-    by_feature = dict(bands.groupBy("column_name").agg(F.sort_array(F.collect_list("top_and_size"))).collect())
-    return [_equal_frequency_edges(np.array(by_feature.get(name, [])).reshape(-1, 2)) for name in features]
+    counted = bands.toArrow().sort_by("high")
+    return [_equal_frequency_edges(counted.filter(pc.field("column_no") == number)) for number in range(len(features))]
 
 
-def _equal_frequency_edges(bands: np.ndarray) -> np.ndarray:
-    highs, ends = bands[:, 0], bands[:, 1].cumsum()
+def _equal_frequency_edges(bands: pa.Table) -> np.ndarray:
+    highs, ends = bands["high"].to_numpy(), bands["size"].to_numpy().cumsum()
     if len(highs) <= N_BINS:
         return highs[:-1]
     chosen = np.searchsorted(ends, ends[-1] * np.arange(1, N_BINS) / N_BINS)

@@ -23,7 +23,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble(Model):
-    """Trees that are read down to ``depth``. A booster adds them to its ``prior`` log odds; a forest has none and averages."""
+    """Trees, read down to ``depth``. A booster adds them to its ``prior`` log odds; a forest averages them."""
 
     features: Sequence[str]
     edges: Sequence[np.ndarray]

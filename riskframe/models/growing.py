@@ -123,6 +123,7 @@ class _Level:
             yield pa.RecordBatch.from_pylist([row])
 
     def choose(self, histograms: Iterable[_Histogram]) -> Iterator[pa.RecordBatch]:
-        rows = [{"tree": index, "splits": self.trees[index].best_splits(sums).tobytes()} for index, _, sums in histograms]
+        best = ((index, self.trees[index].best_splits(sums)) for index, _, sums in histograms)
+        rows = [{"tree": index, "splits": splits.tobytes()} for index, splits in best]
         if rows:
             yield pa.RecordBatch.from_pylist(rows)

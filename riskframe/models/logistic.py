@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import nan_to_null
-from riskframe.models.base import Fit, Learner, Model, TrainingSet, with_feature_vector
-from riskframe.session import run_concurrently
+from riskframe.models.base import Fit, Learner, Model, TrainingSet
+from riskframe.models.mllib import fit_estimators
 
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-11
@@ -33,14 +32,16 @@ class Logistic(Learner):
         if any(gaps):
             names = ", ".join(name for name, has_gap in zip(data.features, gaps, strict=True) if has_gap)
             raise ValueError(f"the logistic model cannot use features with missing values: {names}")
-        return run_concurrently(data.rows.sparkSession, (partial(fit.learner._fit, data, fit.left_out) for fit in fits))
+        estimators = [(learner._estimator(sum(data.label_counts(left_out))), left_out) for learner, left_out in fits]
+        return [
+            LogisticModel(data.features, model.coefficients.toArray().tolist(), model.intercept)
+            for model in fit_estimators(data, estimators)
+        ]
 
-    def _fit(self, data: TrainingSet, left_out: int | None) -> LogisticModel:
+    def _estimator(self, n_rows: int) -> LogisticRegression:
         # MLlib averages the loss over the rows, so its penalty depends on how many are fitted.
-        penalty = 1 / (self.c * sum(data.label_counts(left_out)))
-        estimator = LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-        fitted = estimator.fit(with_feature_vector(data.without(left_out), data.features))
-        return LogisticModel(tuple(data.features), tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+        penalty = 1 / (self.c * n_rows)
+        return LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,8 @@ from riskframe.models.tree import NODE
 from riskframe.sources.tables import local_table
 
 _HEADER_SCHEMA = (
-    "kind string, features array<string>, weights array<double>, intercept double, edges array<array<double>>, depth int"
+    "kind string, features array<string>, weights array<double>, intercept double, "
+    "edges array<array<double>>, depth int"
 )
 
 

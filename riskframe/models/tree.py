@@ -13,22 +13,26 @@ import numpy as np
 
 from riskframe.models.binning import N_BINS
 
-# A row goes to node ``left`` if its bin is at most ``threshold``, and otherwise to ``left + 1``. A leaf leads to itself.
-# ``level`` is the step of growth, from 1, at which the node was split.
-NODE = np.dtype([("feature", "i2"), ("threshold", "u1"), ("level", "u1"), ("left", "i4"), ("value", "f4"), ("gain", "f4")])
+# A row goes to node ``left`` if its bin is at most ``threshold``, and otherwise to ``left + 1``.
+# ``level`` is the step of growth, from 1, at which the node was split. A leaf has level 0 and leads to itself.
+NODE = np.dtype(
+    [("feature", "i2"), ("threshold", "u1"), ("level", "u1"), ("left", "i4"), ("value", "f4"), ("gain", "f4")]
+)
 # The best split of an open leaf, with the values of the leaf itself and of its two children.
 SPLIT = np.dtype([("feature", "i2"), ("threshold", "u1"), ("gain", "f4"), ("value", "f4"), ("children", "f4", 2)])
 
-# Trees are broadcast, so their size must not grow with the data however deep they may go.
-MAX_LEAVES = 8192
+MAX_DEPTH = 30
 _NEVER = 255
 _SMALLEST_GAIN = 1e-6
 
 
 class GrowthRules(NamedTuple):
+    """The limits on a tree, and how its leaf values are regularised."""
+
     n_features: int
     features_per_split: int
     max_depth: int
+    max_leaves: int
     min_leaf_rows: int = 1
     min_leaf_weight: float = 0.0
     penalty: float = 0.0
@@ -43,8 +47,8 @@ def leaves_reached(nodes: np.ndarray, bins: np.ndarray, depth: int) -> np.ndarra
     threshold = np.where(is_split, nodes["threshold"], _NEVER)
     feature_start = nodes["feature"].astype(np.intp) * bins.shape[1]
     rows = np.arange(bins.shape[1])
-    reached = np.zeros_like(rows)
-    for _ in range(min(depth, nodes["level"].max())):
+    reached = left[0] + (bins[nodes["feature"][0]] > threshold[0])
+    for _ in range(1, min(depth, nodes["level"].max())):
         reached = left.take(reached) + (bins.take(feature_start.take(reached) + rows) > threshold.take(reached))
     return reached
 
@@ -76,7 +80,7 @@ class GrowingTree(NamedTuple):
         return np.flatnonzero(is_open)
 
     def splits_left(self) -> int:
-        return MAX_LEAVES - (len(self.nodes) + 1) // 2
+        return self.rules.max_leaves - (len(self.nodes) + 1) // 2
 
     def is_finished(self) -> bool:
         return self.level == self.rules.max_depth or not self.splits_left() or not len(self.open_leaves())
@@ -106,25 +110,25 @@ class GrowingTree(NamedTuple):
 
     def best_splits(self, histogram: np.ndarray) -> np.ndarray:
         """One ``SPLIT`` per open leaf, from the sums over all partitions."""
-        rules = self.rules
-        n_leaves = histogram.shape[2]
-        left = histogram.transpose(0, 2, 1, 3).cumsum(axis=3).reshape(3, n_leaves, -1)
-        whole = left[:, :, -1:]
-        right = whole - left
+        rules, n_leaves = self.rules, histogram.shape[2]
+        left = histogram.cumsum(axis=3)
+        whole = left[:, 0, :, -1]
+        right = whole[:, None, :, None] - left
 
         def step(sums: np.ndarray) -> np.ndarray:
             return sums[0] / (sums[1] + max(rules.penalty, 1e-30))
 
         allowed = np.minimum(left[2], right[2]) >= rules.min_leaf_rows
         allowed &= np.minimum(left[1], right[1]) >= rules.min_leaf_weight
-        gain = (left[0] * step(left) + right[0] * step(right) - whole[0] * step(whole)) * allowed
-        slot, best = np.arange(n_leaves), gain.argmax(axis=1)
+        fit = (left[0] * step(left) + right[0] * step(right)) * allowed
+        slot, candidate = np.arange(n_leaves), fit.max(axis=2).argmax(axis=0)
+        threshold = fit[candidate, slot].argmax(axis=1)
+        sides = [step(side[:, candidate, slot, threshold]) for side in (left, right)]
 
         splits = np.empty(n_leaves, SPLIT)
-        splits["feature"] = self._candidates(n_leaves)[best // N_BINS, slot]
-        splits["threshold"], splits["gain"] = best % N_BINS, gain[slot, best]
-        splits["value"] = rules.shrinkage * step(whole[:, :, 0])
-        splits["children"] = rules.shrinkage * np.column_stack([step(side[:, slot, best]) for side in (left, right)])
+        splits["feature"], splits["threshold"] = self._candidates(n_leaves)[candidate, slot], threshold
+        splits["gain"] = fit[candidate, slot, threshold] - whole[0] * step(whole)
+        splits["value"], splits["children"] = rules.shrinkage * step(whole), rules.shrinkage * np.column_stack(sides)
         return splits
 
     def grown(self, splits: np.ndarray) -> GrowingTree:

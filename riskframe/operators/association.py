@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 from itertools import combinations
+from string import digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import cuts_below, nan_to_null, pearson
-from riskframe.operators.joins import broadcast_if_small
 from riskframe.operators.order_statistics import quantile_cuts
 from riskframe.operators.reshape import cells
 from riskframe.sources.tables import local_table
@@ -43,14 +43,14 @@ def population_stability(
 ) -> DataFrame:
     """The population stability index ``psi`` of each column in each ``period`` of ``recent``, against ``baseline``.
 
-    Numbers are binned by the baseline's deciles. Each text in ``allowed`` ``(column_name, allowed_value)`` is a bin, and
-    all other text is one more. Missing values have a bin of their own.
+    Numbers are binned by the baseline's deciles. Each text in ``allowed`` ``(column_name, allowed_value)`` is a bin,
+    and all other text is one more. Missing values have a bin of their own.
     """
-    cuts = quantile_cuts(baseline, numeric, 10)
     deciles = {
-        name: F.when(nan_to_null(name).isNotNull(), cuts_below(F.col(name), cuts[name]).cast("string")) for name in numeric
+        name: F.when(nan_to_null(name).isNotNull(), F.lit(list(digits))[cuts_below(F.col(name), cuts)])
+        for name, cuts in quantile_cuts(baseline, numeric, 10).items()
     }
-    listed = broadcast_if_small(allowed.select("column_name", F.col("allowed_value").alias("value"), F.lit(True).alias("listed")))
+    listed = allowed.select("column_name", F.col("allowed_value").alias("value"), F.lit(True).alias("listed"))
     has_own_bin = F.col("column_name").isin(list(numeric)) | F.col("listed")
     bin_name = F.when(F.isnull("value"), "missing").when(has_own_bin, F.concat(F.lit("="), "value")).otherwise("other")
 
@@ -70,4 +70,5 @@ def population_stability(
     expected_bins = histograms(baseline, []).toDF("column_name", "expected_rows", "expected_bins")
     terms = F.map_values(F.map_zip_with("bins", "expected_bins", divergence))
     psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("psi")
-    return histograms(recent, [period]).join(expected_bins, "column_name", "left").select(period, "column_name", "n_rows", psi)
+    compared = histograms(recent, [period]).join(expected_bins, "column_name", "left")
+    return compared.select(period, "column_name", "n_rows", psi)

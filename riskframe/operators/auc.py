@@ -23,6 +23,7 @@ from riskframe.session import ship_package
 from riskframe.sources.scratch import checkpoint
 
 _BINS_PER_LOG_ODDS = 128
+_RUN_SUMS = ("positives", "negatives", "points")
 
 
 def label_counts() -> list[Column]:
@@ -101,20 +102,18 @@ def bootstrap_interval(
     with their number. ``keys`` identify a row within its group.
     """
     ship_package(scores.sparkSession)
-    rows = scores.where(F.isnotnull("score")).select(group, "score", row_hash(keys, seed, "bootstrap").alias("lot"), "label")
-    order = [group, "score", "lot"]
-    run_schema = f"{group} {dict(rows.dtypes)[group]}, score double, " + ", ".join(
-        f"{name} array<bigint>" for name in ("positives", "negatives", "points")
-    )
-    pieces = (
+    lot = row_hash(keys, seed, "bootstrap").alias("lot")
+    rows = scores.where(F.isnotnull("score")).select(F.col(group).alias("group"), "score", lot, "label")
+    order = ["group", "score", "lot"]
+    arrays = ", ".join(f"{name} array<bigint>" for name in _RUN_SUMS)
+    run_schema = f"group {dict(rows.dtypes)['group']}, score double, {arrays}"
+    runs = (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(partial(_resampled_runs, n_resamples=n_resamples), run_schema)
-        .select(group, "score", F.posexplode(F.arrays_zip("positives", "negatives", "points")).alias("resample", "run"))
-        .select(group, "score", "resample", "run.*")
-    )
-    runs = pieces.groupBy(group, "resample", "score").agg(
-        *(F.sum(name).alias(name) for name in ("positives", "negatives", "points"))
+        .select(F.col("group").alias(group), "score", F.posexplode(F.arrays_zip(*_RUN_SUMS)).alias("resample", "run"))
+        .groupBy(group, "resample", "score")
+        .agg(*(F.sum(f"run.{name}").alias(name) for name in _RUN_SUMS))
     )
     aucs = _merge_runs(runs.withColumn("points", F.coalesce("points", n_pairs())), [group, "resample"])
 
@@ -135,16 +134,22 @@ def _resampled_runs(batches: Iterator[pa.RecordBatch], n_resamples: int) -> Iter
     """
     for batch in batches:
         groups, scores, lots, labels = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        group_starts = np.flatnonzero(groups[1:] != groups[:-1]) + 1
-        for start, end in pairwise([0, *group_starts, len(batch)]):
-            own = scores[start:end]
-            bounds = {0, own.searchsorted(own[0], "right"), own.searchsorted(own[-1], "left"), len(own)}
-            for low, high in pairwise(start + bound for bound in sorted(bounds)):
-                positives, negatives, points = _weigh(scores[low:high], lots[low:high], labels[low:high], n_resamples)
-                is_tied = scores[low] == scores[high - 1]
-                arrays = [pa.array([values], pa.list_(pa.int64())) for values in (positives, negatives, [] if is_tied else points)]
-                first = batch.slice(low, 1)
-                yield pa.record_batch([*first.columns[:2], *arrays], [*batch.schema.names[:2], "positives", "negatives", "points"])
+        for run in _runs(groups, scores):
+            sums = dict(zip(_RUN_SUMS, _weigh(scores[run], lots[run], labels[run], n_resamples), strict=True))
+            if scores[run.start] == scores[run.stop - 1]:
+                sums["points"] = []
+            first_row = {name: batch[name].slice(run.start, 1) for name in ("group", "score")}
+            arrays = {name: pa.array([values], pa.list_(pa.int64())) for name, values in sums.items()}
+            yield pa.record_batch(first_row | arrays)
+
+
+def _runs(groups: np.ndarray, scores: np.ndarray) -> Iterator[slice]:
+    """For each group: the rows with its lowest score, those with its highest, and those between."""
+    group_starts = np.flatnonzero(groups[1:] != groups[:-1]) + 1
+    for start, end in pairwise([0, *group_starts, len(groups)]):
+        own = scores[start:end]
+        bounds = {0, own.searchsorted(own[0], "right"), own.searchsorted(own[-1], "left"), len(own)}
+        yield from (slice(start + low, start + high) for low, high in pairwise(sorted(bounds)))
 
 
 def _weigh(scores: np.ndarray, lots: np.ndarray, labels: np.ndarray, n_resamples: int) -> np.ndarray:

@@ -1,7 +1,9 @@
 """One row per key. Keys are compared exactly, and all rows with a null key form one group."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,22 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return first_rows(df, keys, order, 1).drop(PLACE)
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row per value of a non-null ``key`` whose rows are copies of each other. Works on a batch or a stream.
+
+    A stream remembers every key, since copies may come any time apart. Spark does not thin out a stream before it
+    shuffles to that state, so copies are first dropped within each input batch, and a flood of them never meets.
+    """
+    if not df.isStreaming:
+        return keep_first(df, [key], [key])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return df.mapInArrow(thin_out, df.schema).dropDuplicates([key])
+
+
 def keep_lowest_ids(df: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """Every row whose id is the lowest of some key. Unlike :func:`keep_first`, rows that share that id all stay."""
     lowest = df.groupBy(*keys).agg(F.min(id_column).alias(id_column)).select(id_column)

@@ -40,7 +40,7 @@ class CodeBook:
     def learn(cls, df: DataFrame, columns: Sequence[str]) -> CodeBook:
         if not columns:
             return cls(local_table(df.sparkSession, [], "column_name string, spelling string, position bigint"), {})
-        spellings = cells(df, columns, value="spelling").fillna({"spelling": NULL_SPELLING}).distinct()
+        spellings = cells(_spelled_out(df, columns), columns, value="spelling").distinct()
         return cls.from_table(row_numbers(spellings, ["column_name", "spelling"], "position"), columns)
 
     @classmethod
@@ -59,6 +59,10 @@ class CodeBook:
             codes = self.table.where(F.col("column_name") == name).select(
                 F.col("spelling").alias(name), (F.col("position") - span.first_position).alias("_code")
             )
-            coded = lookup(df.fillna({name: NULL_SPELLING}), codes, [name], keys, table_bytes=span.n_bytes)
+            coded = lookup(_spelled_out(df, [name]), codes, [name], keys, table_bytes=span.n_bytes)
             df = coded.withColumn(name, F.coalesce("_code", F.lit(span.n_codes))).drop("_code")
         return df
+
+
+def _spelled_out(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns({name: F.coalesce(F.col(name).cast("string"), F.lit(NULL_SPELLING)) for name in columns})

@@ -4,7 +4,7 @@ Learning and filling are separate steps, so that values learned from one table c
 batches or to a stream. Only null is a gap here: NaN and empty text are values.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from enum import StrEnum
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import nan_to_null
 from riskframe.operators.order_statistics import Distribution
-from riskframe.operators.reshape import record_cells
+from riskframe.operators.reshape import numbered_cells, record_cells
 from riskframe.session import run_concurrently
 from riskframe.sources.tables import local_table
 
@@ -47,25 +47,26 @@ _FILL_VALUE_SCHEMA = (
 
 def learn_fill_values(df: DataFrame, wanted: Wanted) -> list[FillValue]:
     """Work out each wanted ``(column, statistic)`` exactly. Tied modes go to the lowest spelling by code point."""
-    return _learn(df.sparkSession, wanted, lambda some: _observations(df, some))
+    if not wanted:
+        return []
+    for_medians = numbered_cells(df, [F.col(name).cast("double") for name in _median_columns(wanted)])
+    return _learn(wanted, _observations(df, wanted), for_medians)
 
 
 def tally_values(df: DataFrame, wanted: Wanted) -> DataFrame:
     """Condense rows to what the statistics need: a count per value, or just an average. Works on a stream."""
     number = F.col("number")
-    exact_number = F.when(F.col("column_name").isin([name for name, _ in _medians_among(wanted)]), number)
+    exact_number = F.when(F.col("column_no") < len(_median_columns(wanted)), number)
     return (
         _observations(df, wanted)
-        .groupBy("column_name", "text", exact_number.alias("exact"), number.isNull().alias("no_number"))
-        .agg(F.avg(number).alias("average"), F.count("*").alias("weight"))
-        .select("column_name", "text", F.coalesce("exact", "average").alias("number"), "weight")
+        .groupBy("column_no", "text", exact_number.alias("value"), number.isNull().alias("no_number"))
+        .agg(F.avg(number).alias("number"), F.count("*").alias("weight"))
     )
 
 
 def learn_from_tallies(tallies: DataFrame, wanted: Wanted) -> list[FillValue]:
     """What :func:`learn_fill_values` gives for the rows that :func:`tally_values` condensed."""
-    column_name = F.col("column_name")
-    return _learn(tallies.sparkSession, wanted, lambda some: tallies.where(column_name.isin(list(dict(some)))))
+    return _learn(wanted, tallies, tallies)
 
 
 def fill_nulls(df: DataFrame, fill_values: Iterable[FillValue]) -> DataFrame:
@@ -94,46 +95,49 @@ def fill_values_from_table(table: DataFrame) -> list[FillValue]:
     return [FillValue(*row) for row in table.select(*FillValue._fields).collect()]
 
 
-def _medians_among(wanted: Wanted) -> Wanted:
-    return [(name, statistic) for name, statistic in wanted if statistic in (Statistic.MEDIAN, Statistic.UPPER_MEDIAN)]
+def _median_columns(wanted: Wanted) -> list[str]:
+    return list({name: None for name, statistic in wanted if statistic in (Statistic.MEDIAN, Statistic.UPPER_MEDIAN)})
+
+
+def _numbered_columns(wanted: Wanted) -> list[str]:
+    """The wanted columns in the order of their ``column_no``: those that need a median come first."""
+    return list(dict.fromkeys([*_median_columns(wanted), *dict(wanted)]))
 
 
 def _observations(df: DataFrame, wanted: Wanted) -> DataFrame:
-    """One row ``(column_name, text, number, weight)`` per cell of the wanted columns."""
+    """One row ``(column_no, text, number, weight)`` per cell of the wanted columns."""
     records = {
-        name: (F.col(name), None) if statistic == Statistic.MODE else (None, F.col(name)) for name, statistic in wanted
+        name: (F.col(name), None) if (name, Statistic.MODE) in wanted else (None, F.col(name))
+        for name in _numbered_columns(wanted)
     }
     return record_cells(df, records, "text string, number double").withColumn("weight", F.lit(1))
 
 
-def _learn(spark: SparkSession, wanted: Wanted, observe: Callable[[Wanted], DataFrame]) -> list[FillValue]:
-    if not wanted:
-        return []
-    for_median = _medians_among(wanted)
-
+def _learn(wanted: Wanted, observations: DataFrame, for_medians: DataFrame) -> list[FillValue]:
     def middle_values() -> dict:
-        if not for_median:
-            return {}
-        return Distribution(observe(for_median).withColumnRenamed("number", "value")).middle_values()
+        names = _median_columns(wanted)
+        return Distribution(for_medians, names).middle_values() if names else {}
 
-    summaries, middles = run_concurrently(spark, [lambda: _summarize(observe(wanted)), middle_values])
-    return [_fill_value(name, statistic, summaries.get(name), middles.get(name)) for name, statistic in wanted]
+    summaries, middles = run_concurrently(observations.sparkSession, [lambda: _summarize(observations), middle_values])
+    by_name = {name: summaries.get(column_no) for column_no, name in enumerate(_numbered_columns(wanted))}
+    return [_fill_value(name, statistic, by_name[name], middles.get(name)) for name, statistic in wanted]
 
 
-def _summarize(observations: DataFrame) -> dict[str, Row]:
+def _summarize(observations: DataFrame) -> dict[int, Row]:
     """The counts, sum and mode of every column, in one scan."""
-    weight = F.col("weight")
-    is_value = F.isnotnull("text") | F.isnotnull("number")
-    per_spelling = observations.groupBy("column_name", "text").agg(
+    weight, is_text = F.col("weight"), F.isnotnull("text")
+    # Spark's fast aggregation path does not take null keys.
+    keys = ["column_no", is_text.alias("is_text"), F.coalesce("text", F.lit("")).alias("text")]
+    per_spelling = observations.groupBy(*keys).agg(
         F.sum(weight).alias("n_cells"),
-        F.sum(F.when(is_value, weight).otherwise(0)).alias("n_values"),
+        F.sum(F.when(is_text | F.isnotnull("number"), weight).otherwise(0)).alias("n_values"),
         F.sum(F.col("number") * weight).alias("total"),
     )
-    commonest = F.min(F.when(F.isnotnull("text"), F.struct(-F.col("n_values"), "text")))
-    per_column = per_spelling.groupBy("column_name").agg(
+    commonest = F.min(F.when(F.col("is_text"), F.struct(-F.col("n_values"), "text")))
+    per_column = per_spelling.groupBy("column_no").agg(
         *(F.sum(name).alias(name) for name in ("n_cells", "n_values", "total")), commonest["text"].alias("mode")
     )
-    return {row.column_name: row for row in per_column.collect()}
+    return {row.column_no: row for row in per_column.collect()}
 
 
 def _fill_value(name: str, statistic: Statistic, summary: Row | None, middle: Sequence[float] | None) -> FillValue:

@@ -1,99 +1,107 @@
-"""Exact medians and quantiles without sorting the table.
+"""Medians and quantiles without sorting the table.
 
 Spark's exact ``percentile`` holds every distinct value in one task. Here the values are counted in narrow bands
 instead, and only the bands that hold a wanted position are subdivided and counted again. Each pass is a small
-aggregation whatever the skew; a million values take two passes and a trillion about four.
+aggregation whatever the skew; an exact median takes two passes for a million values and about four for a trillion.
 """
 
-import math
+from __future__ import annotations
+
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.reshape import number_cells
+from riskframe.functions.numeric import magnitude_band, nan_to_null
+from riskframe.operators.reshape import numbered_cells
 from riskframe.sources.tables import local_table
 
-BANDS_PER_DOUBLING = 64
-SUBDIVISIONS = 4096
+# A pass cuts its bands into about this many parts in all, which bounds what it collects.
+PARTS_PER_PASS = 1 << 16
 
 
-class Band(NamedTuple):
-    """``size`` values of one column, from ``low`` to ``high``."""
+class _Band(NamedTuple):
+    """``size`` values of one column, from ``low`` to ``high``. ``origin`` numbers the first pass's band around them."""
 
-    column: Hashable
+    origin: int
     low: float
     high: float
     size: int
 
-    @property
-    def is_one_value(self) -> bool:
-        return not self.low < self.high
-
-
-def magnitude_band(value: Column) -> list[Column]:
-    """Grouping keys that cut the number line into intervals about 1% wide. The range of a double bounds their number."""
-    return [F.signum(value).alias("sign"), F.rint(F.log2(F.abs(value.cast("double"))) * BANDS_PER_DOUBLING).alias("band")]
-
 
 class Distribution:
-    """The sorted values of several columns, given as rows ``(column_name, value)``.
+    """The sorted values of several columns, given as rows ``(column_no, value)`` and a name for each column number.
 
     An optional ``weight`` column says how often a value occurs. Nulls are skipped, and NaN sorts highest.
     ``counts`` holds the number of values of each column that has any.
     """
 
-    def __init__(self, values: DataFrame):
-        self._values = values.where(F.isnotnull("value"))
+    def __init__(self, values: DataFrame, names: Sequence[Hashable]):
+        # The coalesce spares the later joins a null check, for which Spark would compute the band a second time.
+        origin = F.coalesce(magnitude_band(F.col("value")) * len(names) + F.col("column_no"), F.lit(0))
+        self._values = values.where(F.isnotnull("value")).withColumn("origin", origin)
         self._size = F.sum("weight") if "weight" in values.columns else F.count("*")
-        self._bands = self._count(self._values, "column_name", magnitude_band(F.col("value")))
-        self.counts = {column: sum(band.size for band in bands) for column, bands in self._bands.items()}
-
-    def at(self, positions: Mapping[Hashable, Sequence[int]]) -> dict[Hashable, list]:
-        """The values at the given ascending positions of each column, counted from 1."""
-        found = {
-            (column, position): _locate(self._bands[column], position)
-            for column, wanted in positions.items()
-            for position in wanted
-        }
-        while wide := {band for band, _ in found.values() if not band.is_one_value}:
-            parts = self._subdivide(wide)
-            found |= {key: _locate(parts[band], offset) for key, (band, offset) in found.items() if band in wide}
-        return {column: [found[column, position][0].low for position in wanted] for column, wanted in positions.items()}
+        counted = self._count(self._values, F.col("column_no"), F.col("origin"))
+        self._bands = {names[column_no]: bands for column_no, bands in counted.items()}
+        self.counts = {name: sum(band.size for band in bands) for name, bands in self._bands.items()}
+
+    @classmethod
+    def of_columns(cls, df: DataFrame, columns: Sequence[str]) -> Distribution:
+        """The distribution of numeric columns, skipping NaN as well as null."""
+        return cls(numbered_cells(df, [nan_to_null(name) for name in columns]), columns)
+
+    def at(self, positions: Mapping[Hashable, Sequence[int]], rank_error: float = 0.0) -> dict[Hashable, list]:
+        """The values at the given ascending positions of each column, counted from 1.
+
+        With a ``rank_error``, a value may stand that share of the column away from its position, which saves passes.
+        """
+
+        def is_open(name: Hashable, band: _Band) -> bool:
+            return band.low < band.high and band.size > rank_error * self.counts[name]
+
+        found = {(name, at): _locate(self._bands[name], at) for name, wanted in positions.items() for at in wanted}
+        while unresolved := list({band for (name, _), (band, _) in found.items() if is_open(name, band)}):
+            parts = self._subdivide(unresolved)
+            found |= {key: _locate(parts[band], offset) for key, (band, offset) in found.items() if band in parts}
+        return {name: [found[name, at][0].low for at in wanted] for name, wanted in positions.items()}
 
     def middle_values(self) -> dict[Hashable, list]:
         """The lower and upper middle value of each column, which are the same for an odd count."""
-        return self.at({column: [(n + 1) // 2, n // 2 + 1] for column, n in self.counts.items()})
+        return self.at({name: [(n + 1) // 2, n // 2 + 1] for name, n in self.counts.items()})
 
-    def _subdivide(self, bands: Iterable[Band]) -> dict[Band, list[Band]]:
-        bands = list(bands)
-        types = dict(self._values.dtypes)
+    def quantiles(self, steps: Sequence[int], n_steps: int, rank_error: float = 0.0) -> dict[Hashable, list]:
+        """The values of each column at the positions ceil(step * n / ``n_steps``)."""
+        positions = {name: [max(-(-step * n // n_steps), 1) for step in steps] for name, n in self.counts.items()}
+        return self.at(positions, rank_error)
+
+    def _subdivide(self, bands: Sequence[_Band]) -> dict[_Band, list[_Band]]:
+        n_parts, kind = max(PARTS_PER_PASS // len(bands), 2), dict(self._values.dtypes)["value"]
         # A band with few values yields few parts however finely it is cut, so it is cut into single values.
-        plan = local_table(
+        wanted = local_table(
             self._values.sparkSession,
-            [(i, *band[:3], SUBDIVISIONS if band.size > SUBDIVISIONS else 2**60) for i, band in enumerate(bands)],
-            f"parent int, column_name {types['column_name']}, low {types['value']}, high {types['value']}, parts long",
+            [(number, *band, n_parts if band.size > n_parts else 2**60) for number, band in enumerate(bands)],
+            f"parent int, origin long, low {kind}, high {kind}, size long, n_parts long",
         )
+        origins, lows, highs, _ = zip(*bands, strict=True)
         value, low, high = F.col("value"), F.col("low"), F.col("high")
-        inside = self._values.join(F.broadcast(plan), "column_name").where(value.between(low, high))
-        parts = self._count(inside, "parent", [F.floor((value - low) / (high - low) * F.col("parts"))])
-        return {band: parts[i] for i, band in enumerate(bands)}
+        nearby = self._values.where(value.between(min(lows), max(highs)) & F.col("origin").isin(set(origins)))
+        inside = nearby.join(F.broadcast(wanted), "origin").where(value.between(low, high))
+        parts = self._count(inside, F.col("parent"), F.floor((value - low) / (high - low) * F.col("n_parts")))
+        return {band: parts[number] for number, band in enumerate(bands)}
 
-    def _count(self, values: DataFrame, parent: str, band_keys: list[Column]) -> dict[Hashable, list[Band]]:
-        counted = values.groupBy(F.col(parent).alias("parent"), "column_name", *band_keys).agg(
-            F.min("value").alias("low"), F.max("value").alias("high"), self._size.alias("size")
-        )
+    def _count(self, values: DataFrame, parent: Column, part: Column) -> dict[int, list[_Band]]:
+        keys = [parent.alias("parent"), part.alias("part"), "origin"]
         bands = defaultdict(list)
-        for key, *band in counted.select("parent", "column_name", "low", "high", "size").collect():
-            bands[key].append(Band(*band))
-        return {key: sorted(found, key=lambda band: (math.isnan(band.low), band.low)) for key, found in bands.items()}
+        for key, _, *band in sorted(values.groupBy(*keys).agg(F.min("value"), F.max("value"), self._size).collect()):
+            bands[key].append(_Band(*band))
+        return bands
 
 
-def _locate(bands: Sequence[Band], position: int) -> tuple[Band, int]:
+def _locate(bands: Sequence[_Band], position: int) -> tuple[_Band, int]:
     """The band that holds a position, and the position within that band."""
     ends = list(accumulate(band.size for band in bands))
     index = bisect_left(ends, position)
@@ -102,13 +110,11 @@ def _locate(bands: Sequence[Band], position: int) -> tuple[Band, int]:
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column, skipping null and NaN; ``None`` for a column with nothing else."""
-    middles = Distribution(number_cells(df, columns)).middle_values() if columns else {}
+    middles = Distribution.of_columns(df, columns).middle_values() if columns else {}
     return {name: sum(middles[name]) / 2 if name in middles else None for name in columns}
 
 
 def quantile_cuts(df: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str, list[float]]:
-    """Per column, the values at positions ceil(k * n / n_parts) for 0 < k < n_parts, skipping null and NaN."""
-    distribution = Distribution(number_cells(df, columns))
-    positions = {name: [-(-k * n // n_parts) for k in range(1, n_parts)] for name, n in distribution.counts.items()}
-    cuts = distribution.at(positions)
+    """The exact values that cut each column into ``n_parts``, skipping null and NaN; none for an empty column."""
+    cuts = Distribution.of_columns(df, columns).quantiles(range(1, n_parts), n_parts)
     return {name: cuts.get(name, []) for name in columns}

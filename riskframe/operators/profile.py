@@ -1,6 +1,7 @@
 """Column profiles. Each one covers all of its columns in the same scans."""
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,14 @@ from pyspark.sql import types as T
 
 from riskframe.functions.numeric import nan_to_null
 from riskframe.operators.dedup import keep_first
-from riskframe.operators.order_statistics import medians
+from riskframe.operators.order_statistics import Distribution, medians
 from riskframe.operators.ranking import running_totals
 from riskframe.operators.reshape import aggregate_to_rows, cells, record_cells
 from riskframe.schema import columns_of_type
 from riskframe.sources.tables import local_table
 
+_SKETCH_GROUPS = 512
+
 
 def shape(df: DataFrame) -> DataFrame:
     """One row with the table's ``n_rows`` and ``n_columns``."""
@@ -88,40 +91,51 @@ def ranked_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def estimated_quantiles(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.0002
+    df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
-    """Per column and percent, a value whose rank is off by at most ``rank_error`` of the count. One scan."""
-    numbers = df.select(*(nan_to_null(name).alias(name) for name in columns))
-    shares = F.lit([percent / 100 for percent in percents])
-    accuracy = round(1 / rank_error)
-    sketched = aggregate_to_rows(
-        numbers,
-        (
-            {"column_name": name, "n_values": F.count(name), "estimates": F.percentile_approx(name, shares, accuracy)}
-            for name in columns
-        ),
-    )
-    per_percent = sketched.select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
-    return per_percent.select("column_name", "pct", "n_values", F.get("estimates", "index").alias("estimate"))
-
-
-def estimated_distinct_counts(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per column: the exact number of non-null cells and a HyperLogLog estimate of the distinct ones."""
-    # Hashing gives all columns one type, so that one sketch aggregate serves them all.
-    hashed = df.select(*(F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in df.columns))
-    estimates = (
-        cells(hashed, df.columns)
-        .groupBy("column_name")
-        .agg(F.count("value").alias("n_values"), F.approx_count_distinct("value", relative_error).alias("n_distinct"))
+    """Per column and percent, a value whose rank is off by at most ``rank_error`` of the count.
+
+    This usually takes two light scans at any size, which together cost less than one with ``percentile_approx``.
+    """
+    distribution = Distribution.of_columns(df, columns)
+    estimates = distribution.quantiles(percents, 100, rank_error)
+    rows = [
+        (name, percent, distribution.counts.get(name, 0), estimate)
+        for name in columns
+        for percent, estimate in zip_longest(percents, estimates.get(name, []))
+    ]
+    return local_table(df.sparkSession, rows, "column_name string, pct int, n_values bigint, estimate double")
+
+
+def estimated_distinct_counts(df: DataFrame, log2_registers: int = 15) -> DataFrame:
+    """Per column: the exact number of non-null cells, and a HyperLogLog estimate of the distinct ones.
+
+    The default size has a standard error of 0.6%.
+    """
+
+    def sketch(name: str) -> Column:
+        # Sketches take neither doubles nor empty text, so they are given hashes.
+        return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), log2_registers)
+
+    def merged(name: str) -> dict:
+        n_values = F.coalesce(F.sum(f"{name}.n_values"), F.lit(0))
+        return {"column_name": name, "n_values": n_values, "sketch": F.hll_union_agg(f"{name}.sketch")}
+
+    # Merging in two steps keeps the sketches of all input tasks from meeting in one.
+    partials = df.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+        *(F.struct(F.count(name).alias("n_values"), sketch(name).alias("sketch")).alias(name) for name in df.columns)
     )
-    return _for_every_column(df, estimates).select(*estimates.columns)
+    # After a union the estimate follows from the registers alone, and no longer from the order of the values.
+    n_distinct = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("n_distinct")
+    return aggregate_to_rows(partials, map(merged, df.columns)).select("column_name", "n_values", n_distinct)
 
 
 def receipt(df: DataFrame) -> DataFrame:
     """Per column: its place, its kind, and exact counts of rows, nulls, distinct values and characters."""
     kinds = ("whole", "decimal", "text")
     records = {
-        field.name: [F.col(field.name) if kind == _kind(field.dataType) else None for kind in kinds] for field in df.schema
+        field.name: [F.col(field.name) if kind == _kind(field.dataType) else None for kind in kinds]
+        for field in df.schema
     }
     typed = record_cells(df, records, "whole bigint, decimal double, text string")
     per_value = typed.groupBy("column_name", *kinds).count()
@@ -132,17 +146,12 @@ def receipt(df: DataFrame) -> DataFrame:
         F.count_if(~is_null).alias("n_distinct"),
         F.sum(F.length("text") * count).alias("n_chars"),
     )
-    return _for_every_column(df, counts)
+    fields = [(field.name, ordinal, _kind(field.dataType)) for ordinal, field in enumerate(df.schema, start=1)]
+    described = local_table(df.sparkSession, fields, "column_name string, ordinal int, kind string")
+    return described.join(F.broadcast(counts), "column_name", "left").fillna(0)
 
 
 def _kind(data_type: T.DataType) -> str:
     if isinstance(data_type, T.IntegralType):
         return "whole"
     return "decimal" if isinstance(data_type, T.NumericType) else "text"
-
-
-def _for_every_column(df: DataFrame, counts: DataFrame) -> DataFrame:
-    """Describe each column of ``df`` and add its one row of ``counts``, or zeros if the table is empty."""
-    fields = [(field.name, ordinal, _kind(field.dataType)) for ordinal, field in enumerate(df.schema, start=1)]
-    described = local_table(df.sparkSession, fields, "column_name string, ordinal int, kind string")
-    return described.join(F.broadcast(counts), "column_name", "left").fillna(0)

@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.numeric import number_array
 from riskframe.operators.joins import join_null_safe
 from riskframe.sources.scratch import checkpoint
 
@@ -32,8 +33,7 @@ def row_numbers(df: DataFrame, order: Sequence[Column | str], name: str, start:
     placed = checkpoint(into_ranges(df, order).sortWithinPartitions(*order).withColumn(name, within))
     sizes = dict(placed.groupBy(RANGE).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[F.col(RANGE)]
-    return placed.withColumn(name, first_number + F.col(name)).drop(RANGE)
+    return placed.withColumn(name, number_array(firsts)[F.col(RANGE)] + F.col(name)).drop(RANGE)
 
 
 def running_totals(

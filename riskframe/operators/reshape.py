@@ -20,12 +20,23 @@ def number_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     return cells(df, columns, keep).withColumn("value", nan_to_null("value"))
 
 
-def record_cells(df: DataFrame, records: Mapping[str, Sequence[Any]], schema: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`cells` for several values per column name, given as columns or literals in the order of ``schema``."""
-    struct = StructType.fromDDL(schema)
-    # Without the cast, unpivot would take the first struct's word for which fields can be null.
-    structs = (F.struct(*map(F.lit, values)).cast(struct).alias(name) for name, values in records.items())
-    return cells(df.select(*keep, *structs), list(records), keep).select(*keep, "column_name", "value.*")
+def numbered_cells(df: DataFrame, values: Sequence[Column | str]) -> DataFrame:
+    """One row ``(column_no, value)`` per value. Spark groups by the number markedly faster than by a name."""
+    return df.select(F.posexplode(F.array(*values)).alias("column_no", "value"))
+
+
+def record_cells(
+    df: DataFrame, records: Mapping[str, Sequence[Any]], schema: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row ``(*keep, column_no, column_name, *schema)`` per named record of columns or literals."""
+    fields, number = StructType.fromDDL(schema), F.col("column_no")
+    arrays = (
+        F.array(*(F.lit(value).cast(field.dataType) for value in values)).alias(field.name)
+        for field, values in zip(fields, zip(*records.values(), strict=True), strict=True)
+    )
+    names = F.posexplode(F.lit(list(records))).alias("column_no", "column_name")
+    rows = df.select(*keep, *arrays).select(*keep, names, *fields.names)
+    return rows.withColumns({name: F.col(name)[number] for name in fields.names})
 
 
 def _structs(records: Iterable[Mapping[str, Any]]) -> Column:

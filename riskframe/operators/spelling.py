@@ -54,9 +54,12 @@ def _with_repairs(
     """Add ``_repair_<column>`` for every column: the new text, or null where nothing applies."""
     listed = entries.limit(MAX_INLINED_ENTRIES + 1).collect()
     if len(listed) <= MAX_INLINED_ENTRIES:
-        prepared = df.withColumns({f"_repair_{name}": prepare(F.col(name)) for name in columns})
-        own = {name: [entry for entry in listed if entry.column_name == name] for name in columns}
-        return prepared.withColumns({f"_repair_{name}": inlined(F.col(f"_repair_{name}"), own[name]) for name in columns})
+        repairs = {
+            f"_repair_{name}": inlined(F.col(f"_text_{name}"), [entry for entry in listed if entry.column_name == name])
+            for name in columns
+        }
+        texts = {f"_text_{name}": prepare(F.col(name)) for name in columns}
+        return df.withColumns(texts).withColumns(repairs).drop(*texts)
 
     spellings = spelling_counts(df, columns).withColumn("text", prepare(F.col("spelling")))
     repairs = materialize(joined(spellings, entries))
@@ -85,8 +88,8 @@ def _first_rule_by_join(spellings: DataFrame, rules: DataFrame) -> DataFrame:
     text = F.col("text")
     grams = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))")) for size in range(1, _GRAM_LENGTH + 1))
     indexed = spellings.withColumn("gram", F.explode(F.array_distinct(F.concat(F.lit([""]), *grams))))
-    candidates = indexed.join(rules.withColumn("gram", F.substring("fragment", 1, _GRAM_LENGTH)), ["column_name", "gram"])
-    matches = candidates.where(text.contains(F.col("fragment")))
+    openings = rules.withColumn("gram", F.substring("fragment", 1, _GRAM_LENGTH))
+    matches = indexed.join(openings, ["column_name", "gram"]).where(text.contains(F.col("fragment")))
     return matches.groupBy("column_name", "spelling").agg(F.min_by("replacement", "rule_id").alias("repair"))
 
 
@@ -106,7 +109,7 @@ def _nearest(text: Column, allowed: list[Row]) -> Column:
 
 
 def _nearest_by_join(spellings: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Two texts within one edit become equal when at most one character is deleted from each, which gives a join key."""
+    """Texts within one edit become equal when at most one character is deleted from each, which gives a join key."""
     text, target = F.col("text"), F.col("target")
 
     def deletions(whole: Column) -> Column:

@@ -39,7 +39,7 @@ def assign_folds(
 ) -> DataFrame:
     """Add ``fold``: ``TEST_FOLD`` for the held-out share, and 0 to ``n_folds`` - 1 for the rest.
 
-    Within each value of ``label``, the sizes of the folds differ by at most one.
+    ``label`` must be 0 or 1. Within each label, the sizes of the folds differ by at most one.
     """
     if n_folds < 1 or not 0 <= test_share < 1:
         raise ValueError("n_folds must be at least 1, and test_share at least 0 and below 1")
@@ -60,7 +60,7 @@ def subset_name() -> Column:
 
 
 def _part_number(df: DataFrame, lot: Column, part_sizes: PartSizes) -> Column:
-    lots = Distribution(df.select(F.col("label").alias("column_name"), lot.alias("value")))
+    lots = Distribution(df.select(F.col("label").alias("column_no"), lot.alias("value")), names=(0, 1))
     ends = {label: list(accumulate(sizes[:-1])) for label, sizes in part_sizes(lots.counts).items()}
     cuts = lots.at({label: [end for end in label_ends if end] for label, label_ends in ends.items()})
     part = F.lit(None).cast("int")

@@ -44,7 +44,11 @@ def funnel(loans: DataFrame) -> DataFrame:
     groups = (
         loans.withColumn("passed", tests_passed)
         .groupBy(passed, F.when(passed == 2, F.col("loan_id")))
-        .agg(F.count("*").alias("n_rows"), F.sum("defaulted").alias("n_defaults"), F.min_by("defaulted", "id").alias("first"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("defaulted").alias("n_defaults"),
+            F.min_by("defaulted", "id").alias("first_outcome"),
+        )
     )
 
     def remaining(amount: Column, n_tests: int) -> Column:
@@ -52,7 +56,7 @@ def funnel(loans: DataFrame) -> DataFrame:
 
     stages = ["input", "complete", "in_range", "deduplicated"]
     rows = [*(remaining(n_rows, n_tests) for n_tests in range(3)), remaining(F.lit(1), 2)]
-    defaults = [*(remaining(n_defaults, n_tests) for n_tests in range(3)), remaining(F.col("first"), 2)]
+    defaults = [*(remaining(n_defaults, n_tests) for n_tests in range(3)), remaining(F.col("first_outcome"), 2)]
     records = (
         {
             "stage_no": number,
@@ -68,8 +72,8 @@ def funnel(loans: DataFrame) -> DataFrame:
 
 def rejected(loans: DataFrame) -> DataFrame:
     """The raw rows that cleaning drops, with the ``reason``, the ``missing_columns`` and the loan's ``kept_id``."""
-    is_valid = is_complete() & score_in_range()
-    per_loan = loans.groupBy("loan_id").agg(F.min(F.when(is_valid, F.col("id"))).alias("kept_id"), F.count("*").alias("n"))
+    valid_id = F.when(is_complete() & score_in_range(), F.col("id"))
+    per_loan = loans.groupBy("loan_id").agg(F.min(valid_id).alias("kept_id"), F.count("*").alias("n"))
     # A loan with one row has no other row that could be kept instead, so most loans stay out of the join.
     resubmitted = checkpoint(per_loan.where((F.col("n") > 1) & F.isnotnull("kept_id")).drop("n"))
     reason = (
@@ -105,7 +109,8 @@ def change_log(loans: DataFrame) -> DataFrame:
         return (action, old_text, new, None) if name in SEGMENT_COLUMNS else (action, old_text, None, new)
 
     schema = "action string, old_text string, new_text string, new_number double"
-    return record_cells(cleaned, {name: change(name) for name in touched}, schema, ["id"]).where(F.isnotnull("action"))
+    changes = record_cells(cleaned, {name: change(name) for name in touched}, schema, ["id"])
+    return changes.where(F.isnotnull("action")).drop("column_no")
 
 
 def disagreements(loans: DataFrame) -> DataFrame:
@@ -144,4 +149,5 @@ def distribution_shift(loans: DataFrame) -> DataFrame:
 
     shift = F.try_divide(F.col("mean_after") - F.col("mean_before"), "stddev_before").alias("mean_shift")
     measures = (f"{measure}_{when}" for measure in ("n", "mean", "stddev") for when in ("before", "after"))
-    return side(loans, "before").join(side(clean(loans), "after"), "column_name").select("column_name", *measures, shift)
+    both = side(loans, "before").join(side(clean(loans), "after"), "column_name")
+    return both.select("column_name", *measures, shift)

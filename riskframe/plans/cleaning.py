@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from riskframe.functions.text import repair_by_pattern, repair_by_substring, yes_to_flag
-from riskframe.operators.dedup import keep_first
+from riskframe.operators.dedup import drop_copies, keep_first
 from riskframe.operators.filters import drop_incomplete, keep_in_range
 from riskframe.operators.impute import FillValue, Statistic, fill_nulls, learn_fill_values
 from riskframe.schema import (
@@ -91,7 +91,7 @@ def clean(
 def clean_submissions(feed: DataFrame, fills: Sequence[FillValue], rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Steps 1 to 5 for a batch or stream of new submissions, taking each ``id`` once however often it is delivered."""
     loans = feed.select(*present_columns(feed, LOAN_COLUMNS))
-    return normalize(valid_rows(loans, rules, fills).dropDuplicates(["id"]), rules)
+    return normalize(drop_copies(valid_rows(loans, rules, fills), "id"), rules)
 
 
 def valid_rows(loans: DataFrame, rules: CleaningRules = STANDARD_RULES, fills: Sequence[FillValue] = ()) -> DataFrame:

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType
 
 from riskframe.functions.numeric import count_true
-from riskframe.models.base import with_feature_vector
+from riskframe.models.mllib import with_feature_vector
 from riskframe.operators.auc import exact_auc, n_pairs
 from riskframe.operators.encoding import CodeBook
 from riskframe.operators.impute import fill_missing_numbers
@@ -34,7 +34,7 @@ class Encoding:
 
     @classmethod
     def learn(cls, loans: DataFrame, features: Sequence[str]) -> Encoding:
-        texts = [name for name in features if name in columns_of_type(loans, StringType)]
+        texts = [name for name in features if name not in columns_of_type(loans, NumericType)]
         numbers = [name for name in features if name not in texts and name not in FLAG_COLUMNS]
         jobs = [lambda: CodeBook.learn(loans, texts), lambda: medians(loans, numbers)]
         encoding = cls(*run_concurrently(loans.sparkSession, jobs))
@@ -53,8 +53,8 @@ class Encoding:
         self.codes.table.write.parquet(f"{folder}/codes")
         columns = [(name, True, None) for name in self.codes.spans]
         columns += [(name, False, median) for name, median in self.medians.items()]
-        table = local_table(self.codes.table.sparkSession, columns, "column_name string, is_coded boolean, median double")
-        table.coalesce(1).write.parquet(f"{folder}/columns")
+        schema = "column_name string, is_coded boolean, median double"
+        local_table(self.codes.table.sparkSession, columns, schema).coalesce(1).write.parquet(f"{folder}/columns")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoding:
@@ -78,8 +78,10 @@ class TrainingMatrix:
 
 
 def row_keys(loans: DataFrame) -> list[str]:
-    """The columns that tell rows apart: the loan's keys or, where it has none, everything but the outcome."""
-    return present_columns(loans, KEY_COLUMNS) or [name for name in loans.columns if name not in ("defaulted", "label")]
+    """The columns that tell rows apart. Without an ``id`` that takes all but the outcome."""
+    if "id" in loans.columns:
+        return present_columns(loans, KEY_COLUMNS)
+    return [name for name in loans.columns if name not in ("defaulted", "label")]
 
 
 def with_label(loans: DataFrame) -> DataFrame:
@@ -113,7 +115,8 @@ def separating_power(matrix: TrainingMatrix) -> DataFrame:
     # Taken from whole counts, so that a feature and its mirror image tie exactly.
     points, all_points = F.col("points"), n_pairs() * 2
     strength = F.try_divide(F.greatest(points, all_points - points).cast("double"), all_points.cast("double"))
-    measured = {row[0]: tuple(row) for row in exact_auc(values, ["feature"]).select("feature", "auc", strength).collect()}
-    rows = sorted((measured.get(name, (name, None, None)) for name in matrix.features), key=lambda row: (-(row[2] or 0), row[0]))
-    ranked = [(*row, rank) for rank, row in enumerate(rows, start=1)]
+    rows = {name: (name, None, None) for name in matrix.features}
+    rows |= {row.feature: row for row in exact_auc(values, ["feature"]).select("feature", "auc", strength).collect()}
+    strongest_first = sorted(rows.values(), key=lambda row: (-(row[2] or 0), row[0]))
+    ranked = [(*row, rank) for rank, row in enumerate(strongest_first, start=1)]
     return local_table(values.sparkSession, ranked, "feature string, auc double, strength double, strength_rank int")

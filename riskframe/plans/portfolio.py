@@ -25,7 +25,11 @@ def by_segment(cleaned: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) ->
     return (
         cells(as_text, columns, ["defaulted", "loan_amount"], "segment")
         .groupBy("column_name", "segment")
-        .agg(*default_counts(), F.sum("loan_amount").alias("total_amount"), F.sum(defaulted_amount).alias("defaulted_amount"))
+        .agg(
+            *default_counts(),
+            F.sum("loan_amount").alias("total_amount"),
+            F.sum(defaulted_amount).alias("defaulted_amount"),
+        )
     )
 
 

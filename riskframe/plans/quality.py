@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numeric import count_true, nan_to_null
 from riskframe.functions.text import names_where, title_case
 from riskframe.operators.association import population_stability
-from riskframe.operators.dedup import PLACE, first_rows
+from riskframe.operators.dedup import PLACE, drop_copies, first_rows
 from riskframe.operators.duplicates import alike_under_different_keys
 from riskframe.operators.filters import drop_incomplete
 from riskframe.operators.profile import spelling_counts
@@ -59,7 +59,9 @@ def _repeated_keys(loans: DataFrame) -> DataFrame:
 
 def _unlisted_values(loans: DataFrame, allowed: DataFrame) -> DataFrame:
     values = cells(loans, CATEGORY_COLUMNS, ["id"], "allowed_value").where(F.isnotnull("allowed_value"))
-    spellings = values.groupBy("column_name", "allowed_value").agg(F.count("*").alias("n_rows"), F.min("id").alias("id"))
+    spellings = values.groupBy("column_name", "allowed_value").agg(
+        F.count("*").alias("n_rows"), F.min("id").alias("id")
+    )
     is_unlisted = F.isnull("listed")
     counts = (
         spellings.join(allowed.withColumn("listed", F.lit(True)), ["column_name", "allowed_value"], "left")
@@ -130,5 +132,5 @@ def education_repairs(loans: DataFrame) -> DataFrame:
 def weekly_drift(history: DataFrame, feed: DataFrame, allowed: DataFrame) -> DataFrame:
     """How far each attribute of each week's submissions lies from the history. Repeated deliveries count once."""
     monday = F.trunc(F.col("submitted_at").cast("date"), "week")
-    submissions = feed.dropDuplicates(["id"]).withColumn("week_start", monday)
+    submissions = drop_copies(feed, "id").withColumn("week_start", monday)
     return population_stability(history, submissions, "week_start", NUMERIC_COLUMNS, CATEGORY_COLUMNS, allowed)

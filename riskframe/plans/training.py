@@ -29,7 +29,9 @@ DEFAULT_LEARNERS = {
     "logistic": Logistic(c=1.0),
     "random_forest": RandomForest(n_trees=100, depth=10, features_per_split="sqrt"),
     "boosted_trees": BoostedTrees(n_rounds=100, depth=3, rate=0.1, row_share=0.8),
-    "min_leaf_boosting": BoostedTrees(n_rounds=100, depth=6, rate=0.1, min_leaf_rows=20, min_leaf_weight=0.001, penalty=0.0),
+    "min_leaf_boosting": BoostedTrees(
+        n_rounds=100, depth=6, rate=0.1, min_leaf_rows=20, min_leaf_weight=0.001, penalty=0.0
+    ),
 }
 
 
@@ -41,7 +43,9 @@ class Split:
     training: TrainingSet
 
     @classmethod
-    def of(cls, matrix: TrainingMatrix, n_folds: int = 1, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> Split:
+    def of(
+        cls, matrix: TrainingMatrix, n_folds: int = 1, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
+    ) -> Split:
         """The held-out rows depend on the seed and the share, but not on the number of folds."""
         keys = row_keys(matrix.rows)
         rows = assign_folds(materialize(matrix.rows), keys, n_folds, test_share, seed)
@@ -66,11 +70,10 @@ def train_and_score(matrix: TrainingMatrix, learner: Learner) -> DataFrame:
 
 def importance_table(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
     """The features of each tree model, ranked by their share of its gain. Other models have no rows."""
-    rows = [
-        (name, feature, share, rank)
-        for name, model in models.items()
-        for rank, (feature, share) in enumerate(sorted(model.importances().items(), key=lambda item: (-item[1], item[0])), 1)
-    ]
+    rows = []
+    for name, model in models.items():
+        shares = sorted(model.importances().items(), key=lambda item: (-item[1], item[0]))
+        rows += [(name, feature, share, rank) for rank, (feature, share) in enumerate(shares, start=1)]
     return local_table(spark, rows, "model string, feature string, importance double, importance_rank int")
 
 
@@ -84,7 +87,8 @@ def penalty_path(matrix: TrainingMatrix, c_values: Sequence[float] = C_VALUES) -
         objective = sum(weight**2 for weight in model.weights) / 2 + c * loss
         terms = [*zip(model.features, model.weights, strict=True), ("intercept", model.intercept)]
         rows += [(c, term, weight, sum(data.label_counts()), objective) for term, weight in terms]
-    return local_table(data.rows.sparkSession, rows, "c double, term string, weight double, n_rows bigint, objective double")
+    schema = "c double, term string, weight double, n_rows bigint, objective double"
+    return local_table(data.rows.sparkSession, rows, schema)
 
 
 def cross_validate_penalty(matrix: TrainingMatrix, c_values: Sequence[float] = C_VALUES) -> tuple[DataFrame, Winner]:

@@ -7,6 +7,7 @@ from riskframe.operators.spelling import apply_rules, snap_to_allowed
 from riskframe.plans import audit
 from riskframe.plans.cleaning import IN_PLACE_RULES, clean
 from riskframe.plans.merging import merge_submissions, store_cleaned
+from riskframe.queries.inputs import feed, history
 from riskframe.schema import CATEGORY_COLUMNS
 from riskframe.sources.tables import read_table
 from riskframe.sources.warehouse import Warehouse
@@ -14,61 +15,61 @@ from riskframe.sources.warehouse import Warehouse
 
 def clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the history by the standard rules, store it, and return the stored table."""
-    return Warehouse.temporary(spark).replace("loans", clean(read_table(spark, data_dir, "loan_applications")))
+    return Warehouse.temporary(spark).replace("loans", clean(history(spark, data_dir)))
 
 
 def preview_in_place_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cleaning the history in place would leave, without storing anything."""
-    return clean(read_table(spark, data_dir, "loan_applications"), IN_PLACE_RULES)
+    return clean(history(spark, data_dir), IN_PLACE_RULES)
 
 
 def fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the medians, means and modes that the two rule sets fill gaps with."""
-    fills = audit.fills_of_both_rule_sets(read_table(spark, data_dir, "loan_applications"))
+    fills = audit.fills_of_both_rule_sets(history(spark, data_dir))
     return Warehouse.temporary(spark).replace("fill_values", fill_values_to_table(spark, fills))
 
 
 def merge_feed_into_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned history, merge the feed into it, and return the table with what happened to each loan."""
     warehouse = Warehouse.temporary(spark)
-    store_cleaned(warehouse, "loans", read_table(spark, data_dir, "loan_applications"))
-    return merge_submissions(warehouse, "loans", read_table(spark, data_dir, "loan_feed"))
+    store_cleaned(warehouse, "loans", history(spark, data_dir))
+    return merge_submissions(warehouse, "loans", feed(spark, data_dir))
 
 
 def apply_spelling_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's category columns, repaired by the substring rules that users keep."""
-    categories = read_table(spark, data_dir, "loan_applications").select("id", *CATEGORY_COLUMNS)
+    categories = history(spark, data_dir).select("id", *CATEGORY_COLUMNS)
     return apply_rules(categories, read_table(spark, data_dir, "spelling_rules"), CATEGORY_COLUMNS, ["id"])
 
 
 def repair_to_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's category columns, with one-letter typos, stray case and padding undone."""
-    categories = read_table(spark, data_dir, "loan_applications").select("id", *CATEGORY_COLUMNS)
+    categories = history(spark, data_dir).select("id", *CATEGORY_COLUMNS)
     return snap_to_allowed(categories, read_table(spark, data_dir, "allowed_values"), CATEGORY_COLUMNS, ["id"])
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows and defaults each cleaning step removes."""
-    return audit.funnel(read_table(spark, data_dir, "loan_applications"))
+    return audit.funnel(history(spark, data_dir))
 
 
 def rejected_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the submissions that cleaning drops, and list each with its reason and the row kept instead."""
-    rejected = audit.rejected(read_table(spark, data_dir, "loan_applications"))
+    rejected = audit.rejected(history(spark, data_dir))
     quarantine = Warehouse.temporary(spark).replace("rejected_loans", rejected)
     return quarantine.select("id", "loan_id", "reason", "missing_columns", "kept_id")
 
 
 def cleaning_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that cleaning fills or rewrites in the loans that it keeps."""
-    return audit.change_log(read_table(spark, data_dir, "loan_applications"))
+    return audit.change_log(history(spark, data_dir))
 
 
 def cleaner_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans that would change on switching from one rule set to the other."""
-    return audit.disagreements(read_table(spark, data_dir, "loan_applications"))
+    return audit.disagreements(history(spark, data_dir))
 
 
 def cleaning_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far cleaning moves each numeric column."""
-    return audit.distribution_shift(read_table(spark, data_dir, "loan_applications"))
+    return audit.distribution_shift(history(spark, data_dir))

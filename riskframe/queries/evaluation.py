@@ -7,6 +7,7 @@ from riskframe.operators.classification import count_outcomes, evaluate, scored
 from riskframe.operators.selection import rank_candidates
 from riskframe.plans import evaluation
 from riskframe.plans.cleaning import clean
+from riskframe.queries.inputs import history
 from riskframe.sources.tables import read_table
 from riskframe.sources.warehouse import Warehouse
 
@@ -70,7 +71,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each model and cutoff: the loans accepted, the defaults among them and the money at stake."""
-    return evaluation.acceptance_by_cutoff(_scores(spark, data_dir), read_table(spark, data_dir, "loan_applications"))
+    return evaluation.acceptance_by_cutoff(_scores(spark, data_dir), history(spark, data_dir))
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model works equally well across education, employment, family status and loan purpose."""
-    cleaned = clean(read_table(spark, data_dir, "loan_applications"))
+    cleaned = clean(history(spark, data_dir))
     return evaluation.quality_by_segment(_scores(spark, data_dir), cleaned)
 
 

@@ -12,40 +12,36 @@ from riskframe.plans import portfolio
 from riskframe.plans.cleaning import clean
 from riskframe.plans.features import prepare, separating_power, with_label
 from riskframe.plans.scoring import Preparation
+from riskframe.queries.inputs import feed, history
 from riskframe.schema import CATEGORY_COLUMNS, FLAG_COLUMNS, NUMERIC_COLUMNS, columns_of_type
 from riskframe.sources.scratch import scratch_folder
-from riskframe.sources.tables import read_table
-
-
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "loan_applications")
 
 
 def prepare_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned history as numbers: all text coded, ``loan_id`` included, and the remaining gaps filled."""
-    return prepare(clean(_history(spark, data_dir)), exclude=["id"]).rows
+    return prepare(clean(history(spark, data_dir)), exclude=["id"]).rows
 
 
 def split_features_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned history with its outcome set apart as ``label``."""
-    return with_label(clean(_history(spark, data_dir)))
+    return with_label(clean(history(spark, data_dir)))
 
 
 def select_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the cleaned history that still hold text and so need codes."""
-    cleaned = clean(_history(spark, data_dir))
+    cleaned = clean(history(spark, data_dir))
     return cleaned.select("id", *columns_of_type(cleaned, StringType))
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw history's category columns as codes."""
-    categories = _history(spark, data_dir).select("id", *CATEGORY_COLUMNS)
+    categories = history(spark, data_dir).select("id", *CATEGORY_COLUMNS)
     return CodeBook.learn(categories, CATEGORY_COLUMNS).encode(categories, ["id"])
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of each cleaned loan's feature vector, with their positions and names."""
-    matrix = prepare(clean(_history(spark, data_dir)))
+    matrix = prepare(clean(history(spark, data_dir)))
     entries = matrix.vectors().select("id", F.posexplode(vector_to_array("features")).alias("position", "value"))
     return entries.withColumn("feature", F.lit(list(matrix.features))[F.col("position")])
 
@@ -53,38 +49,38 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed, cleaned and coded by what was learned from the history and saved."""
     folder = scratch_folder(spark, "preparation")
-    learned, _ = Preparation.learn(_history(spark, data_dir))
+    learned, _ = Preparation.learn(history(spark, data_dir))
     learned.save(spark, folder)
     preparation = Preparation.load(spark, folder)
-    return preparation.encode(preparation.clean(read_table(spark, data_dir, "loan_feed"))).drop("loan_id")
+    return preparation.encode(preparation.clean(feed(spark, data_dir))).drop("loan_id")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly a fifth of the submissions held out, with the same default rate on both sides."""
-    folded = assign_folds(with_label(_history(spark, data_dir)), ["id"], n_folds=1, test_share=TEST_SHARE)
+    folded = assign_folds(with_label(history(spark, data_dir)), ["id"], n_folds=1, test_share=TEST_SHARE)
     return folded.select("id", "label", subset_name())
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions in five folds that each keep the share of defaults."""
-    return assign_folds(with_label(_history(spark, data_dir)), ["id"]).select("id", "label", "fold")
+    return assign_folds(with_label(history(spark, data_dir)), ["id"]).select("id", "label", "fold")
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """After cleaning, the default rate and the money lent for each education level and every other category."""
-    return portfolio.by_segment(clean(_history(spark, data_dir)))
+    return portfolio.by_segment(clean(history(spark, data_dir)))
 
 
 def default_rate_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """After cleaning, the default rate across the deciles of each numeric column."""
-    return portfolio.by_decile(clean(_history(spark, data_dir)))
+    return portfolio.by_decile(clean(history(spark, data_dir)))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """After cleaning, the correlations among the numbers, the flags and default, to spot redundant or leaking ones."""
-    return correlations(clean(_history(spark, data_dir)), [*NUMERIC_COLUMNS, *FLAG_COLUMNS, "defaulted"])
+    return correlations(clean(history(spark, data_dir)), [*NUMERIC_COLUMNS, *FLAG_COLUMNS, "defaulted"])
 
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone separates defaults: the baseline that a model must beat."""
-    return separating_power(prepare(clean(_history(spark, data_dir))))
+    return separating_power(prepare(clean(history(spark, data_dir))))

@@ -8,6 +8,7 @@ from riskframe.operators.frequency import frequent_values
 from riskframe.operators.ranking import row_numbers
 from riskframe.plans import quality
 from riskframe.plans.intake import REQUIRED_FIELDS
+from riskframe.queries.inputs import book, feed, history
 from riskframe.schema import CATEGORY_COLUMNS, LOAN_COLUMNS, NUMERIC_COLUMNS, RAW_LOAN_SCHEMA
 from riskframe.sources.tables import read_table
 
@@ -15,10 +16,6 @@ REPORTED_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 SUSPICIOUS_KEY_SHARE = 0.001
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "loan_applications")
-
-
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file can be read whole, and what is wrong with it."""
     return csv_checks.file_health(read_table(spark, data_dir, "loan_csv_lines"), RAW_LOAN_SCHEMA, REQUIRED_FIELDS)
@@ -31,87 +28,87 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's numbers of rows and columns."""
-    return profile.shape(_history(spark, data_dir))
+    return profile.shape(history(spark, data_dir))
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls and NaNs in each column of the history."""
-    return profile.missing_values(_history(spark, data_dir))
+    return profile.missing_values(history(spark, data_dir))
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attributes go missing together, and whether such rows default more."""
-    return quality.gap_patterns(_history(spark, data_dir))
+    return quality.gap_patterns(history(spark, data_dir))
 
 
 def numeric_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact centre and spread of each numeric column."""
-    return profile.numeric_summary(_history(spark, data_dir), NUMERIC_COLUMNS)
+    return profile.numeric_summary(history(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def column_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample standard deviation of each numeric column of the curated book, which scales the noise added to it."""
-    return profile.moments(read_table(spark, data_dir, "loan_book"), NUMERIC_COLUMNS).select("column_name", "stddev_value")
+    return profile.moments(book(spark, data_dir), NUMERIC_COLUMNS).select("column_name", "stddev_value")
 
 
 def rank_months_employed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All known employment lengths, numbered in ascending order."""
-    known = _history(spark, data_dir).select("id", "months_employed").where(F.isnotnull("months_employed"))
+    known = history(spark, data_dir).select("id", "months_employed").where(F.isnotnull("months_employed"))
     return row_numbers(known, ["months_employed", "id"], "row_no")
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each numeric column, from one scan."""
-    return profile.estimated_quantiles(_history(spark, data_dir), NUMERIC_COLUMNS, REPORTED_PERCENTILES)
+    return profile.estimated_quantiles(history(spark, data_dir), NUMERIC_COLUMNS, REPORTED_PERCENTILES)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each spelling occurs in each category column."""
-    return profile.spelling_counts(_history(spark, data_dir), CATEGORY_COLUMNS)
+    return profile.spelling_counts(history(spark, data_dir), CATEGORY_COLUMNS)
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest spelling in each category column."""
-    return profile.commonest_spellings(_history(spark, data_dir), CATEGORY_COLUMNS)
+    return profile.commonest_spellings(history(spark, data_dir), CATEGORY_COLUMNS)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling in each category column, with its share and its rank by frequency."""
-    return profile.ranked_spellings(_history(spark, data_dir), CATEGORY_COLUMNS)
+    return profile.ranked_spellings(history(spark, data_dir), CATEGORY_COLUMNS)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different values each column holds."""
-    return profile.estimated_distinct_counts(_history(spark, data_dir))
+    return profile.estimated_distinct_counts(history(spark, data_dir))
 
 
 def education_repair_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule set makes of each raw spelling of education."""
-    return quality.education_repairs(_history(spark, data_dir))
+    return quality.education_repairs(history(spark, data_dir))
 
 
 def frequent_loan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan ids on at least a thousandth of the rows: placeholders, which deduplication would collapse."""
-    frequent = frequent_values(_history(spark, data_dir), "loan_id", SUSPICIOUS_KEY_SHARE)
+    frequent = frequent_values(history(spark, data_dir), "loan_id", SUSPICIOUS_KEY_SHARE)
     return frequent.withColumnRenamed("n_rows", "n_estimate")
 
 
 def duplicate_loan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans that were submitted more than once, and whether their submissions conflict."""
-    return quality.resubmissions(_history(spark, data_dir))
+    return quality.resubmissions(history(spark, data_dir))
 
 
 def hidden_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical applications under different loan ids, which survive deduplication and can leak into a test set."""
-    return quality.refiled_applications(_history(spark, data_dir))
+    return quality.refiled_applications(history(spark, data_dir))
 
 
 def validate_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each rule on required values, ranges, unique keys and allowed spellings."""
-    return quality.violations(_history(spark, data_dir), read_table(spark, data_dir, "allowed_values"))
+    return quality.violations(history(spark, data_dir), read_table(spark, data_dir, "allowed_values"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how far each attribute of the feed has drifted from the history."""
-    feed, allowed = read_table(spark, data_dir, "loan_feed"), read_table(spark, data_dir, "allowed_values")
-    return quality.weekly_drift(_history(spark, data_dir), feed, allowed)
+    allowed = read_table(spark, data_dir, "allowed_values")
+    return quality.weekly_drift(history(spark, data_dir), feed(spark, data_dir), allowed)

@@ -1,5 +1,6 @@
 WITH offers AS (
-    SELECT model, label, score, coalesce(if(isnan(loan_amount), NULL, loan_amount), 0) AS amount, unnest(range(101)) AS pct
+    SELECT
+        model, label, score, coalesce(if(isnan(loan_amount), 0, loan_amount), 0) AS amount, unnest(range(101)) AS pct
     FROM holdout_scores LEFT JOIN loan_applications USING (id)
     WHERE score IS NOT NULL
 )

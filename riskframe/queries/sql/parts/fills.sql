@@ -8,11 +8,11 @@ SELECT
     list(months_employed ORDER BY months_employed NULLS LAST)[count(months_employed) // 2 + 1] AS upper_months_employed,
     avg(interest_rate) AS interest_rate,
     avg(dti_ratio) AS dti_ratio,
-    (SELECT education FROM complete GROUP BY 1 ORDER BY count(education) DESC, 1 LIMIT 1) AS education,
-    (SELECT employment_type FROM complete GROUP BY 1 ORDER BY count(employment_type) DESC, 1 LIMIT 1) AS employment_type,
-    (SELECT marital_status FROM complete GROUP BY 1 ORDER BY count(marital_status) DESC, 1 LIMIT 1) AS marital_status,
-    (SELECT has_mortgage FROM complete GROUP BY 1 ORDER BY count(has_mortgage) DESC, 1 LIMIT 1) AS has_mortgage,
-    (SELECT has_dependents FROM complete GROUP BY 1 ORDER BY count(has_dependents) DESC, 1 LIMIT 1) AS has_dependents,
-    (SELECT loan_purpose FROM complete GROUP BY 1 ORDER BY count(loan_purpose) DESC, 1 LIMIT 1) AS loan_purpose,
-    (SELECT has_cosigner FROM complete GROUP BY 1 ORDER BY count(has_cosigner) DESC, 1 LIMIT 1) AS has_cosigner
+    (SELECT education AS v FROM complete GROUP BY v ORDER BY count(v) DESC, v LIMIT 1) AS education,
+    (SELECT employment_type AS v FROM complete GROUP BY v ORDER BY count(v) DESC, v LIMIT 1) AS employment_type,
+    (SELECT marital_status AS v FROM complete GROUP BY v ORDER BY count(v) DESC, v LIMIT 1) AS marital_status,
+    (SELECT has_mortgage AS v FROM complete GROUP BY v ORDER BY count(v) DESC, v LIMIT 1) AS has_mortgage,
+    (SELECT has_dependents AS v FROM complete GROUP BY v ORDER BY count(v) DESC, v LIMIT 1) AS has_dependents,
+    (SELECT loan_purpose AS v FROM complete GROUP BY v ORDER BY count(v) DESC, v LIMIT 1) AS loan_purpose,
+    (SELECT has_cosigner AS v FROM complete GROUP BY v ORDER BY count(v) DESC, v LIMIT 1) AS has_cosigner
 FROM complete

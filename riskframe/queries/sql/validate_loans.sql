@@ -1,6 +1,8 @@
 WITH checks(rule_name, column_name, id, is_broken) AS (
     SELECT 'required', column_name, id, is_broken
-    FROM (SELECT id, COLUMNS(['loan_id', 'age', 'income', 'loan_amount', 'credit_score']) IS NULL FROM loan_applications)
+    FROM (
+        SELECT id, COLUMNS(['loan_id', 'age', 'income', 'loan_amount', 'credit_score']) IS NULL FROM loan_applications
+    )
     UNPIVOT (is_broken FOR column_name IN (COLUMNS(* EXCLUDE (id))))
     UNION ALL
     SELECT 'in_range', 'credit_score', id, credit_score NOT BETWEEN 300 AND 850 FROM loan_applications

@@ -11,40 +11,38 @@ from riskframe.operators.filters import drop_incomplete, keep_in_range
 from riskframe.operators.impute import Statistic, fill_missing_numbers, fill_nulls, learn_fill_values
 from riskframe.operators.order_statistics import medians
 from riskframe.plans.cleaning import IN_PLACE_RULES, STANDARD_RULES, CleaningRules, first_submissions
+from riskframe.queries.inputs import history
 from riskframe.schema import CATEGORY_COLUMNS, FLAG_COLUMNS, NUMERIC_COLUMNS, SEGMENT_COLUMNS
-from riskframe.sources.tables import read_table
-
-
-def _history(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
-    loans = read_table(spark, data_dir, "loan_applications")
-    return loans.select("id", *columns) if columns else loans
 
 
 def _imputed(spark: SparkSession, data_dir: str, columns: Sequence[str], statistic: Statistic) -> DataFrame:
-    loans = _history(spark, data_dir, columns)
+    loans = history(spark, data_dir).select("id", *columns)
     return fill_nulls(loans, learn_fill_values(loans, [(name, statistic) for name in columns]))
 
 
 def _repaired_education(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
-    return _history(spark, data_dir, ["education"]).withColumn("education", rules.repairs["education"](F.col("education")))
+    return history(spark, data_dir).select("id", rules.repairs["education"](F.col("education")).alias("education"))
 
 
 def drop_critical_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions that have an age, an income, an amount and a credit score."""
-    return drop_incomplete(_history(spark, data_dir), STANDARD_RULES.critical)
+    return drop_incomplete(history(spark, data_dir), STANDARD_RULES.critical)
 
 
 def range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions with a possible credit score."""
-    return keep_in_range(_history(spark, data_dir), "credit_score", *STANDARD_RULES.valid_ranges["credit_score"])
+    return keep_in_range(history(spark, data_dir), "credit_score", *STANDARD_RULES.valid_ranges["credit_score"])
 
 
 def attach_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission's fillable numbers beside the whole table's median or mean of them."""
     wanted = [(name, statistic) for name, statistic in STANDARD_RULES.fills.items() if statistic != Statistic.MODE]
-    loans = _history(spark, data_dir, [name for name, _ in wanted])
-    fills = learn_fill_values(loans, wanted)
-    return loans.withColumns({f"{fill.statistic}_{fill.column_name}": F.lit(fill.number_value).cast("double") for fill in fills})
+    loans = history(spark, data_dir).select("id", *dict(wanted))
+    statistics = {
+        f"{fill.statistic}_{fill.column_name}": F.lit(fill.number_value).cast("double")
+        for fill in learn_fill_values(loans, wanted)
+    }
+    return loans.withColumns(statistics)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +67,13 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
     """All numeric columns, with both null and NaN filled by their exact medians, as before training."""
-    loans = _history(spark, data_dir, NUMERIC_COLUMNS)
+    loans = history(spark, data_dir).select("id", *NUMERIC_COLUMNS)
     return fill_missing_numbers(loans, medians(loans, NUMERIC_COLUMNS))
 
 
 def normalize_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yes/no columns as 1 and 0."""
-    return _history(spark, data_dir, FLAG_COLUMNS).withColumns({name: yes_to_flag(F.col(name)) for name in FLAG_COLUMNS})
+    return history(spark, data_dir).select("id", *(yes_to_flag(F.col(name)).alias(name) for name in FLAG_COLUMNS))
 
 
 def canonicalize_contains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,15 +88,15 @@ def canonicalize_like(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_case_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category columns other than the flags, in title case."""
-    loans = _history(spark, data_dir, SEGMENT_COLUMNS)
+    loans = history(spark, data_dir).select("id", *SEGMENT_COLUMNS)
     return loans.withColumns({name: title_case(F.col(name)) for name in SEGMENT_COLUMNS})
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's first submission."""
-    return first_submissions(_history(spark, data_dir))
+    return first_submissions(history(spark, data_dir))
 
 
 def dedup_min_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions whose id is the lowest of some loan."""
-    return keep_lowest_ids(_history(spark, data_dir), ["loan_id"], "id")
+    return keep_lowest_ids(history(spark, data_dir), ["loan_id"], "id")

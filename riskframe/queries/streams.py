@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.plans.cleaning import learn_fills
 from riskframe.plans.scoring import Scorer
 from riskframe.plans.training import DEFAULT_LEARNERS
+from riskframe.queries.inputs import history
 from riskframe.schema import FEED_SCHEMA, SCORE_LOG_SCHEMA
-from riskframe.sources.tables import read_table, stream_table
+from riskframe.sources.tables import stream_table
 from riskframe.sources.warehouse import Warehouse
 from riskframe.streaming import intake, monitors
 
@@ -18,7 +19,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's submissions, each taken once and cleaned with the history's fill values."""
     warehouse = Warehouse.temporary(spark)
-    fills = learn_fills(read_table(spark, data_dir, "loan_applications"))
+    fills = learn_fills(history(spark, data_dir))
     intake.clean_feed(_feed(spark, data_dir), fills, warehouse, "submissions").awaitTermination()
     return warehouse.read_appended("submissions")
 
@@ -26,7 +27,7 @@ def stream_clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's submissions, scored by a logistic model that was trained on the history and saved beforehand."""
     warehouse = Warehouse.temporary(spark)
-    Scorer.fit(read_table(spark, data_dir, "loan_applications"), DEFAULT_LEARNERS["logistic"]).save(warehouse, "scorer")
+    Scorer.fit(history(spark, data_dir), DEFAULT_LEARNERS["logistic"]).save(warehouse, "scorer")
     intake.score_feed(_feed(spark, data_dir), "scorer", warehouse, "scores").awaitTermination()
     return warehouse.read_appended("scores")
 

@@ -24,6 +24,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The sorted names of the entries in this folder; none if it does not exist."""
         if not self.exists():

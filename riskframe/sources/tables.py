@@ -16,7 +16,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """A stream that picks up each Parquet file of a folder once."""
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 

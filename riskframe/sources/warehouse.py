@@ -65,6 +65,8 @@ class Warehouse:
         batch_marker = f"_BATCH_{batch_id}"
         newest = next(self._committed(name), None)
         if newest and Location(self.spark, f"{newest}/{batch_marker}").exists():
+            # Spark commits a stream's state only for a batch that is read to its end.
+            rows.write.format("noop").mode("append").save()
             return
         with self.new_version(name) as folder:
             rows.write.mode("append").parquet(str(folder))

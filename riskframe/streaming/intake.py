@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskframe.operators.dedup import drop_copies
 from riskframe.operators.impute import FillValue
 from riskframe.plans.cleaning import clean_submissions
 from riskframe.plans.intake import REQUIRED_FIELDS
@@ -27,7 +28,7 @@ FIRST_SUBMISSION_COLUMNS = ("income", "loan_amount", "credit_score", "defaulted"
 def ingest_csv(
     folder: str, warehouse: Warehouse, table: str, interval: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> StreamingQuery:
-    """Load each CSV file that appears in ``folder`` once: sound records to ``table``, the rest to ``<table>_quarantine``."""
+    """Load each CSV file that appears in ``folder`` once. Unsound lines go to ``<table>_quarantine``."""
 
     def load(lines: DataFrame, batch_id: int) -> None:
         with cached(parse_lines(lines, RAW_LOAN_SCHEMA, REQUIRED_FIELDS)) as parsed:
@@ -41,8 +42,8 @@ def ingest_csv(
 
 def ingest_ledger(warehouse: Warehouse, table: str) -> DataFrame:
     """Per file that :func:`ingest_csv` took lines from: how many went where, and the defaults and money loaded."""
-    loaded = warehouse.read_appended(table).select("file_name", "defaulted", "loan_amount", F.lit(True).alias("is_loaded"))
-    quarantined = warehouse.read_appended(f"{table}_quarantine").select("file_name", F.lit(False).alias("is_loaded"))
+    loaded = warehouse.read_appended(table).withColumn("is_loaded", F.lit(True))
+    quarantined = warehouse.read_appended(f"{table}_quarantine").withColumn("is_loaded", F.lit(False))
     return (
         loaded.unionByName(quarantined, allowMissingColumns=True)
         .groupBy("file_name")
@@ -59,7 +60,8 @@ def clean_feed(
     feed: DataFrame, fills: Sequence[FillValue], warehouse: Warehouse, table: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each submission once, cleaned with the given fill values. Read the table by ``read_appended``."""
-    return start_stream(clean_submissions(feed, fills), warehouse, table, partial(warehouse.append, table), interval=interval)
+    cleaned = clean_submissions(feed, fills)
+    return start_stream(cleaned, warehouse, table, partial(warehouse.append, table), interval=interval)
 
 
 def score_feed(
@@ -69,25 +71,24 @@ def score_feed(
     scorer = Scorer.load(warehouse, scorer_name)
 
     def score(cleaned: DataFrame, batch_id: int) -> None:
-        warehouse.append(table, scorer.score_cleaned(cleaned), batch_id)
+        with cached(cleaned):
+            warehouse.append(table, scorer.score_cleaned(cleaned), batch_id)
 
     return start_stream(scorer.preparation.clean(feed.drop("defaulted")), warehouse, table, score, interval=interval)
 
 
-def track_first_submissions(feed: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None) -> StreamingQuery:
+def track_first_submissions(
+    feed: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each loan's row with the lowest id, and its number of submissions. Read the table by ``read_upserted``.
 
     A micro-batch writes only the loans that it touches, and a placeholder id is reduced before the shuffle.
     """
-    firsts = (
-        feed.withColumn("submitted_on", F.col("submitted_at").cast("date"))
-        .select("loan_id", "id", *FIRST_SUBMISSION_COLUMNS)
-        .dropDuplicates(["id"])
-        .groupBy("loan_id")
-        .agg(
-            F.min("id").alias("id"),
-            *(F.min_by(name, "id").alias(name) for name in FIRST_SUBMISSION_COLUMNS),
-            F.count("*").alias("n_submissions"),
-        )
+    dated = feed.withColumn("submitted_on", F.col("submitted_at").cast("date"))
+    submissions = drop_copies(dated.select("loan_id", "id", *FIRST_SUBMISSION_COLUMNS), "id")
+    firsts = submissions.groupBy("loan_id").agg(
+        F.min("id").alias("id"),
+        *(F.min_by(name, "id").alias(name) for name in FIRST_SUBMISSION_COLUMNS),
+        F.count("*").alias("n_submissions"),
     )
     return start_stream(firsts, warehouse, table, partial(warehouse.append, table), "update", interval)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.operators.classification import DEFAULT_THRESHOLD, outcome_counts
+from riskframe.operators.dedup import drop_copies
 from riskframe.operators.filters import drop_incomplete
 from riskframe.operators.impute import fill_values_to_table, learn_from_tallies, tally_values
 from riskframe.plans.audit import is_complete, score_in_range
 from riskframe.plans.cleaning import STANDARD_RULES, CleaningRules
+from riskframe.sources.scratch import cached
 from riskframe.sources.warehouse import Warehouse
 from riskframe.streaming.runner import start_stream
 
@@ -26,7 +28,7 @@ def monitor_quality(feed: DataFrame, warehouse: Warehouse, table: str, interval:
         "n_no_loan_id": F.isnull("loan_id"),
     }
     day = F.col("submitted_at").cast("date").alias("submitted_on")
-    submissions = feed.select(day, "id", *(fault.alias(name) for name, fault in faults.items())).dropDuplicates(["id"])
+    submissions = drop_copies(feed.select(day, "id", *(fault.alias(name) for name, fault in faults.items())), "id")
     # Every delivery also enters as a row with nothing but its day.
     daily = (
         submissions.unionByName(feed.select(day), allowMissingColumns=True)
@@ -41,24 +43,35 @@ def monitor_quality(feed: DataFrame, warehouse: Warehouse, table: str, interval:
 
 
 def monitor_models(
-    scores: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None, threshold: float = DEFAULT_THRESHOLD
+    scores: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    interval: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
     """Per model and day of scoring: the confusion counts, the mean score and the rows without a score."""
     daily = scores.groupBy("model", F.col("scored_at").cast("date").alias("scored_on")).agg(
-        F.count_if(F.isnull("score")).alias("n_unscored"), *outcome_counts(threshold), F.avg("score").alias("mean_score")
+        F.count_if(F.isnull("score")).alias("n_unscored"),
+        *outcome_counts(threshold),
+        F.avg("score").alias("mean_score"),
     )
     return _keep_replaced(daily, warehouse, table, interval)
 
 
 def track_fill_values(
-    feed: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None, rules: CleaningRules = STANDARD_RULES
+    feed: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    interval: str | None = None,
+    rules: CleaningRules = STANDARD_RULES,
 ) -> StreamingQuery:
-    """The exact fill values of all distinct submissions so far. The state is a count per value, spread over the cluster."""
+    """The exact fill values of all distinct submissions so far, from a distributed count per value."""
     wanted = list(rules.fills.items())
-    submissions = drop_incomplete(feed, rules.critical).select("id", *rules.fills).dropDuplicates(["id"])
+    submissions = drop_copies(drop_incomplete(feed, rules.critical).select("id", *rules.fills), "id")
 
     def refresh(tallies: DataFrame, _: int) -> None:
-        warehouse.replace(table, fill_values_to_table(warehouse.spark, learn_from_tallies(tallies, wanted)))
+        with cached(tallies):
+            warehouse.replace(table, fill_values_to_table(warehouse.spark, learn_from_tallies(tallies, wanted)))
 
     return start_stream(tally_values(submissions, wanted), warehouse, table, refresh, "complete", interval)
 

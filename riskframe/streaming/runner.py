@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from riskframe.sources.scratch import cached
 from riskframe.sources.warehouse import Warehouse
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -25,17 +24,10 @@ def start_stream(
     Progress and state are kept in the warehouse under the table's name, so a later run resumes where this one stopped.
     Lateness has no bound, so no state expires. It is kept in RocksDB, off the heap, unless the session names a store.
     """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Spark commits state only for a batch that is read to its end, and a writer may skip one that is replayed.
-        with cached(batch):
-            batch.count()
-            write_batch(batch, batch_id)
-
     writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{table}")
-        .foreachBatch(on_batch)
+        .foreachBatch(write_batch)
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     settings = rows.sparkSession.conf

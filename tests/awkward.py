@@ -95,9 +95,10 @@ def csv_line(**fields: str) -> str:
 
 def csv_files() -> dict[str, list[str]]:
     ids = ["+7", "-7", '"8"', "007", "9223372036854775807", "9223372036854775808", "", '""', " 5", "5.0", "1e3"]
-    numbers = ["", '""', '"4.5"', "-1E+3", "+.5", "5.", "NaN", "inf", "1d", " 1", "1 ", "0x1F", '"1,5"', "1e", "١٢", "-"]
-    texts = ["", '""', '""""', '"a,""b"",c"', " pad ", "null", "N/A", "c:\\", '"c:\\"', '"\\"""', "é\u2028", '"open', "#"]
-    texts += ['"' + 'long, ""text"" ' * 3000 + '"', '" "', '""","""']
+    numbers = ["", '""', '"4.5"', "-1E+3", "+.5", "5."]
+    numbers += ["NaN", "inf", "1d", " 1", "1 ", "0x1F", '"1,5"', "1e", "١٢", "-"]
+    texts = ["", '""', '""""', '"a,""b"",c"', " pad ", "null", "N/A", "c:\\", '"c:\\"', '"\\"""', "é\u2028"]
+    texts += ['"' + 'long, ""text"" ' * 3000 + '"', '" "', '""","""', '"open', "#"]
     return {
         "ids.csv": [HEADER, *(csv_line(id=text, loan_id=f"I{i}") for i, text in enumerate(ids))],
         "numbers 1+1%.csv": [HEADER, *(csv_line(loan_id=f"N{i}", dti_ratio=text) for i, text in enumerate(numbers))],

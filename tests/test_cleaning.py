@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.operators.dedup import keep_first, keep_lowest_ids
 from riskframe.operators.filters import keep_in_range
 from riskframe.operators.impute import Statistic, fill_nulls, learn_fill_values, learn_from_tallies, tally_values
-from riskframe.plans.cleaning import IN_PLACE_RULES, clean, clean_in_place
+from riskframe.plans.cleaning import IN_PLACE_RULES, STANDARD_RULES, clean, clean_in_place
 from riskframe.plans.merging import merge_submissions, store_cleaned
 from riskframe.queries.sql import statement
 from riskframe.sources.tables import local_table, read_table
@@ -38,7 +38,8 @@ def loans(spark):
 def test_standard_rules(loans):
     cleaned = clean(loans)
     assert cleaned.columns == loans.columns
-    assert sorted(cleaned.select("id", "months_employed", "interest_rate", "education", "has_mortgage", "note").collect()) == [
+    touched = cleaned.select("id", "months_employed", "interest_rate", "education", "has_mortgage", "note")
+    assert sorted(touched.collect()) == [
         (1, 10.0, 4.0, "Bachelor's", 1, "kept"),
         (5, 25.5, 8.0, "Bachelor's", 1, None),
         (6, 31.0, 8.0, "Phd", 0, " as is "),
@@ -114,7 +115,7 @@ class TestFillValues:
         assert (mode.text_value, mode.n_values, mode.n_null) == ("a", 1, 3)
 
     def test_tallies_give_the_same_values_as_rows(self, loans):
-        wanted = [("months_employed", Statistic.MEDIAN), ("interest_rate", Statistic.MEAN), ("education", Statistic.MODE)]
+        wanted = [(name, statistic) for name, statistic in STANDARD_RULES.fills.items() if name in loans.columns]
         assert learn_from_tallies(tally_values(loans, wanted), wanted) == learn_fill_values(loans, wanted)
 
 

@@ -116,6 +116,22 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, tmp_path, warehouse):
     assert warehouse.read("loans").count() == 5
 
 
+def test_an_unfinished_export_is_not_loaded(tmp_path, warehouse):
+    (tmp_path / "cleaned").mkdir()
+    with pytest.raises(FileNotFoundError, match="no CSV input"):
+        load_cleaned_csv(warehouse, str(tmp_path / "cleaned"), "loans")
+    deliver(tmp_path / "cleaned" / "part-0.csv", HEADER)
+    deliver(tmp_path / "cleaned" / "_temporary" / "part-1.csv", HEADER)
+    with pytest.raises(OSError, match="still being written"):
+        load_cleaned_csv(warehouse, str(tmp_path / "cleaned"), "loans")
+    assert not warehouse.exists("loans")
+
+
+def test_line_breaks_in_quotes_are_found_without_a_schema(spark, tmp_path):
+    path = deliver(tmp_path / "notes.csv", "id,note", '1,"two', 'lines"', "2,one")
+    assert column(read_csv(spark, path), "note") == ["two\nlines", "one"]
+
+
 def test_a_file_with_its_own_header_is_cleaned_by_name(spark, tmp_path, warehouse):
     path = deliver(
         tmp_path / "extract.csv",
@@ -126,14 +142,16 @@ def test_a_file_with_its_own_header_is_cleaned_by_name(spark, tmp_path, warehous
         ending="\r\n",
     )
     stored = load_cleaned_csv(warehouse, clean_csv(spark, path, infer_schema=True), "loans", infer_schema=True)
-    assert sorted(stored.select("loan_id", "age", "dti_ratio", "has_cosigner", "Branch_No_", "defaulted").collect()) == [
+    picked = stored.select("loan_id", "age", "dti_ratio", "has_cosigner", "Branch_No_", "defaulted")
+    assert sorted(picked.collect()) == [
         ("A", 30, 0.25, 1, "7, north", 0),
         ("C", 40, 0.25, 1, "9", 1),
     ]
 
 
 def test_the_receipt_counts_exactly(spark):
-    rows = local_table(spark, [(math.nan, "🚗a"), (math.nan, ""), (None, None), (1.0, "🚗a")], "number double, text string")
+    values = [(math.nan, "🚗a"), (math.nan, ""), (None, None), (1.0, "🚗a")]
+    rows = local_table(spark, values, "number double, text string")
     table = rows.select(F.lit(1).alias("one"), "*")
     assert sorted(receipt(table).collect(), key=lambda row: row.ordinal) == [
         ("one", 1, "whole", 4, 0, 1, 0),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.operators.encoding import CodeBook
 from riskframe.operators.splitting import TEST_FOLD, assign_folds, held_out_counts
 from riskframe.plans.features import prepare
+from riskframe.plans.training import Split
 from riskframe.queries import features
 from riskframe.sources.tables import local_table
 from tests.helpers import column
@@ -31,7 +32,16 @@ def test_every_column_but_keys_and_outcome_becomes_a_named_feature(spark):
     vectors = matrix.vectors()
     assert matrix.features == ["branch", "age"]
     assert [vector.toArray().tolist() for vector in column(vectors, "features")] == [[1, 1], [0, 2.5], [1, 4]]
-    assert [entry["name"] for entry in vectors.schema["features"].metadata["ml_attr"]["attrs"]["numeric"]] == matrix.features
+    entries = vectors.schema["features"].metadata["ml_attr"]["attrs"]["numeric"]
+    assert [entry["name"] for entry in entries] == matrix.features
+
+
+def test_loans_without_an_id_are_told_apart_by_their_content(spark):
+    number = F.col("id")
+    content = {"loan_id": F.lit(None).cast("string"), "age": number, "is_new": number > 5, "defaulted": number % 2}
+    split = Split.of(prepare(spark.range(50).withColumns(content).drop("id")))
+    assert split.test.count() == 10
+    assert column(split.rows, "is_new", "age") == [0] * 6 + [1] * 44
 
 
 @pytest.mark.parametrize("label", [None, 2.0, 0.5])
@@ -47,7 +57,13 @@ def test_the_label_must_exist(spark):
 
 @pytest.mark.parametrize(
     ("counts", "expected"),
-    [((90, 10), (18, 2)), ((14, 1), (3, 0)), ((5, 6), (1, 2)), ((1, 1), (1, 0)), ((10**15, 10**14 + 1), (2 * 10**14 + 1, 2 * 10**13))],
+    [
+        ((90, 10), (18, 2)),
+        ((14, 1), (3, 0)),
+        ((5, 6), (1, 2)),
+        ((1, 1), (1, 0)),
+        ((10**15, 10**14 + 1), (2 * 10**14 + 1, 2 * 10**13)),
+    ],
 )
 def test_held_out_rows_are_shared_by_largest_remainder(counts, expected):
     assert held_out_counts(dict(enumerate(counts)), 0.2) == dict(enumerate(expected))

@@ -37,7 +37,8 @@ def test_hot_keys_are_spread_when_the_table_is_large(skewed, nothing_is_small):
 
 
 @pytest.mark.parametrize(
-    "name", ["prepare_training_matrix", "encode_new_loans", "hidden_duplicates", "rejected_loans", "merge_feed_into_loans"]
+    "name",
+    ["prepare_training_matrix", "encode_new_loans", "hidden_duplicates", "rejected_loans", "merge_feed_into_loans"],
 )
 def test_results_are_the_same_without_broadcasts(spark, awkward_dir, nothing_is_small, name):
     assert_same_rows(all_queries()[name](spark, awkward_dir), run_sql(awkward_dir, statement(name)))

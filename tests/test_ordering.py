@@ -14,9 +14,9 @@ from riskframe.sources.tables import local_table
 from tests.helpers import column, physical_plan
 
 
-@pytest.mark.parametrize("subdivisions", [4, order_statistics.SUBDIVISIONS])
-def test_every_position_is_exact(spark, monkeypatch, subdivisions):
-    monkeypatch.setattr(order_statistics, "SUBDIVISIONS", subdivisions)
+@pytest.mark.parametrize("n_parts", [2000, order_statistics.PARTS_PER_PASS])
+def test_every_position_is_exact(spark, monkeypatch, n_parts):
+    monkeypatch.setattr(order_statistics, "PARTS_PER_PASS", n_parts)
     draw = random.Random(1)
     columns = {
         "spread": [draw.gauss(0, 1) * 10 ** draw.randrange(-300, 300) for _ in range(100)],
@@ -24,8 +24,8 @@ def test_every_position_is_exact(spark, monkeypatch, subdivisions):
         "hot": [7.0] * 150 + [7 + draw.gauss(0, 0.01) for _ in range(150)],
         "extreme": [0.0, -0.0, 5e-324, -5e-324, 1.7e308, -1.7e308, 1.701e308, math.inf, -math.inf],
     }
-    rows = [(name, value) for name, values in columns.items() for value in [*values, None]]
-    distribution = Distribution(local_table(spark, rows, "column_name string, value double"))
+    rows = [(number, value) for number, values in enumerate(columns.values()) for value in [*values, None]]
+    distribution = Distribution(local_table(spark, rows, "column_no int, value double"), list(columns))
     assert distribution.counts == {name: len(values) for name, values in columns.items()}
     found = distribution.at({name: range(1, len(values) + 1) for name, values in columns.items()})
     assert found == {name: sorted(values) for name, values in columns.items()}
@@ -33,13 +33,13 @@ def test_every_position_is_exact(spark, monkeypatch, subdivisions):
 
 def test_whole_numbers_beyond_double_precision_stay_apart(spark):
     values = [-(2**63), -(2**63) + 1, 0, 2**62, 2**62 + 1, 2**62 + 2, 2**63 - 2, 2**63 - 1]
-    distribution = Distribution(local_table(spark, [(1, value) for value in values], "column_name int, value long"))
-    assert distribution.at({1: range(1, 9)}) == {1: values}
+    rows = local_table(spark, [(0, value) for value in values], "column_no int, value long")
+    assert Distribution(rows, ["x"]).at({"x": range(1, 9)}) == {"x": values}
 
 
 def test_weights_count_as_repeats(spark):
-    rows = local_table(spark, [("x", 1.0, 1), ("x", 1.001, 1), ("x", 1.002, 4)], "column_name string, value double, weight long")
-    assert Distribution(rows).middle_values() == {"x": [1.002, 1.002]}
+    rows = local_table(spark, [(0, 1.0, 1), (0, 1.001, 1), (0, 1.002, 4)], "column_no int, value double, weight long")
+    assert Distribution(rows, ["x"]).middle_values() == {"x": [1.002, 1.002]}
 
 
 def test_medians_and_cuts_skip_null_and_nan(spark):
@@ -65,7 +65,8 @@ def test_an_empty_table_gets_no_numbers(spark):
 
 def test_running_totals_carry_across_ranges(spark, many_partitions):
     draw = random.Random(3)
-    rows = [(number, draw.choice(["hot", "hot", None, f"g{draw.randrange(30)}"]), draw.randrange(5)) for number in range(600)]
+    groups = (draw.choice(["hot", "hot", None, f"g{draw.randrange(30)}"]) for _ in range(600))
+    rows = [(number, group, draw.randrange(5)) for number, group in enumerate(groups)]
     totals = running_totals(local_table(spark, rows, "id int, g string, x long"), ["g"], ["id"], ["x"])
     assert "SinglePartition" not in physical_plan(totals)
     expected = {}

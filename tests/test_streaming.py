@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from riskframe.models.logistic import Logistic
+from riskframe.operators.dedup import drop_copies
 from riskframe.plans.cleaning import learn_fills
 from riskframe.plans.scoring import Scorer, score_batch
 from riskframe.queries.sql import statement
@@ -14,6 +17,7 @@ from riskframe.schema import FEED_SCHEMA, SCORE_LOG_SCHEMA
 from riskframe.sources.tables import read_table, stream_parquet
 from riskframe.sources.warehouse import Warehouse
 from riskframe.streaming import intake, monitors
+from riskframe.streaming.runner import start_stream
 from tests.awkward import awkward_tables, csv_files, write_part
 from tests.helpers import assert_same_rows, run_sql
 
@@ -63,7 +67,8 @@ def test_cleaning(spark, awkward_dir, warehouse, stream_through):
 
 def test_first_submissions(awkward_dir, warehouse, stream_through):
     stream_through(intake.track_first_submissions)
-    assert_same_rows(warehouse.read_upserted("out", ["loan_id"]), run_sql(awkward_dir, statement("stream_first_application")))
+    expected = run_sql(awkward_dir, statement("stream_first_application"))
+    assert_same_rows(warehouse.read_upserted("out", ["loan_id"]), expected)
 
 
 def test_daily_quality(awkward_dir, warehouse, stream_through):
@@ -90,6 +95,16 @@ def test_scoring_equals_the_batch_job(spark, small_dir, awkward_dir, warehouse,
     assert_same_rows(warehouse.read_appended("out"), in_batch.drop("label"))
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, warehouse, tmp_path):
+    rows = spark.range(3000).select(F.greatest("id", F.lit(2899)).alias("id")).coalesce(1)
+    rows.write.parquet(str(tmp_path / "arrivals"))
+    once = drop_copies(stream_parquet(spark, str(tmp_path / "arrivals"), rows.schema), "id")
+    query = start_stream(once, warehouse, "out", partial(warehouse.append, "out"))
+    query.awaitTermination()
+    assert warehouse.read_appended("out").count() == 101
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_csv_files_are_loaded_once(awkward_dir, warehouse, tmp_path):
     folder = tmp_path / "arrivals"
     folder.mkdir()

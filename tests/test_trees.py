@@ -22,8 +22,9 @@ FEATURES = ["a", "b", "c", "constant"]
 @pytest.fixture(scope="module")
 def arrays():
     draw = np.random.default_rng(0)
-    x = np.column_stack([draw.integers(0, 40, 600), draw.integers(-9, 9, 600) / 4, draw.integers(0, 2, 600), np.ones(600)])
-    y = draw.random(600) < 1 / (1 + np.exp(2 - x[:, 0] / 12 + x[:, 1] * x[:, 2]))
+    a, b, c = draw.integers(0, 40, 600), draw.integers(-9, 9, 600) / 4, draw.integers(0, 2, 600)
+    x = np.column_stack([a, b, c, np.ones(600)])
+    y = draw.random(600) < 1 / (1 + np.exp(2 - a / 12 + b * c))
     return x, y.astype(np.int32)
 
 
@@ -49,10 +50,13 @@ def recursive_tree(x, target, weight, depth, min_rows=1, penalty=0.0):
     def value(rows):
         return target[rows].sum() / (weight[rows].sum() + penalty)
 
+    def fit(rows):
+        return target[rows].sum() * value(rows)
+
     everything = np.full(len(x), True)
     sides = [x[:, feature] <= cut for feature in range(x.shape[1]) for cut in np.unique(x[:, feature])] if depth else []
     sides = [left for left in sides if min((weight[left] > 0).sum(), (weight[~left] > 0).sum()) >= min_rows]
-    gains = [sum(target[rows].sum() * value(rows) for rows in (left, ~left)) - target.sum() * value(everything) for left in sides]
+    gains = [fit(left) + fit(~left) - fit(everything) for left in sides]
     values = np.full(len(x), value(everything))
     if gains and max(gains) > 1e-6:
         left = sides[np.argmax(gains)]
@@ -107,7 +111,10 @@ def test_each_split_sees_only_its_share_of_the_features(data):
 
 @pytest.mark.parametrize(
     ("small", "large"),
-    [(RandomForest(3, depth=3), RandomForest(8, depth=6)), (BoostedTrees(3, row_share=0.8), BoostedTrees(6, row_share=0.8))],
+    [
+        (RandomForest(3, depth=3), RandomForest(8, depth=6)),
+        (BoostedTrees(3, row_share=0.8), BoostedTrees(6, row_share=0.8)),
+    ],
 )
 def test_sharing_passes_and_trees_does_not_change_a_model(data, small, large):
     others = [Fit(large, 0), Fit(large, 1), Fit(replace(large, seed=1, depth=2))]
@@ -119,7 +126,8 @@ def test_sharing_passes_and_trees_does_not_change_a_model(data, small, large):
 
 @pytest.mark.parametrize("settings", [{}, {"MAX_COLLECTED_CELLS": 0}, {"MAX_COLLECTED_CELLS": 0, "MERGE_FAN_IN": 2}])
 def test_models_do_not_depend_on_how_the_rows_are_divided(data, monkeypatch, settings):
-    fits = [Fit(learner, fold) for learner in (RandomForest(3, depth=3), BoostedTrees(3, depth=2)) for fold in (0, None)]
+    learners = [RandomForest(3, depth=3), BoostedTrees(3, depth=2)]
+    fits = [Fit(learner, fold) for learner in learners for fold in (0, None)]
     in_one_shard = fit_all(data, fits)
     monkeypatch.setattr(blocks, "MAX_SHARD_ROWS", 130)
     monkeypatch.setattr(boosting, "MAX_BOOSTERS_PER_LANE", 1)
@@ -137,10 +145,10 @@ def test_labels_of_the_fold_left_out_have_no_influence(data):
         np.testing.assert_array_equal(scores_of(model, data), scores_of(other, data))
 
 
-def test_trees_stop_growing_at_their_size_limit(data, monkeypatch):
-    monkeypatch.setattr(tree, "MAX_LEAVES", 6)
-    (model,) = fit_all(data, [Fit(RandomForest(3, depth=30))])
-    assert [len(nodes) for nodes in model.trees] == [11, 11, 11]
+def test_trees_stop_growing_at_their_size_limit(data):
+    learners = [RandomForest(3, depth=30, max_leaves=6), BoostedTrees(3, depth=5, max_leaves=6)]
+    for model in fit_all(data, [Fit(learner) for learner in learners]):
+        assert [len(nodes) for nodes in model.trees] == [11, 11, 11]
 
 
 def test_without_a_usable_feature_every_row_gets_the_base_rate(data, arrays):
@@ -152,7 +160,11 @@ def test_without_a_usable_feature_every_row_gets_the_base_rate(data, arrays):
 
 def test_bins_are_about_equally_full_whatever_the_scale(spark):
     draw = np.random.default_rng(1)
-    columns = {"skewed": draw.lognormal(0, 5, 20_000), "offset": 1e9 + draw.random(20_000), "signed": draw.normal(size=20_000)}
+    columns = {
+        "skewed": draw.lognormal(0, 5, 20_000),
+        "offset": 1e9 + draw.random(20_000),
+        "signed": draw.normal(size=20_000),
+    }
     table = pa.table(columns)
     for bins in to_bins(table.columns, learn_edges(spark.createDataFrame(table), list(columns))):
         sizes = np.bincount(bins)
