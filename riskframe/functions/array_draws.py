@@ -4,26 +4,35 @@ import math
 
 import numpy as np
 
-# Increment and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+# Increment, shifts and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _INCREMENT = 0x9E3779B97F4A7C15
-_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)])
+# The Poisson distribution with mean 1, as a table of its quantiles.
+_QUANTILE_BITS = 16
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+_POISSON_QUANTILES = _POISSON_CDF.searchsorted((np.arange(2**_QUANTILE_BITS) + 0.5) / 2**_QUANTILE_BITS).astype(np.int8)
 
 
 def stream_number(seed: int, draw: int) -> int:
-    """The stream for a numbered draw under a seed."""
+    """The stream for a numbered draw under a seed. Different streams give independent numbers."""
     return (seed % 2**32 << 32) + draw
 
 
 def uniforms(hashes: np.ndarray, stream: int) -> np.ndarray:
-    """One uniform number in [0, 1) per 64-bit hash. Different streams give independent numbers."""
-    state = hashes.view(np.uint64) + np.uint64((stream + 1) * _INCREMENT % 2**64)
-    state = (state ^ (state >> np.uint64(30))) * _MULTIPLIERS[0]
-    state = (state ^ (state >> np.uint64(27))) * _MULTIPLIERS[1]
-    return (state >> np.uint64(11)).view(np.int64) * 2.0**-53
+    """One uniform number in [0, 1) per 64-bit hash."""
+    return _random_bits(hashes, stream, 53) * 2.0**-53
 
 
 def bootstrap_counts(hashes: np.ndarray, stream: int) -> np.ndarray:
     """How often each row occurs in one bootstrap resample: Poisson with mean 1, so rows need no coordination."""
-    return np.searchsorted(_POISSON_CDF, uniforms(hashes, stream), side="right")
+    return _POISSON_QUANTILES.take(_random_bits(hashes, stream, _QUANTILE_BITS))
+
+
+def _random_bits(hashes: np.ndarray, stream: int, n_bits: int) -> np.ndarray:
+    state = hashes.view(np.uint64) + (stream + 1) * _INCREMENT % 2**64
+    for shift, multiplier in _MIXING_STEPS:
+        state ^= state >> shift
+        state *= multiplier
+    state >>= 64 - n_bits
+    return state.view(np.int64)

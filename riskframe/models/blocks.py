@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from math import ceil
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -23,6 +24,8 @@ from riskframe.sources.scratch import checkpoint
 
 MIN_SHARD_ROWS = 1 << 12
 MAX_SHARD_ROWS = 1 << 18
+# Every shard brings histograms of its own, so below this size a spare core is better spent on another lane.
+AMPLE_SHARD_ROWS = 1 << 15
 
 _ARRAY_TYPES = {"bins": np.uint8, "labels": np.int8, "folds": np.int16, "lots": np.int64, "margins": np.float32}
 _BLOCK_SCHEMA = "shard int, lane int, " + ", ".join(f"{name} binary" for name in _ARRAY_TYPES)
@@ -57,6 +60,14 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield block._replace(bins=block.bins.reshape(-1, n_rows), margins=block.margins.reshape(-1, n_rows))
 
 
+def layout(n_rows: int, n_cores: int, lanes: range) -> tuple[int, int]:
+    """The numbers of shards and of lanes, the latter from the given range, that fill the cores evenly."""
+    needed = max(ceil(n_rows / MAX_SHARD_ROWS), min(n_cores, ceil(n_rows / AMPLE_SHARD_ROWS)))
+    n_lanes = max(lanes[0], min(lanes[-1], n_cores // needed))
+    at_once = max(n_cores // n_lanes, 1)
+    return max(needed, min(ceil(needed / at_once) * at_once, ceil(n_rows / MIN_SHARD_ROWS))), n_lanes
+
+
 class BlockTable:
     """A checkpointed and cached table of blocks. Use it in a ``with`` statement, which frees the cache."""
 
@@ -64,10 +75,7 @@ class BlockTable:
         """Pack ``rows``, using a number of lanes from the given range."""
         spark = rows.sparkSession
         ship_package(spark)
-        cores = spark.sparkContext.defaultParallelism
-        fewest_shards = -(-n_rows // MAX_SHARD_ROWS)
-        self.n_lanes = max(lanes[0], min(lanes[-1], cores // fewest_shards))
-        self.n_shards = max(fewest_shards, min(cores // self.n_lanes, -(-n_rows // MIN_SHARD_ROWS)))
+        self.n_shards, self.n_lanes = layout(n_rows, spark.sparkContext.defaultParallelism, lanes)
         self.edges = learn_edges(rows, features)
 
         shard = F.pmod("lot", F.lit(self.n_shards)).cast("int")

@@ -103,8 +103,7 @@ class _Level:
     def count(self, batches: Batches) -> Iterator[_Histogram]:
         for block in read_blocks(batches):
             for index, rows, target, weight in self.sampler(block, self.trees):
-                sums = self.trees[index].histogram(block.bins.take(rows, axis=1), target, weight)
-                yield _Histogram(index, block.shard, sums)
+                yield _Histogram(index, block.shard, self.trees[index].histogram(block.bins, rows, target, weight))
 
     def merge(self, batches: Batches) -> Iterator[_Histogram]:
         for (index, shard), parts in groupby(_rows(batches), lambda row: (row["tree"], row.get("shard"))):

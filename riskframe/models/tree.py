@@ -40,21 +40,21 @@ class GrowthRules(NamedTuple):
     stop_when_pure: bool = False
 
 
-def leaves_reached(nodes: np.ndarray, bins: np.ndarray, depth: int) -> np.ndarray:
-    """The node at which each row ends in the tree as it stood after ``depth`` steps of growth."""
+def leaves_reached(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray, depth: int) -> np.ndarray:
+    """The node at which each of ``rows`` ends in the tree as it stood after ``depth`` steps of growth."""
     is_split = (nodes["level"] > 0) & (nodes["level"] <= depth)
     left = np.where(is_split, nodes["left"], np.arange(len(nodes)))
     threshold = np.where(is_split, nodes["threshold"], _NEVER)
     feature_start = nodes["feature"].astype(np.intp) * bins.shape[1]
-    rows = np.arange(bins.shape[1])
-    reached = left[0] + (bins[nodes["feature"][0]] > threshold[0])
+    reached = left[0] + (bins[nodes["feature"][0]].take(rows) > threshold[0])
     for _ in range(1, min(depth, nodes["level"].max())):
         reached = left.take(reached) + (bins.take(feature_start.take(reached) + rows) > threshold.take(reached))
     return reached
 
 
 def predict(nodes: np.ndarray, bins: np.ndarray, depth: int) -> np.ndarray:
-    return nodes["value"].take(leaves_reached(nodes, bins, depth))
+    """Every row's leaf value. ``bins`` has one matrix row per feature."""
+    return nodes["value"].take(leaves_reached(nodes, bins, np.arange(bins.shape[1]), depth))
 
 
 def _new_leaves(first: int, values: np.ndarray) -> np.ndarray:
@@ -89,24 +89,26 @@ class GrowingTree(NamedTuple):
         """Sums of target, weight and rows, by candidate feature, open leaf and bin."""
         return 3, self.rules.features_per_split, len(self.open_leaves()), N_BINS
 
-    def histogram(self, bins: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """The sums over one partition's rows."""
+    def histogram(self, bins: np.ndarray, rows: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """The sums over the chosen ``rows`` of one partition."""
         leaves = self.open_leaves()
-        slots = np.full(len(self.nodes), -1)
+        # Rows in closed leaves are counted in a spare slot, which is cheaper than leaving them out.
+        slots = np.full(len(self.nodes), len(leaves))
         slots[leaves] = np.arange(len(leaves))
-        slot = slots.take(leaves_reached(self.nodes, bins, self.level))
-        if self.rules.stop_when_pure or self.rules.features_per_split < len(bins):
-            rows = np.flatnonzero(slot >= 0)
-            slot, target, weight = slot[rows], target[rows], weight[rows]
-            bins = bins.take(self._candidates(len(leaves)).take(slot, axis=1) * bins.shape[1] + rows)
+        slot = slots.take(leaves_reached(self.nodes, bins, rows, self.level))
+        if self.rules.features_per_split == len(bins):
+            candidates = (feature.take(rows) for feature in bins)
+        else:
+            starts = self._candidates(len(leaves)) * bins.shape[1]
+            candidates = (bins.take(start.take(slot, mode="clip") + rows) for start in starts)
 
         first_cell, n_cells = slot * N_BINS, len(leaves) * N_BINS
-        sums = np.empty((3, len(bins), n_cells))
-        for candidate, row_bins in enumerate(bins):
+        sums = np.empty((3, self.rules.features_per_split, n_cells))
+        for candidate, row_bins in enumerate(candidates):
             cell = first_cell + row_bins
             for kind, amount in enumerate((target, weight, None)):
-                sums[kind, candidate] = np.bincount(cell, amount, n_cells)
-        return sums.reshape(3, len(bins), len(leaves), N_BINS)
+                sums[kind, candidate] = np.bincount(cell, amount, n_cells)[:n_cells]
+        return sums.reshape(3, -1, len(leaves), N_BINS)
 
     def best_splits(self, histogram: np.ndarray) -> np.ndarray:
         """One ``SPLIT`` per open leaf, from the sums over all partitions."""

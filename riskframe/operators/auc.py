@@ -157,7 +157,7 @@ def _weigh(scores: np.ndarray, lots: np.ndarray, labels: np.ndarray, n_resamples
     tie_starts = np.unique(scores, return_index=True)[1]
     totals = np.empty((3, n_resamples + 1), np.int64)
     for resample in range(n_resamples + 1):
-        weights = bootstrap_counts(lots, resample) if resample else np.ones(len(lots), np.int64)
+        weights = bootstrap_counts(lots, resample).astype(np.int64) if resample else np.ones(len(lots), np.int64)
         positives = np.add.reduceat(weights * labels, tie_starts)
         negatives = np.add.reduceat(weights, tie_starts) - positives
         totals[:, resample] = positives.sum(), negatives.sum(), positives @ (2 * negatives.cumsum() - negatives)

@@ -53,7 +53,7 @@ def physical_plan(df: DataFrame) -> str:
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float], weights: Sequence[int] | None = None) -> float:
     """The AUC by its definition: every positive against every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)
-    weights = np.ones(len(labels)) if weights is None else np.asarray(weights)
+    weights = np.ones(len(labels)) if weights is None else np.asarray(weights, float)
     outcomes = (np.sign(scores[labels == 1, None] - scores[labels == 0]) + 1) / 2
     return float(np.average(outcomes, weights=np.outer(weights[labels == 1], weights[labels == 0])))
 

@@ -83,7 +83,7 @@ def test_overlapping_trees_take_exact_newton_steps_and_keep_their_limits(data, a
     bins, margin = to_bins([pa.array(values) for values in x.T], model.edges), np.full(len(y), model.prior)
     stages = []
     for nodes in model.trees:
-        p, leaves = 1 / (1 + np.exp(-margin)), tree.leaves_reached(nodes, bins, 4)
+        p, leaves = 1 / (1 + np.exp(-margin)), tree.leaves_reached(nodes, bins, np.arange(len(y)), 4)
         assert (nodes["left"][leaves] == leaves).all()
         for leaf in np.unique(leaves):
             rows = leaves == leaf
