@@ -1,14 +1,14 @@
 """One Spark job that adds a level to any number of trees.
 
 Every task sums its block into a histogram per tree, the histograms of a tree are added up across the shards, and only
-the chosen splits come back. MLlib spends a job on every level of every boosted tree of every fit; here a job serves all
+the grown trees come back. MLlib spends a job on every level of every boosted tree of every fit; here a job serves all
 candidates and folds of a grid at once.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import groupby
-from math import prod
+from itertools import batched, groupby
+from math import ceil, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.models.blocks import Block, BlockTable, read_blocks
-from riskframe.models.tree import SPLIT, GrowingTree
+from riskframe.models.tree import NODE, ROWS, GrowingTree
 
 # No task adds up more than this many histograms of one tree; more shards are merged in several stages.
 MERGE_FAN_IN = 64
 # Up to this many numbers in all, histograms are collected and added up directly, which saves a stage.
 MAX_COLLECTED_CELLS = 1 << 21
 
+_TREES_PER_BATCH = 64
 _HISTOGRAM_SCHEMA = "tree bigint, shard bigint, cells binary, sums binary"
-_SPLIT_SCHEMA = "tree bigint, splits binary"
+_TREE_SCHEMA = "tree bigint, nodes binary"
 
 
 class Sample(NamedTuple):
@@ -51,30 +52,29 @@ Batches = Iterable[pa.RecordBatch]
 
 def grow_one_level(table: BlockTable, trees: Sequence[GrowingTree], sampler: Sampler) -> list[GrowingTree]:
     """The trees, each one level further on."""
-    level = _Level(trees, sampler)
-    shared = table.blocks.sparkSession.sparkContext.broadcast(level)
-
-    def stage(df: DataFrame, read: Callable, write: Callable, schema: str) -> DataFrame:
-        return df.mapInArrow(partial(_run_stage, shared, read, write), schema)
-
+    shared = table.blocks.sparkSession.sparkContext.broadcast(_Level(trees, sampler))
+    n_cells = sum(prod(tree.histogram_shape()) for tree in trees)
     if table.n_shards == 1:
-        chosen = stage(table.blocks, _Level.count, _Level.choose, _SPLIT_SCHEMA).toArrow().to_batches()
+        grown = _stage(table.blocks, shared, _Level.count, _Level.split).toArrow().to_batches()
+    elif table.n_shards * n_cells <= MAX_COLLECTED_CELLS:
+        partials = _stage(table.blocks, shared, _Level.count, _Level.compress).toArrow()
+        by_tree = partials.drop_columns("shard").sort_by("tree").to_batches()
+        grown = _run_stage(shared, _Level.merge, _Level.split, by_tree)
     else:
-        partials = stage(table.blocks, _Level.count, _Level.compress, _HISTOGRAM_SCHEMA)
-        if table.n_shards * sum(prod(tree.histogram_shape()) for tree in trees) <= MAX_COLLECTED_CELLS:
-            collected = partials.toArrow().drop_columns("shard").sort_by("tree")
-            chosen = level.choose(level.merge(collected.to_batches()))
-        else:
-            n_groups = table.n_shards
-            while (n_groups := -(-n_groups // MERGE_FAN_IN)) > 1:
-                merging = _regroup(partials, n_groups, len(trees))
-                partials = stage(merging, _Level.merge, _Level.compress, _HISTOGRAM_SCHEMA)
-            merging = _regroup(partials, 1, len(trees))
-            chosen = stage(merging, _Level.merge, _Level.choose, _SPLIT_SCHEMA).toArrow().to_batches()
-
-    splits = {row["tree"]: np.frombuffer(row["splits"], SPLIT) for row in _rows(chosen)}
+        partials, n_groups = _stage(table.blocks, shared, _Level.count, _Level.compress), table.n_shards
+        while (n_groups := ceil(n_groups / MERGE_FAN_IN)) > 1:
+            partials = _stage(_regroup(partials, n_groups, len(trees)), shared, _Level.merge, _Level.compress)
+        grown = _stage(_regroup(partials, 1, len(trees)), shared, _Level.merge, _Level.split).toArrow().to_batches()
+
+    nodes = {row["tree"]: np.frombuffer(row["nodes"], NODE) for row in _rows(grown)}
     shared.destroy()
-    return [tree.grown(splits[index]) for index, tree in enumerate(trees)]
+    return [tree._replace(level=tree.level + 1, nodes=nodes[index]) for index, tree in enumerate(trees)]
+
+
+def _stage(df: DataFrame, shared: Broadcast, read: Callable, write: Callable) -> DataFrame:
+    """A stage that gets histograms by one method of the shared ``_Level``, and hands them to another."""
+    schema = _TREE_SCHEMA if write is _Level.split else _HISTOGRAM_SCHEMA
+    return df.mapInArrow(partial(_run_stage, shared, read, write), schema)
 
 
 def _regroup(partials: DataFrame, n_groups: int, n_trees: int) -> DataFrame:
@@ -116,13 +116,12 @@ class _Level:
 
     def compress(self, histograms: Iterable[_Histogram]) -> Iterator[pa.RecordBatch]:
         for index, shard, dense in histograms:
-            cells = np.flatnonzero(dense[2] > 0)
+            cells = np.flatnonzero(dense[ROWS] > 0)
             sums = dense.reshape(3, -1).take(cells, axis=1)
             row = {"tree": index, "shard": shard, "cells": cells.astype(np.int32).tobytes(), "sums": sums.tobytes()}
             yield pa.RecordBatch.from_pylist([row])
 
-    def choose(self, histograms: Iterable[_Histogram]) -> Iterator[pa.RecordBatch]:
-        best = ((index, self.trees[index].best_splits(sums)) for index, _, sums in histograms)
-        rows = [{"tree": index, "splits": splits.tobytes()} for index, splits in best]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+    def split(self, histograms: Iterable[_Histogram]) -> Iterator[pa.RecordBatch]:
+        grown = ((index, self.trees[index].nodes_after_splitting(sums)) for index, _, sums in histograms)
+        for some in batched(grown, _TREES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist([{"tree": index, "nodes": nodes.tobytes()} for index, nodes in some])

@@ -18,12 +18,13 @@ from riskframe.models.binning import N_BINS
 NODE = np.dtype(
     [("feature", "i2"), ("threshold", "u1"), ("level", "u1"), ("left", "i4"), ("value", "f4"), ("gain", "f4")]
 )
-# The best split of an open leaf, with the values of the leaf itself and of its two children.
-SPLIT = np.dtype([("feature", "i2"), ("threshold", "u1"), ("gain", "f4"), ("value", "f4"), ("children", "f4", 2)])
+# The three sums along the first axis of a histogram.
+_TARGET, _WEIGHT, ROWS = range(3)
 
 MAX_DEPTH = 30
 _NEVER = 255
 _SMALLEST_GAIN = 1e-6
+_SMALLEST_DIVISOR = 1e-30
 
 
 class GrowthRules(NamedTuple):
@@ -110,42 +111,21 @@ class GrowingTree(NamedTuple):
                 sums[kind, candidate] = np.bincount(cell, amount, n_cells)[:n_cells]
         return sums.reshape(3, -1, len(leaves), N_BINS)
 
-    def best_splits(self, histogram: np.ndarray) -> np.ndarray:
-        """One ``SPLIT`` per open leaf, from the sums over all partitions."""
-        rules, n_leaves = self.rules, histogram.shape[2]
-        left = histogram.cumsum(axis=3)
-        whole = left[:, 0, :, -1]
-        right = whole[:, None, :, None] - left
-
-        def step(sums: np.ndarray) -> np.ndarray:
-            return sums[0] / (sums[1] + max(rules.penalty, 1e-30))
-
-        allowed = np.minimum(left[2], right[2]) >= rules.min_leaf_rows
-        allowed &= np.minimum(left[1], right[1]) >= rules.min_leaf_weight
-        fit = (left[0] * step(left) + right[0] * step(right)) * allowed
-        slot, candidate = np.arange(n_leaves), fit.max(axis=2).argmax(axis=0)
-        threshold = fit[candidate, slot].argmax(axis=1)
-        sides = [step(side[:, candidate, slot, threshold]) for side in (left, right)]
-
-        splits = np.empty(n_leaves, SPLIT)
-        splits["feature"], splits["threshold"] = self._candidates(n_leaves)[candidate, slot], threshold
-        splits["gain"] = fit[candidate, slot, threshold] - whole[0] * step(whole)
-        splits["value"], splits["children"] = rules.shrinkage * step(whole), rules.shrinkage * np.column_stack(sides)
-        return splits
-
-    def grown(self, splits: np.ndarray) -> GrowingTree:
-        """The tree one level on: every open leaf has its current value, and those that gain by it are split."""
-        leaves, nodes = self.open_leaves(), self.nodes.copy()
-        nodes["value"][leaves] = splits["value"]
-        taken = np.flatnonzero(splits["gain"] > _SMALLEST_GAIN)
-        taken = taken[np.argsort(-splits["gain"][taken], kind="stable")[: self.splits_left()]]
-        parents, splits = leaves[taken], splits[taken]
-        for field in ("feature", "threshold", "gain"):
-            nodes[field][parents] = splits[field]
+    def nodes_after_splitting(self, histogram: np.ndarray) -> np.ndarray:
+        """From the sums over all partitions: every open leaf gets its current value, and is split if that gains."""
+        leaves, splits = self.open_leaves(), _best_splits(histogram, self.rules)
+        taken = np.flatnonzero(splits.gain > _SMALLEST_GAIN)
+        taken = taken[np.argsort(-splits.gain[taken], kind="stable")[: self.splits_left()]]
+
+        nodes = np.concatenate([self.nodes, _new_leaves(len(self.nodes), splits.children[taken].ravel())], dtype=NODE)
+        nodes["value"][leaves] = splits.value
+        parents = leaves[taken]
+        nodes["feature"][parents] = self._candidates(len(leaves))[splits.candidate[taken], taken]
+        nodes["threshold"][parents] = splits.threshold[taken]
         nodes["level"][parents] = self.level + 1
-        nodes["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
-        children = _new_leaves(len(nodes), splits["children"].ravel())
-        return self._replace(level=self.level + 1, nodes=np.concatenate([nodes, children], dtype=NODE))
+        nodes["left"][parents] = len(self.nodes) + 2 * np.arange(len(parents))
+        nodes["gain"][parents] = splits.gain[taken]
+        return nodes
 
     def _candidates(self, n_leaves: int) -> np.ndarray:
         """The features that each open leaf may split on at this level, with one matrix column per leaf."""
@@ -153,3 +133,32 @@ class GrowingTree(NamedTuple):
         if self.rules.features_per_split < self.rules.n_features:
             features = np.random.default_rng([self.stream, self.level]).permuted(features, axis=0)
         return features[: self.rules.features_per_split]
+
+
+class _Splits(NamedTuple):
+    """The best split of each open leaf, with the value of the leaf itself and those of its two children."""
+
+    candidate: np.ndarray
+    threshold: np.ndarray
+    gain: np.ndarray
+    value: np.ndarray
+    children: np.ndarray
+
+
+def _best_splits(histogram: np.ndarray, rules: GrowthRules) -> _Splits:
+    left = histogram.cumsum(axis=3)
+    whole = left[:, 0, :, -1]
+    right = whole[:, None, :, None] - left
+
+    def step(sums: np.ndarray) -> np.ndarray:
+        return sums[_TARGET] / (sums[_WEIGHT] + max(rules.penalty, _SMALLEST_DIVISOR))
+
+    allowed = np.minimum(left[ROWS], right[ROWS]) >= rules.min_leaf_rows
+    allowed &= np.minimum(left[_WEIGHT], right[_WEIGHT]) >= rules.min_leaf_weight
+    fit = (left[_TARGET] * step(left) + right[_TARGET] * step(right)) * allowed
+
+    slot, candidate = np.arange(fit.shape[1]), fit.max(axis=2).argmax(axis=0)
+    threshold = fit[candidate, slot].argmax(axis=1)
+    gain = fit[candidate, slot, threshold] - whole[_TARGET] * step(whole)
+    children = np.column_stack([step(side[:, candidate, slot, threshold]) for side in (left, right)])
+    return _Splits(candidate, threshold, gain, rules.shrinkage * step(whole), rules.shrinkage * children)

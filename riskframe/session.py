@@ -1,20 +1,17 @@
 """Session set-up, and helpers for running jobs on a session."""
 
-import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from riskframe.sources.files import Location
-from riskframe.sources.scratch import scratch_folder
-
 MAX_CONCURRENT_JOBS = 8
 
 _shipping = threading.Lock()
@@ -46,11 +43,11 @@ def ship_package(spark: SparkSession) -> None:
     with _shipping:
         if context.applicationId in _shipped_to:
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        # Spark serves the files in this folder to executors, including replacements, as long as the application runs.
+        target = Path(SparkFiles.getRootDirectory(), "riskframe-build", "riskframe-modules.zip")
+        target.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(target, "w") as archive:
             _add_modules(archive, resources.files(__package__), __package__)
-        target = Location(spark, scratch_folder(spark, "code")) / "riskframe-modules.zip"
-        target.write_bytes(content.getvalue())
         context.addPyFile(str(target))
         _shipped_to.add(context.applicationId)
 

@@ -38,13 +38,9 @@ class Location:
         mine, theirs = f"{str(self).rstrip('/')}/", f"{str(other).rstrip('/')}/"
         return mine.startswith(theirs) or theirs.startswith(mine)
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create a small file. Fails if it exists."""
-        stream = self._fs.create(self._path, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+    def touch(self) -> None:
+        """Create an empty file. Fails if it exists."""
+        self._fs.create(self._path, False).close()
 
 
 class OwnFolder(Location):

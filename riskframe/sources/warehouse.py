@@ -70,7 +70,7 @@ class Warehouse:
             return
         with self.new_version(name) as folder:
             rows.write.mode("append").parquet(str(folder))
-            (folder / batch_marker).write_bytes(b"")
+            (folder / batch_marker).touch()
 
     def read_appended(self, name: str) -> DataFrame:
         """All rows of a table that is kept by :meth:`append`."""
@@ -88,7 +88,7 @@ class Warehouse:
         number = int(versions[-1][1:]) + 1 if versions else 1
         folder = OwnFolder(self.spark, f"{self.root}/{name}/v{number:09d}")
         yield folder
-        (folder / COMMIT_MARKER).write_bytes(b"")
+        (folder / COMMIT_MARKER).touch()
 
     def _versions(self, name: str) -> list[str]:
         return [entry for entry in (self.root / _checked_name(name)).names() if re.fullmatch(r"v\d{9}", entry)]

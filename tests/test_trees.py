@@ -138,6 +138,29 @@ def test_models_do_not_depend_on_how_the_rows_are_divided(data, monkeypatch, set
         assert np.concatenate(model.trees).tobytes() == np.concatenate(expected.trees).tobytes()
 
 
+@pytest.mark.parametrize("n_rows", [1, 5_000, 80_000, 2_300_000, 10**12])
+@pytest.mark.parametrize("n_cores", [1, 8, 4000])
+@pytest.mark.parametrize("lanes", [range(1, 2), range(4, 97)])
+def test_no_shard_outgrows_a_task(n_rows, n_cores, lanes):
+    n_shards, n_lanes = blocks.layout(n_rows, n_cores, lanes)
+    assert n_rows / n_shards <= blocks.MAX_SHARD_ROWS and n_lanes in lanes
+    if n_rows > n_cores * blocks.AMPLE_SHARD_ROWS:
+        assert n_lanes == lanes[0] and n_shards * n_lanes % n_cores == 0
+
+
+def test_growing_survives_the_loss_of_every_cached_block(spark, data, monkeypatch):
+    fits = [Fit(BoostedTrees(4, depth=2))]
+    (undisturbed,) = fit_all(data, fits)
+
+    def grow_after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return growing.grow_one_level(*arguments)
+
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "grow_one_level", grow_after_a_loss)
+    np.testing.assert_array_equal(scores_of(fit_all(data, fits)[0], data), scores_of(undisturbed, data))
+
+
 def test_labels_of_the_fold_left_out_have_no_influence(data):
     fits = [Fit(RandomForest(3, depth=3), 2), Fit(BoostedTrees(3), 2)]
     flipped = data.rows.withColumn("label", F.when(F.col("fold") == 2, 1 - F.col("label")).otherwise(F.col("label")))
