@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from riskframe.functions.numeric import nan_to_null
 from riskframe.models.base import Fit, Learner, Model, TrainingSet
 from riskframe.models.mllib import fit_estimators
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-11
 
@@ -33,10 +36,11 @@ class Logistic(Learner):
             names = ", ".join(name for name, has_gap in zip(data.features, gaps, strict=True) if has_gap)
             raise ValueError(f"the logistic model cannot use features with missing values: {names}")
         estimators = [(learner._estimator(sum(data.label_counts(left_out))), left_out) for learner, left_out in fits]
-        return [
-            LogisticModel(data.features, model.coefficients.toArray().tolist(), model.intercept)
-            for model in fit_estimators(data, estimators)
-        ]
+        fitted = fit_estimators(data, estimators)
+        for fit, model in zip(fits, fitted, strict=True):
+            if model.summary.totalIterations >= MAX_ITERATIONS:
+                log.warning("%r did not converge in %d iterations", fit.learner, MAX_ITERATIONS)
+        return [LogisticModel(data.features, one.coefficients.toArray().tolist(), one.intercept) for one in fitted]
 
     def _estimator(self, n_rows: int) -> LogisticRegression:
         # MLlib averages the loss over the rows, so its penalty depends on how many are fitted.

@@ -88,10 +88,12 @@ def fill_missing_numbers(df: DataFrame, values: Mapping[str, float | None]) -> D
 
 
 def fill_values_to_table(spark: SparkSession, fill_values: Iterable[FillValue]) -> DataFrame:
+    """The fill values as a table for storing, with one row per column and statistic."""
     return local_table(spark, fill_values, _FILL_VALUE_SCHEMA).coalesce(1)
 
 
 def fill_values_from_table(table: DataFrame) -> list[FillValue]:
+    """The inverse of :func:`fill_values_to_table`."""
     return [FillValue(*row) for row in table.select(*FillValue._fields).collect()]
 
 
@@ -124,7 +126,7 @@ def _learn(wanted: Wanted, observations: DataFrame, for_medians: DataFrame) -> l
 
 
 def _summarize(observations: DataFrame) -> dict[int, Row]:
-    """The counts, sum and mode of every column, in one scan."""
+    """The counts, sum, extremes and mode of every column, in one scan."""
     weight, is_text = F.col("weight"), F.isnotnull("text")
     # Spark's fast aggregation path does not take null keys.
     keys = ["column_no", is_text.alias("is_text"), F.coalesce("text", F.lit("")).alias("text")]
@@ -132,10 +134,15 @@ def _summarize(observations: DataFrame) -> dict[int, Row]:
         F.sum(weight).alias("n_cells"),
         F.sum(F.when(is_text | F.isnotnull("number"), weight).otherwise(0)).alias("n_values"),
         F.sum(F.col("number") * weight).alias("total"),
+        F.min("number").alias("low"),
+        F.max("number").alias("high"),
     )
     commonest = F.min(F.when(F.col("is_text"), F.struct(-F.col("n_values"), "text")))
     per_column = per_spelling.groupBy("column_no").agg(
-        *(F.sum(name).alias(name) for name in ("n_cells", "n_values", "total")), commonest["text"].alias("mode")
+        *(F.sum(name).alias(name) for name in ("n_cells", "n_values", "total")),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        commonest["text"].alias("mode"),
     )
     return {row.column_no: row for row in per_column.collect()}
 
@@ -150,7 +157,8 @@ def _fill_value(name: str, statistic: Statistic, summary: Row | None, middle: Se
             case Statistic.UPPER_MEDIAN:
                 number = middle[1]
             case Statistic.MEAN:
-                number = summary.total / n_values
+                # Rounding in the sum must not give a constant column a second value.
+                number = summary.low if summary.low == summary.high else summary.total / n_values
             case Statistic.MODE:
                 text = summary.mode
     return FillValue(name, str(statistic), number, text, n_values, n_cells - n_values)

@@ -21,7 +21,7 @@ def stream_clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     fills = learn_fills(history(spark, data_dir))
     intake.clean_feed(_feed(spark, data_dir), fills, warehouse, "submissions").awaitTermination()
-    return warehouse.read_appended("submissions")
+    return warehouse.read("submissions")
 
 
 def stream_score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +29,14 @@ def stream_score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     Scorer.fit(history(spark, data_dir), DEFAULT_LEARNERS["logistic"]).save(warehouse, "scorer")
     intake.score_feed(_feed(spark, data_dir), "scorer", warehouse, "scores").awaitTermination()
-    return warehouse.read_appended("scores")
+    return warehouse.read("scores")
 
 
 def stream_first_application(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's first submission, however late it arrived, and how often the loan was submitted."""
     warehouse = Warehouse.temporary(spark)
     intake.track_first_submissions(_feed(spark, data_dir), warehouse, "first_submissions").awaitTermination()
-    return warehouse.read_upserted("first_submissions", ["loan_id"])
+    return warehouse.read_latest("first_submissions", ["loan_id"])
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
-"""Named Parquet tables that are replaced in one step.
+"""Named Parquet tables that change in one step.
 
 Spark cannot overwrite a table that it is reading, and an overwrite that stops midway loses the old rows. So every
-write goes to a new numbered folder, ``<root>/<table>/v<number>``, which counts only once it holds a marker file.
-A table takes one writer at a time.
+write goes to a new numbered folder, ``<root>/<table>/v<number>``, which counts only once it holds a marker file. Such a
+version either replaces the ones before it or, if a stream wrote it, adds to them. A table takes one writer at a time.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,15 @@ from riskframe.operators.dedup import keep_first
 from riskframe.sources.files import Location, OwnFolder
 from riskframe.sources.scratch import scratch_folder
 
-COMMIT_MARKER = "_COMMITTED"
 # Replaced versions stay for a while, as readers may still be scanning them. Those of earlier runs are never removed.
 OWN_VERSIONS_KEPT = 5
+_COMMIT_MARKER = "_COMMITTED"
+_BATCH_MARKER = "_BATCH_"
+
+
+class _Version(NamedTuple):
+    folder: str
+    batch_id: int | None
 
 
 class Warehouse:
@@ -32,21 +39,27 @@ class Warehouse:
         self._own_versions: dict[str, list[OwnFolder]] = defaultdict(list)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession) -> Self:
         """A warehouse in scratch space that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def exists(self, name: str) -> bool:
-        return next(self._committed(name), None) is not None
-
     def current_folder(self, name: str) -> str:
         """The folder of the newest complete version."""
-        for folder in self._committed(name):
-            return folder
-        raise FileNotFoundError(f"there is no table {name!r} in {self.root}")
+        for version in self._live_versions(name):
+            return version.folder
+        raise self._no_such_table(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.current_folder(name))
+        """The table as it stands now. Later writes do not change the result."""
+        folders = [version.folder for version in self._live_versions(name)]
+        if not folders:
+            raise self._no_such_table(name)
+        return self.spark.read.parquet(*folders)
+
+    def read_latest(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """The newest row of every key, in a table to which a stream appends new and changed rows."""
+        rows = self.read(name).withColumn("_file", F.col("_metadata.file_path"))
+        return keep_first(rows, keys, [F.desc("_file")]).drop("_file")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create the table, or replace its rows and schema, and return it as stored. ``rows`` may read the table."""
@@ -61,48 +74,47 @@ class Warehouse:
         return self.spark.read.schema(rows.schema).parquet(str(folder))
 
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's micro-batch to a table that grows. A batch that is replayed after a stop is added once."""
-        batch_marker = f"_BATCH_{batch_id}"
-        newest = next(self._committed(name), None)
-        if newest and Location(self.spark, f"{newest}/{batch_marker}").exists():
+        """Add a stream's micro-batch to the table. A batch that is replayed after a stop is added once."""
+        newest = next(self._live_versions(name), None)
+        if newest and newest.batch_id == batch_id:
             # Spark commits a stream's state only for a batch that is read to its end.
             rows.write.format("noop").mode("append").save()
             return
         with self.new_version(name) as folder:
             rows.write.mode("append").parquet(str(folder))
-            (folder / batch_marker).touch()
-
-    def read_appended(self, name: str) -> DataFrame:
-        """All rows of a table that is kept by :meth:`append`."""
-        return self.spark.read.parquet(*(list(self._committed(name)) or [self.current_folder(name)]))
-
-    def read_upserted(self, name: str, keys: Sequence[str]) -> DataFrame:
-        """The newest row of every key in a table to which new and changed rows are appended."""
-        rows = self.read_appended(name).withColumn("_file", F.col("_metadata.file_path"))
-        return keep_first(rows, keys, [F.desc("_file")]).drop("_file")
+            (folder / f"{_BATCH_MARKER}{batch_id}").touch()
 
     @contextmanager
     def new_version(self, name: str) -> Iterator[OwnFolder]:
         """An empty folder that becomes the current version if the block ends without an error."""
-        versions = self._versions(name)
-        number = int(versions[-1][1:]) + 1 if versions else 1
+        number = int(max(self._version_names(name), default="v0")[1:]) + 1
         folder = OwnFolder(self.spark, f"{self.root}/{name}/v{number:09d}")
         yield folder
-        (folder / COMMIT_MARKER).touch()
+        (folder / _COMMIT_MARKER).touch()
 
-    def _versions(self, name: str) -> list[str]:
+    def _version_names(self, name: str) -> list[str]:
         return [entry for entry in (self.root / _checked_name(name)).names() if re.fullmatch(r"v\d{9}", entry)]
 
-    def _committed(self, name: str) -> Iterator[str]:
-        for version in reversed(self._versions(name)):
-            if (self.root / f"{name}/{version}/{COMMIT_MARKER}").exists():
-                yield f"{self.root}/{name}/{version}"
+    def _live_versions(self, name: str) -> Iterator[_Version]:
+        """The complete versions from the newest back to the last one that replaced the table."""
+        for version_name in reversed(self._version_names(name)):
+            folder = self.root / f"{name}/{version_name}"
+            entries = folder.names()
+            if _COMMIT_MARKER not in entries:
+                continue
+            batch_ids = [int(entry.removeprefix(_BATCH_MARKER)) for entry in entries if entry.startswith(_BATCH_MARKER)]
+            yield _Version(str(folder), batch_ids[0] if batch_ids else None)
+            if not batch_ids:
+                return
 
     def _point_view(self, name: str, folder: Location) -> None:
         view = f"`{self._database}`.`{name}`"
         verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
         self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.`{str(folder).replace('`', '``')}`")
 
+    def _no_such_table(self, name: str) -> FileNotFoundError:
+        return FileNotFoundError(f"there is no table {name!r} in {self.root}")
+
 
 def _checked_name(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):

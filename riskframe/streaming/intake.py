@@ -42,8 +42,8 @@ def ingest_csv(
 
 def ingest_ledger(warehouse: Warehouse, table: str) -> DataFrame:
     """Per file that :func:`ingest_csv` took lines from: how many went where, and the defaults and money loaded."""
-    loaded = warehouse.read_appended(table).withColumn("is_loaded", F.lit(True))
-    quarantined = warehouse.read_appended(f"{table}_quarantine").withColumn("is_loaded", F.lit(False))
+    loaded = warehouse.read(table).withColumn("is_loaded", F.lit(True))
+    quarantined = warehouse.read(f"{table}_quarantine").withColumn("is_loaded", F.lit(False))
     return (
         loaded.unionByName(quarantined, allowMissingColumns=True)
         .groupBy("file_name")
@@ -59,7 +59,7 @@ def ingest_ledger(warehouse: Warehouse, table: str) -> DataFrame:
 def clean_feed(
     feed: DataFrame, fills: Sequence[FillValue], warehouse: Warehouse, table: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each submission once, cleaned with the given fill values. Read the table by ``read_appended``."""
+    """Append each submission once, cleaned with the given fill values."""
     cleaned = clean_submissions(feed, fills)
     return start_stream(cleaned, warehouse, table, partial(warehouse.append, table), interval=interval)
 
@@ -67,7 +67,7 @@ def clean_feed(
 def score_feed(
     feed: DataFrame, scorer_name: str, warehouse: Warehouse, table: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each submission's score under a saved scorer. Read the table by ``read_appended``."""
+    """Append each submission's score under a saved scorer."""
     scorer = Scorer.load(warehouse, scorer_name)
 
     def score(cleaned: DataFrame, batch_id: int) -> None:
@@ -80,7 +80,7 @@ def score_feed(
 def track_first_submissions(
     feed: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each loan's row with the lowest id, and its number of submissions. Read the table by ``read_upserted``.
+    """Keep each loan's row with the lowest id, and its number of submissions. Read the table by ``read_latest``.
 
     A micro-batch writes only the loans that it touches, and a placeholder id is reduced before the shuffle.
     """

@@ -1,14 +1,17 @@
 """Starting the streams that feed warehouse tables."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.sources.warehouse import Warehouse
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
 
 def start_stream(
@@ -30,12 +33,19 @@ def start_stream(
         .foreachBatch(write_batch)
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    settings = rows.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
+    with _rocksdb_by_default(rows.sparkSession):
         return writer.start()
-    # A query copies the session's settings as it starts.
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE_SETTING)
+
+
+@contextmanager
+def _rocksdb_by_default(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the session needs the setting only for that moment."""
+    with _starting:
+        if spark.conf.get(_STATE_STORE_SETTING, None):
+            yield
+            return
+        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_STATE_STORE_SETTING)

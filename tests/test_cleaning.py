@@ -103,6 +103,10 @@ class TestFillValues:
         wanted = [("a", Statistic.MEAN), ("b", Statistic.MEDIAN), ("c", Statistic.MODE)]
         assert fill_nulls(rows, learn_fill_values(rows, wanted)).collect() == [(None, None, None)]
 
+    def test_a_constant_column_stays_constant(self, spark):
+        rows = local_table(spark, [(0.1,), (0.1,), (0.1,), (None,)], "x double")
+        assert fill_nulls(rows, learn_fill_values(rows, [("x", Statistic.MEAN)])).distinct().collect() == [(0.1,)]
+
     def test_nan_is_a_value_that_sorts_highest(self, spark):
         rows = local_table(spark, [(1.0,), (2.0,), (math.nan,), (None,)], "x double")
         median, mean = learn_fill_values(rows, [("x", Statistic.MEDIAN), ("x", Statistic.MEAN)])

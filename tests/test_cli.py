@@ -54,7 +54,7 @@ def test_the_feed_is_merged_and_streamed_with_the_stored_fill_values(run, wareho
     run("merge", f"{awkward_dir}/loan_feed.parquet", "loans")
     run("stream", "clean", f"{awkward_dir}/loan_feed.parquet", "submissions")
     assert warehouse.read("loans").count() == len(run_sql(awkward_dir, statement("merge_feed_into_loans")))
-    assert_same_rows(warehouse.read_appended("submissions"), run_sql(awkward_dir, statement("stream_clean_loans")))
+    assert_same_rows(warehouse.read("submissions"), run_sql(awkward_dir, statement("stream_clean_loans")))
 
 
 def test_a_saved_model_scores_at_the_given_threshold(run, warehouse, small_dir):

@@ -124,7 +124,7 @@ def test_an_unfinished_export_is_not_loaded(tmp_path, warehouse):
     deliver(tmp_path / "cleaned" / "_temporary" / "part-1.csv", HEADER)
     with pytest.raises(OSError, match="still being written"):
         load_cleaned_csv(warehouse, str(tmp_path / "cleaned"), "loans")
-    assert not warehouse.exists("loans")
+    assert not warehouse.root.exists()
 
 
 def test_line_breaks_in_quotes_are_found_without_a_schema(spark, tmp_path):

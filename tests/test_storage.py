@@ -52,8 +52,15 @@ def test_a_replayed_batch_is_appended_once(spark, warehouse):
     batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 2)]]
     for batch_id in (0, 1, 1):
         warehouse.append("log", local_table(spark, batches[batch_id], "key string, n int"), batch_id)
-    assert warehouse.read_appended("log").count() == 4
-    assert dict(warehouse.read_upserted("log", ["key"]).collect()) == {"a": 2, "b": 2, None: 1}
+    assert warehouse.read("log").count() == 4
+    assert dict(warehouse.read_latest("log", ["key"]).collect()) == {"a": 2, "b": 2, None: 1}
+
+
+def test_batches_add_to_the_last_replacement_only(spark, warehouse):
+    warehouse.append("numbers", spark.range(0, 1), 0)
+    warehouse.replace("numbers", spark.range(1, 2))
+    warehouse.append("numbers", spark.range(2, 3), 1)
+    assert column(warehouse.read("numbers"), "id") == [1, 2]
 
 
 def test_tables_can_be_queried_through_the_catalog(spark, tmp_path):

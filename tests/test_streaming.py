@@ -62,13 +62,13 @@ def stream_through(spark, tmp_path, warehouse):
 
 def test_cleaning(spark, awkward_dir, warehouse, stream_through):
     stream_through(intake.clean_feed, learn_fills(read_table(spark, awkward_dir, "loan_applications")))
-    assert_same_rows(warehouse.read_appended("out"), run_sql(awkward_dir, statement("stream_clean_loans")))
+    assert_same_rows(warehouse.read("out"), run_sql(awkward_dir, statement("stream_clean_loans")))
 
 
 def test_first_submissions(awkward_dir, warehouse, stream_through):
     stream_through(intake.track_first_submissions)
     expected = run_sql(awkward_dir, statement("stream_first_application"))
-    assert_same_rows(warehouse.read_upserted("out", ["loan_id"]), expected)
+    assert_same_rows(warehouse.read_latest("out", ["loan_id"]), expected)
 
 
 def test_daily_quality(awkward_dir, warehouse, stream_through):
@@ -92,7 +92,7 @@ def test_scoring_equals_the_batch_job(spark, small_dir, awkward_dir, warehouse,
     stream_through(intake.score_feed, "scorer")
     in_batch = score_batch(warehouse, "scorer", read_table(spark, awkward_dir, "loan_feed"), "batch_scores")
     assert in_batch.where("score IS NULL OR NOT score BETWEEN 0 AND 1").isEmpty()
-    assert_same_rows(warehouse.read_appended("out"), in_batch.drop("label"))
+    assert_same_rows(warehouse.read("out"), in_batch.drop("label"))
 
 
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, warehouse, tmp_path):
@@ -101,7 +101,7 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, warehouse, t
     once = drop_copies(stream_parquet(spark, str(tmp_path / "arrivals"), rows.schema), "id")
     query = start_stream(once, warehouse, "out", partial(warehouse.append, "out"))
     query.awaitTermination()
-    assert warehouse.read_appended("out").count() == 101
+    assert warehouse.read("out").count() == 101
     assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
 
 
