@@ -32,7 +32,11 @@ _BLOCK_SCHEMA = "shard int, lane int, " + ", ".join(f"{name} binary" for name in
 
 
 class Block(NamedTuple):
-    """A shard's rows. ``bins`` has a matrix row per feature, and ``margins`` one per booster of the lane."""
+    """A shard's rows.
+
+    ``bins`` has a matrix row per feature. ``lots`` are the row hashes from which samples are drawn. ``margins`` has a
+    matrix row per booster of the lane, with the log odds that its trees so far give each row.
+    """
 
     shard: int
     lane: int

@@ -44,20 +44,29 @@ class TreeEnsemble(Model):
         gains = np.bincount(nodes["feature"], nodes["gain"] * (nodes["level"] <= self.depth), len(self.features))
         return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist(), strict=True))
 
-    def _tree_values(self, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
-        bins = to_bins(columns, self.edges)
-        return (predict(nodes, bins, self.depth).astype(np.float64) for nodes in self.trees)
+    def _tree_values(self, bins: np.ndarray, skip: int = 0) -> Iterator[np.ndarray]:
+        return (predict(nodes, bins, self.depth).astype(np.float64) for nodes in self.trees[skip:])
 
     def _probability(self, total: np.ndarray, n_trees: int | np.ndarray) -> np.ndarray:
         return total / n_trees if self.prior is None else sigmoid(self.prior + total)
 
 
 def _final_scores(models: Sequence[TreeEnsemble], columns: Sequence[pa.Array]) -> np.ndarray:
-    return np.column_stack([model._probability(sum(model._tree_values(columns)), len(model.trees)) for model in models])
+    """Models that were fitted together share their bins, and a longer one goes on from the sum of a shorter one."""
+    edges = {id(model.edges): model.edges for model in models}
+    bins = {key: to_bins(columns, own) for key, own in edges.items()}
+    scores, summed = np.empty((len(columns[0]), len(models))), {}
+    for position, model in sorted(enumerate(models), key=lambda item: len(item[1].trees)):
+        start = id(model.trees[0]), model.depth
+        n_summed, total = summed.get(start, (0, 0.0))
+        total = sum(model._tree_values(bins[id(model.edges)], n_summed), total)
+        summed[start] = len(model.trees), total
+        scores[:, position] = model._probability(total, len(model.trees))
+    return scores
 
 
 def _staged_scores(model: TreeEnsemble, columns: Sequence[pa.Array]) -> np.ndarray:
-    totals = np.column_stack(list(model._tree_values(columns))).cumsum(axis=1)
+    totals = np.column_stack(list(model._tree_values(to_bins(columns, model.edges)))).cumsum(axis=1)
     return model._probability(totals, np.arange(len(model.trees)) + 1)
 
 

@@ -25,6 +25,7 @@ MERGE_FAN_IN = 64
 # Up to this many numbers in all, histograms are collected and added up directly, which saves a stage.
 MAX_COLLECTED_CELLS = 1 << 21
 
+_CELLS_PER_MERGE_TASK = 1 << 28
 _TREES_PER_BATCH = 64
 _HISTOGRAM_SCHEMA = "tree bigint, shard bigint, cells binary, sums binary"
 _TREE_SCHEMA = "tree bigint, nodes binary"
@@ -55,6 +56,7 @@ def grow_one_level(table: BlockTable, trees: Sequence[GrowingTree], sampler: Sam
     shared = table.blocks.sparkSession.sparkContext.broadcast(_Level(trees, sampler))
     n_cells = sum(prod(tree.histogram_shape()) for tree in trees)
     if table.n_shards == 1:
+        # A table of a few thousand rows has one shard, whose histograms are complete as they are.
         grown = _stage(table.blocks, shared, _Level.count, _Level.split).toArrow().to_batches()
     elif table.n_shards * n_cells <= MAX_COLLECTED_CELLS:
         partials = _stage(table.blocks, shared, _Level.count, _Level.compress).toArrow()
@@ -62,9 +64,10 @@ def grow_one_level(table: BlockTable, trees: Sequence[GrowingTree], sampler: Sam
         grown = _run_stage(shared, _Level.merge, _Level.split, by_tree)
     else:
         partials, n_groups = _stage(table.blocks, shared, _Level.count, _Level.compress), table.n_shards
+        regroup = partial(_regroup, n_trees=len(trees), group_cells=n_cells * min(table.n_shards, MERGE_FAN_IN))
         while (n_groups := ceil(n_groups / MERGE_FAN_IN)) > 1:
-            partials = _stage(_regroup(partials, n_groups, len(trees)), shared, _Level.merge, _Level.compress)
-        grown = _stage(_regroup(partials, 1, len(trees)), shared, _Level.merge, _Level.split).toArrow().to_batches()
+            partials = _stage(regroup(partials, n_groups), shared, _Level.merge, _Level.compress)
+        grown = _stage(regroup(partials, 1), shared, _Level.merge, _Level.split).toArrow().to_batches()
 
     nodes = {row["tree"]: np.frombuffer(row["nodes"], NODE) for row in _rows(grown)}
     shared.destroy()
@@ -77,9 +80,10 @@ def _stage(df: DataFrame, shared: Broadcast, read: Callable, write: Callable) ->
     return df.mapInArrow(partial(_run_stage, shared, read, write), schema)
 
 
-def _regroup(partials: DataFrame, n_groups: int, n_trees: int) -> DataFrame:
+def _regroup(partials: DataFrame, n_groups: int, n_trees: int, group_cells: int) -> DataFrame:
     """Bring together each tree's histograms from the shards that form a group."""
-    n_tasks = max(n_groups, min(n_groups * n_trees, partials.sparkSession.sparkContext.defaultParallelism))
+    n_cores = partials.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_groups * n_trees, max(n_cores, ceil(n_groups * group_cells / _CELLS_PER_MERGE_TASK)))
     grouped = partials.withColumn("shard", F.col("shard") % n_groups)
     task = ((F.col("tree") * n_groups + F.col("shard")) % n_tasks).cast("int")
     return grouped.repartitionById(n_tasks, task).sortWithinPartitions("tree", "shard")

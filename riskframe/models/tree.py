@@ -75,6 +75,7 @@ class GrowingTree(NamedTuple):
     nodes: np.ndarray = _new_leaves(0, np.array([0.5]))
 
     def open_leaves(self) -> np.ndarray:
+        """The leaves that may still be split. One that found no split before is tried again."""
         is_open = self.nodes["level"] == 0
         if self.rules.stop_when_pure:
             is_open &= (self.nodes["value"] > 0) & (self.nodes["value"] < 1)

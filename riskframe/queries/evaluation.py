@@ -1,4 +1,4 @@
-"""Judging models by their logged scores. Unless said otherwise, rows without a score are skipped."""
+"""Assessing models by their logged scores. Unless said otherwise, rows without a score are skipped."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -118,10 +118,13 @@ def test_each_split_sees_only_its_share_of_the_features(data):
 )
 def test_sharing_passes_and_trees_does_not_change_a_model(data, small, large):
     others = [Fit(large, 0), Fit(large, 1), Fit(replace(large, seed=1, depth=2))]
-    shared, *_ = fit_all(data, [Fit(small, 0), *others])
+    models = fit_all(data, [*others, Fit(replace(small, depth=large.depth), 0), Fit(small, 0)])
     (alone,) = fit_all(data, [Fit(small, 0)])
-    np.testing.assert_array_equal(scores_of(shared, data), scores_of(alone, data))
-    assert shared.importances() == pytest.approx(alone.importances())
+    np.testing.assert_array_equal(scores_of(models[-1], data), scores_of(alone, data))
+    assert models[-1].importances() == pytest.approx(alone.importances())
+
+    together = column(alone.score_together(data.rows, models), "scores")
+    np.testing.assert_array_equal(np.transpose(together), [scores_of(model, data) for model in models])
 
 
 @pytest.mark.parametrize("settings", [{}, {"MAX_COLLECTED_CELLS": 0}, {"MAX_COLLECTED_CELLS": 0, "MERGE_FAN_IN": 2}])
