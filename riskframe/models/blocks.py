@@ -25,7 +25,7 @@ from riskframe.sources.scratch import checkpoint
 MIN_SHARD_ROWS = 1 << 12
 MAX_SHARD_ROWS = 1 << 18
 # Every shard brings histograms of its own, so below this size a spare core is better spent on another lane.
-AMPLE_SHARD_ROWS = 1 << 15
+AMPLE_SHARD_ROWS = 1 << 16
 
 _ARRAY_TYPES = {"bins": np.uint8, "labels": np.int8, "folds": np.int16, "lots": np.int64, "margins": np.float32}
 _BLOCK_SCHEMA = "shard int, lane int, " + ", ".join(f"{name} binary" for name in _ARRAY_TYPES)

@@ -56,7 +56,7 @@ def grow_one_level(table: BlockTable, trees: Sequence[GrowingTree], sampler: Sam
     shared = table.blocks.sparkSession.sparkContext.broadcast(_Level(trees, sampler))
     n_cells = sum(prod(tree.histogram_shape()) for tree in trees)
     if table.n_shards == 1:
-        # A table of a few thousand rows has one shard, whose histograms are complete as they are.
+        # A small table has a single shard, whose histograms are complete as they are.
         grown = _stage(table.blocks, shared, _Level.count, _Level.split).toArrow().to_batches()
     elif table.n_shards * n_cells <= MAX_COLLECTED_CELLS:
         partials = _stage(table.blocks, shared, _Level.count, _Level.compress).toArrow()

@@ -112,19 +112,20 @@ def estimated_distinct_counts(df: DataFrame, log2_registers: int = 15) -> DataFr
 
     The default size has a standard error of 0.6%.
     """
-
-    def sketch(name: str) -> Column:
-        # Sketches take neither doubles nor empty text, so they are given hashes.
-        return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), log2_registers)
+    # Sketches take neither doubles nor empty text, so they are given hashes.
+    hashes = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in df.columns)
+    summaries = (
+        F.struct(F.count(name).alias("n_values"), F.hll_sketch_agg(name, log2_registers).alias("sketch")).alias(name)
+        for name in df.columns
+    )
+    # Merging in two steps keeps the sketches of all input tasks from meeting in one.
+    group = (F.spark_partition_id() % _SKETCH_GROUPS).alias("_group")
+    partials = df.select(group, *hashes).groupBy("_group").agg(*summaries)
 
     def merged(name: str) -> dict:
         n_values = F.coalesce(F.sum(f"{name}.n_values"), F.lit(0))
         return {"column_name": name, "n_values": n_values, "sketch": F.hll_union_agg(f"{name}.sketch")}
 
-    # Merging in two steps keeps the sketches of all input tasks from meeting in one.
-    partials = df.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
-        *(F.struct(F.count(name).alias("n_values"), sketch(name).alias("sketch")).alias(name) for name in df.columns)
-    )
     # After a union the estimate follows from the registers alone, and no longer from the order of the values.
     n_distinct = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("n_distinct")
     return aggregate_to_rows(partials, map(merged, df.columns)).select("column_name", "n_values", n_distinct)
