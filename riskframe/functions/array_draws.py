@@ -7,6 +7,7 @@ import numpy as np
 # Increment, shifts and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _INCREMENT = 0x9E3779B97F4A7C15
 _MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+_LAST_SHIFT = 31
 
 # The Poisson distribution with mean 1, as a table of its quantiles.
 _QUANTILE_BITS = 16
@@ -29,10 +30,14 @@ def bootstrap_counts(hashes: np.ndarray, stream: int) -> np.ndarray:
     return _POISSON_QUANTILES.take(_random_bits(hashes, stream, _QUANTILE_BITS))
 
 
-def _random_bits(hashes: np.ndarray, stream: int, n_bits: int) -> np.ndarray:
-    state = hashes.view(np.uint64) + (stream + 1) * _INCREMENT % 2**64
+def scramble(values: np.ndarray, stream: int = 0) -> np.ndarray:
+    """An unsigned hash of each 64-bit value. Different values never collide within a stream."""
+    state = values.view(np.uint64) + (stream + 1) * _INCREMENT % 2**64
     for shift, multiplier in _MIXING_STEPS:
         state ^= state >> shift
         state *= multiplier
-    state >>= 64 - n_bits
-    return state.view(np.int64)
+    return state ^ (state >> _LAST_SHIFT)
+
+
+def _random_bits(hashes: np.ndarray, stream: int, n_bits: int) -> np.ndarray:
+    return (scramble(hashes, stream) >> (64 - n_bits)).view(np.int64)

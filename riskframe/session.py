@@ -1,5 +1,6 @@
 """Session set-up, and helpers for running jobs on a session."""
 
+import pickle
 import threading
 import zipfile
 from collections.abc import Callable, Iterable
@@ -9,10 +10,12 @@ from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Any
 
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import Broadcast, SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
+MAX_MODEL_BYTES = "spark.riskframe.maxModelBytes"
+DEFAULT_MAX_MODEL_BYTES = 1 << 30
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -38,6 +41,20 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) ->
         return [future.result() for future in futures]
 
 
+def check_model_size(spark: SparkSession, n_bytes: int) -> None:
+    """Refuse a model that is too large to send to every executor, by the setting ``spark.riskframe.maxModelBytes``."""
+    limit = int(spark.conf.get(MAX_MODEL_BYTES, str(DEFAULT_MAX_MODEL_BYTES)))
+    if n_bytes > limit:
+        raise MemoryError(f"the model takes {n_bytes:,} bytes; choose a smaller one or raise {MAX_MODEL_BYTES}={limit}")
+
+
+def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
+    """Send a Python object of this package to the executors, after measuring it."""
+    check_model_size(spark, len(pickle.dumps(model)))
+    ship_package(spark)
+    return spark.sparkContext.broadcast(model)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
     context = spark.sparkContext

@@ -3,13 +3,16 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.sources.files import OwnFolder
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -27,11 +30,15 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    folder = OwnFolder(spark, f"{shared_root(spark)}/riskframe-{purpose}-{uuid.uuid4().hex}")
+    folder = _new_folder(spark, purpose)
     folder.remove_at_exit()
     return str(folder)
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_root(spark)}/riskframe-{purpose}-{uuid.uuid4().hex}")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, keeping its partitions and their order."""
     shared_root(df.sparkSession)
@@ -39,9 +46,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into Parquet, for tables that later passes read a few columns at a time."""
-    path = f"{scratch_folder(df.sparkSession, 'table')}/rows"
-    df.write.parquet(path)
+    """Compute ``df`` once into Parquet that lasts until the application ends, for a table that a result reads."""
+    return _write_table(scratch_folder(df.sparkSession, "table"), df)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like :func:`materialize` whose tables are removed when the block ends."""
+    folder = _new_folder(spark, "work")
+    try:
+        yield partial(_write_table, str(folder))
+    finally:
+        folder.remove()
+
+
+def _write_table(folder: str, df: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
