@@ -56,7 +56,7 @@ def ring_chains(agreed: int, max_distance: int) -> list[Chain]:
 
 
 def hamming_links(prints: DataFrame, max_distance: int, store: Store, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Links that connect the same distinct ``fingerprint`` values as all pairs within ``max_distance`` bits would.
+    """Links that connect the same ``fingerprint`` values as all pairs within ``max_distance`` bits would.
 
     A bucket gives at most one link per member, never its pairs. The result and its inputs are kept by ``store``.
     """
@@ -64,7 +64,7 @@ def hamming_links(prints: DataFrame, max_distance: int, store: Store, bucket_row
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE} bits")
     spark, bucket = prints.sparkSession, ["agreed", "start", "key"]
     ship_package(spark)
-    waiting, rings = prints.select("fingerprint", F.lit(0).cast("bigint").alias("agreed")), [0]
+    waiting, rings = store(prints.select("fingerprint").distinct().withColumn("agreed", F.lit(0).cast("bigint"))), [0]
     links = local_table(spark, [], LINKS)
     while rings:
         starts = [(ring, n, chain.exact) for ring in rings for n, chain in enumerate(ring_chains(ring, max_distance))]

@@ -52,8 +52,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str
     keyed = docs.select(document_key(id_col, text_col).alias("key"), words.alias("words"))
     prints = materialize(keyed.select("key.id", "key.text_hash", fingerprint.alias("node")))
     with working_tables(docs.sparkSession) as store:
-        distinct = store(prints.select(F.col("node").alias("fingerprint")).distinct())
-        return with_component_ids(prints, hamming_links(distinct, max_distance, store))
+        links = hamming_links(prints.select(F.col("node").alias("fingerprint")), max_distance, store)
+        return with_component_ids(prints, links)
 
 
 def _shingle_hashes(words: Column, width: int) -> Column:
