@@ -52,7 +52,7 @@ def find_licenses(
     widths = sorted({min(gram_words, len(words)) for words in worded})
 
     known = _grams(local_table(spark, enumerate(worded), "template_no int, words array<string>"), widths)
-    known = known.where(F.col("width") == F.least(F.size("words"), F.lit(gram_words)))
+    known = known.where(f"width = least(size(words), {gram_words}) AND position + width <= size(words)")
     words = F.regexp_extract_all(ascii_lower(text_or_empty(text_col)), F.lit(WORD), 0)
     seen = _grams(docs.select(document_key(id_col, text_col).alias("document"), words.alias("words")), widths)
     hit = F.struct("position", "width", F.slice("words", F.col("position") + 1, gram_words + max_drift).alias("words"))
@@ -80,7 +80,7 @@ def _facts(number: int, template: Template, words: list[str], max_drift: int) ->
 
 
 def _grams(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Add a row with ``position``, ``width`` and ``hash`` per word and width. Grams cut short by the end match none."""
+    """Add a row with ``position``, ``width`` and ``hash`` per word and width. The last grams are cut short."""
     position = F.col("position")
 
     def gram(width: int) -> Column:
