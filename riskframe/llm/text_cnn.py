@@ -41,12 +41,12 @@ class CnnSettings:
     seed: int = DEFAULT_SEED
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The two buckets of each word, with a window of padding after each text, and the bounds of the texts."""
+        """The two buckets of each word, with a window of padding before each text, and the bounds of the texts."""
         words, padding = Words.of(texts), max(self.widths)
         bounds = words.bounds + padding * np.arange(len(words.bounds))
         hashes = np.column_stack([words.hashes(), words.hashes(self.stem_letters) >> 32])
         buckets = np.full((bounds[-1], 2), _PADDING, np.int32)
-        buckets[np.arange(len(hashes)) + padding * row_of_each(words.bounds)] = hashes % (self.buckets - 1) + 1
+        buckets[np.arange(len(hashes)) + padding * (row_of_each(words.bounds) + 1)] = hashes % (self.buckets - 1) + 1
         return buckets, bounds
 
 
