@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -38,9 +45,23 @@ class Location:
         mine, theirs = f"{str(self).rstrip('/')}/", f"{str(other).rstrip('/')}/"
         return mine.startswith(theirs) or theirs.startswith(mine)
 
-    def touch(self) -> None:
-        """Create an empty file. Fails if it exists."""
-        self._fs.create(self._path, False).close()
+    def hidden_names(self) -> list[str]:
+        """The sorted names in this folder that begin with an underscore or a dot."""
+        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._text)
+        matches = self._fs.globStatus(self._spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/[_.]*"))
+        return sorted(status.getPath().getName() for status in matches or ())
+
+    def n_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file. Fails if it exists."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
 
 class OwnFolder(Location):

@@ -159,3 +159,22 @@ def test_the_receipt_counts_exactly(spark):
         ("text", 3, "text", 4, 1, 2, 4),
     ]
     assert column(receipt(table.limit(0)), "n_rows", "ordinal") == [0, 0, 0]
+
+
+@pytest.mark.parametrize("name", ["_late.csv", ".late.csv"])
+def test_a_file_that_spark_would_skip_is_refused_by_name(spark, tmp_path, name):
+    for harmless in ("loans.csv", "_SUCCESS", ".upload.csv.tmp"):
+        deliver(tmp_path / "in" / harmless, HEADER, csv_line())
+    assert read_loans(spark, str(tmp_path / "in")).count() == 1
+    hidden = deliver(tmp_path / "in" / name, HEADER, csv_line())
+    for read, path in ((read_loans, tmp_path / "in"), (read_csv, tmp_path / "in"), (read_loans, hidden)):
+        with pytest.raises(OSError, match=f"rename {name}"):
+            read(spark, str(path))
+
+
+def test_a_large_export_is_read_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    write_csv(spark.range(5000).coalesce(1), str(tmp_path / "out"))
+    rows = read_csv(session, str(tmp_path / "out"), spark.range(0).schema)
+    assert rows.rdd.getNumPartitions() > 1 and column(rows, "id") == list(range(5000))
