@@ -27,6 +27,9 @@ class Statistic(StrEnum):
     MODE = "mode"
 
 
+MEDIANS = (Statistic.MEDIAN, Statistic.UPPER_MEDIAN)
+
+
 class FillValue(NamedTuple):
     """A statistic of a column's ``n_values`` non-null values. Modes are in ``text_value``."""
 
@@ -49,24 +52,14 @@ def learn_fill_values(df: DataFrame, wanted: Wanted) -> list[FillValue]:
     """Work out each wanted ``(column, statistic)`` exactly. Tied modes go to the lowest spelling by code point."""
     if not wanted:
         return []
-    for_medians = numbered_cells(df, [F.col(name).cast("double") for name in _median_columns(wanted)])
-    return _learn(wanted, _observations(df, wanted), for_medians)
-
-
-def tally_values(df: DataFrame, wanted: Wanted) -> DataFrame:
-    """Condense rows to what the statistics need: a count per value, or just an average. Works on a stream."""
-    number = F.col("number")
-    exact_number = F.when(F.col("column_no") < len(_median_columns(wanted)), number)
-    return (
-        _observations(df, wanted)
-        .groupBy("column_no", "text", exact_number.alias("value"), number.isNull().alias("no_number"))
-        .agg(F.avg(number).alias("number"), F.count("*").alias("weight"))
-    )
 
+    def middle_values() -> dict:
+        names = list({name: None for name, statistic in wanted if statistic in MEDIANS})
+        values = [F.col(name).cast("double") for name in names]
+        return Distribution(numbered_cells(df, values), names).middle_values() if names else {}
 
-def learn_from_tallies(tallies: DataFrame, wanted: Wanted) -> list[FillValue]:
-    """What :func:`learn_fill_values` gives for the rows that :func:`tally_values` condensed."""
-    return _learn(wanted, tallies, tallies)
+    summaries, middles = run_concurrently(df.sparkSession, [lambda: _summarize(df, wanted), middle_values])
+    return [_fill_value(name, statistic, summaries.get(name), middles.get(name)) for name, statistic in wanted]
 
 
 def fill_nulls(df: DataFrame, fill_values: Iterable[FillValue]) -> DataFrame:
@@ -97,43 +90,17 @@ def fill_values_from_table(table: DataFrame) -> list[FillValue]:
     return [FillValue(*row) for row in table.select(*FillValue._fields).collect()]
 
 
-def _median_columns(wanted: Wanted) -> list[str]:
-    return list({name: None for name, statistic in wanted if statistic in (Statistic.MEDIAN, Statistic.UPPER_MEDIAN)})
-
-
-def _numbered_columns(wanted: Wanted) -> list[str]:
-    """The wanted columns in the order of their ``column_no``: those that need a median come first."""
-    return list(dict.fromkeys([*_median_columns(wanted), *dict(wanted)]))
-
-
-def _observations(df: DataFrame, wanted: Wanted) -> DataFrame:
-    """One row ``(column_no, text, number, weight)`` per cell of the wanted columns."""
-    records = {
-        name: (F.col(name), None) if (name, Statistic.MODE) in wanted else (None, F.col(name))
-        for name in _numbered_columns(wanted)
-    }
-    return record_cells(df, records, "text string, number double").withColumn("weight", F.lit(1))
-
-
-def _learn(wanted: Wanted, observations: DataFrame, for_medians: DataFrame) -> list[FillValue]:
-    def middle_values() -> dict:
-        names = _median_columns(wanted)
-        return Distribution(for_medians, names).middle_values() if names else {}
-
-    summaries, middles = run_concurrently(observations.sparkSession, [lambda: _summarize(observations), middle_values])
-    by_name = {name: summaries.get(column_no) for column_no, name in enumerate(_numbered_columns(wanted))}
-    return [_fill_value(name, statistic, by_name[name], middles.get(name)) for name, statistic in wanted]
-
-
-def _summarize(observations: DataFrame) -> dict[int, Row]:
+def _summarize(df: DataFrame, wanted: Wanted) -> dict[str, Row]:
     """The counts, sum, extremes and mode of every column, in one scan."""
-    weight, is_text = F.col("weight"), F.isnotnull("text")
+    names, is_text = list(dict(wanted)), F.isnotnull("text")
+    records = {name: (F.col(name), None) if (name, Statistic.MODE) in wanted else (None, F.col(name)) for name in names}
+    observations = record_cells(df, records, "text string, number double")
     # Spark's fast aggregation path does not take null keys.
     keys = ["column_no", is_text.alias("is_text"), F.coalesce("text", F.lit("")).alias("text")]
     per_spelling = observations.groupBy(*keys).agg(
-        F.sum(weight).alias("n_cells"),
-        F.sum(F.when(is_text | F.isnotnull("number"), weight).otherwise(0)).alias("n_values"),
-        F.sum(F.col("number") * weight).alias("total"),
+        F.count("*").alias("n_cells"),
+        F.count_if(is_text | F.isnotnull("number")).alias("n_values"),
+        F.sum("number").alias("total"),
         F.min("number").alias("low"),
         F.max("number").alias("high"),
     )
@@ -144,7 +111,7 @@ def _summarize(observations: DataFrame) -> dict[int, Row]:
         F.max("high").alias("high"),
         commonest["text"].alias("mode"),
     )
-    return {row.column_no: row for row in per_column.collect()}
+    return {names[row.column_no]: row for row in per_column.collect()}
 
 
 def _fill_value(name: str, statistic: Statistic, summary: Row | None, middle: Sequence[float] | None) -> FillValue:

@@ -36,7 +36,7 @@ def stream_first_application(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's first submission, however late it arrived, and how often the loan was submitted."""
     warehouse = Warehouse.temporary(spark)
     intake.track_first_submissions(_feed(spark, data_dir), warehouse, "first_submissions").awaitTermination()
-    return warehouse.read_latest("first_submissions", ["loan_id"])
+    return warehouse.read("first_submissions")
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,88 +1,139 @@
-"""Named Parquet tables that change in one step.
+"""Named Parquet tables that change in one step, and that plain SQL can read by their names.
 
 Spark cannot overwrite a table that it is reading, and an overwrite that stops midway loses the old rows. So every
-write goes to a new numbered folder, ``<root>/<table>/v<number>``, which counts only once it holds a marker file. Such a
-version either replaces the ones before it or, if a stream wrote it, adds to them. A table takes one writer at a time.
+write goes to a new numbered folder, ``<root>/<table>/v<number>``, which counts only once it holds a marker file. It
+also lists the folders that now make up the table, so reading never walks the history. A table takes one writer at a
+time.
 """
 
+import json
 import re
+import time
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskframe.operators.dedup import keep_first
+from riskframe.operators.joins import join_null_safe
 from riskframe.sources.files import Location, OwnFolder
-from riskframe.sources.scratch import scratch_folder
+from riskframe.sources.scratch import cached, scratch_folder
 
-# Replaced versions stay for a while, as readers may still be scanning them. Those of earlier runs are never removed.
-OWN_VERSIONS_KEPT = 5
+RETENTION = timedelta(hours=6)
+# So many appended folders of one generation are merged into one, so a row is rewritten a logarithmic number of times.
+APPENDS_PER_MERGE = 16
+FIRST_BUCKETS = 16
+MAX_BUCKET_BYTES = 64 << 20
 _COMMIT_MARKER = "_COMMITTED"
-_BATCH_MARKER = "_BATCH_"
+_CONTENTS = "_CONTENTS"
+_BUCKET = "key_bucket"
 
 
-class _Version(NamedTuple):
-    folder: str
-    batch_id: int | None
+class Batch(NamedTuple):
+    """One of the loads that a writer, such as a streaming query, numbers upwards."""
+
+    writer: str
+    number: int
+
+
+@dataclass(frozen=True)
+class _Contents:
+    schema: dict | None = None
+    folders: list[str] = field(default_factory=list)
+    last_batches: dict[str, int] = field(default_factory=dict)
+    n_appends: int = 0
+    n_buckets: int = 0
+    bucket_bytes: int = 0
 
 
 class Warehouse:
-    """The tables under ``root``. With a ``database``, each replaced table is also a view in Spark's catalog."""
+    """The tables under ``root``. Each is also a view: in ``database`` if one is given, and else a temporary one.
+
+    A folder that this object wrote is removed once it has been out of use for ``retention``, which must outlast the
+    slowest reader. Folders of earlier runs are never removed.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, retention: timedelta = RETENTION):
         self.spark = spark
         self.root = Location(spark, root)
         self._database = database and _checked_name(database)
-        self._own_versions: dict[str, list[OwnFolder]] = defaultdict(list)
+        self._retention = retention
+        self._own_folders: dict[str, dict[str, OwnFolder]] = defaultdict(dict)
+        self._retired: list[tuple[float, OwnFolder]] = []
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
         """A warehouse in scratch space that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def sql_name(self, name: str) -> str:
+        return ".".join(f"`{part}`" for part in (self._database, _checked_name(name)) if part)
+
+    def has(self, name: str) -> bool:
+        return self._newest(name) is not None
+
     def current_folder(self, name: str) -> str:
         """The folder of the newest complete version."""
-        for version in self._live_versions(name):
-            return version.folder
+        if folder := self._newest(name):
+            return str(folder)
         raise self._no_such_table(name)
 
     def read(self, name: str) -> DataFrame:
-        """The table as it stands now. Later writes do not change the result."""
-        folders = [version.folder for version in self._live_versions(name)]
-        if not folders:
+        """The table as it stands now. Later writes do not change the result within the retention."""
+        contents = self._contents(name)
+        if contents.schema is None:
             raise self._no_such_table(name)
-        return self.spark.read.parquet(*folders)
-
-    def read_latest(self, name: str, keys: Sequence[str]) -> DataFrame:
-        """The newest row of every key, in a table to which a stream appends new and changed rows."""
-        rows = self.read(name).withColumn("_file", F.col("_metadata.file_path"))
-        return keep_first(rows, keys, [F.desc("_file")]).drop("_file")
+        return self._read_folders(name, contents.folders, StructType.fromJson(contents.schema))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create the table, or replace its rows and schema, and return it as stored. ``rows`` may read the table."""
-        with self.new_version(name) as folder:
-            rows.write.mode("append").parquet(str(folder))
-        if self._database:
-            self._point_view(name, folder)
-        own = self._own_versions[name]
-        own.append(folder)
-        if len(own) > OWN_VERSIONS_KEPT:
-            own.pop(0).remove()
-        return self.spark.read.schema(rows.schema).parquet(str(folder))
-
-    def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's micro-batch to the table. A batch that is replayed after a stop is added once."""
-        newest = next(self._live_versions(name), None)
-        if newest and newest.batch_id == batch_id:
+        return self._commit(name, rows, _Contents())
+
+    def append(self, name: str, rows: DataFrame, batch: Batch | None = None, sort_by: Sequence[str] = ()) -> None:
+        """Add rows to the table. A ``batch`` that is replayed after a stop is added once.
+
+        Files are sorted by the ``sort_by`` columns, so that a filter on those skips most of them.
+        """
+        contents = self._contents(name)
+        if batch and contents.last_batches.get(batch.writer, -1) >= batch.number:
             # Spark commits a stream's state only for a batch that is read to its end.
             rows.write.format("noop").mode("append").save()
             return
-        with self.new_version(name) as folder:
-            rows.write.mode("append").parquet(str(folder))
-            (folder / f"{_BATCH_MARKER}{batch_id}").touch()
+        n_appends, n_kept, generation = contents.n_appends + 1, len(contents.folders), APPENDS_PER_MERGE
+        while n_appends % generation == 0:
+            n_kept, generation = n_kept - (APPENDS_PER_MERGE - 1), generation * APPENDS_PER_MERGE
+        if merged := contents.folders[n_kept:]:
+            rows = self._read_folders(name, merged, rows.schema).unionByName(rows).hint("rebalance", *sort_by)
+        last_batches = contents.last_batches | dict([batch] if batch else [])
+        kept = _Contents(None, contents.folders[:n_kept], last_batches, n_appends)
+        self._commit(name, rows.sortWithinPartitions(*sort_by) if sort_by else rows, kept)
+
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add rows with distinct keys, in place of the stored ones with the same keys. Null equals null.
+
+        The table is kept in hash buckets, and only those that get a row are rewritten. Their number doubles as they
+        fill up, which bounds what one changed row costs.
+        """
+        contents = self._contents(name)
+        n_buckets = max(contents.n_buckets << (contents.bucket_bytes // MAX_BUCKET_BYTES).bit_length(), FIRST_BUCKETS)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+        with cached(rows):
+            touched = tuple(f"/{_BUCKET}={row[0]}" for row in rows.select(bucket).distinct().collect())
+            kept = {each for each in contents.folders if n_buckets == contents.n_buckets and not each.endswith(touched)}
+            old = self._read_folders(name, sorted(set(contents.folders) - kept), rows.schema)
+            merged = join_null_safe(old, rows.select(*keys), keys, "left_anti").unionByName(rows)
+            bucketed = merged.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+            self._commit(name, bucketed, _Contents(None, sorted(kept), contents.last_batches, n_buckets=n_buckets))
+
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite the table into files of a good size. Batches that it already holds are still known as replays."""
+        known = _Contents(last_batches=self._contents(name).last_batches)
+        return self._commit(name, self.read(name).hint("rebalance"), known)
 
     @contextmanager
     def new_version(self, name: str) -> Iterator[OwnFolder]:
@@ -90,27 +141,53 @@ class Warehouse:
         number = int(max(self._version_names(name), default="v0")[1:]) + 1
         folder = OwnFolder(self.spark, f"{self.root}/{name}/v{number:09d}")
         yield folder
-        (folder / _COMMIT_MARKER).touch()
+        (folder / _COMMIT_MARKER).write_text("")
+
+    def _commit(self, name: str, rows: DataFrame, kept: _Contents) -> DataFrame:
+        """Make the table consist of ``rows`` and the folders that are ``kept``."""
+        by = [_BUCKET] if kept.n_buckets else []
+        schema = rows.drop(*by).schema
+        with self.new_version(name) as folder:
+            rows.write.mode("append").partitionBy(by).parquet(str(folder))
+            added = [folder.name]
+            if by:
+                added = [f"{folder.name}/{entry}" for entry in folder.names() if entry.startswith(_BUCKET)]
+                kept = replace(kept, bucket_bytes=folder.n_bytes() // max(len(added), 1))
+            contents = replace(kept, schema=schema.jsonValue(), folders=kept.folders + added)
+            (folder / _CONTENTS).write_text(json.dumps(asdict(contents)))
+        table = self._read_folders(name, contents.folders, schema)
+        self._point_view(name, table, contents.folders)
+        self._own_folders[name][folder.name] = folder
+        self._expire(name, {each.partition("/")[0] for each in [folder.name, *contents.folders]})
+        return table
+
+    def _expire(self, name: str, in_use: set[str]) -> None:
+        own, now = self._own_folders[name], time.monotonic()
+        self._retired += [(now, own.pop(version)) for version in own.keys() - in_use]
+        while self._retired and now - self._retired[0][0] >= self._retention.total_seconds():
+            self._retired.pop(0)[1].remove()
 
     def _version_names(self, name: str) -> list[str]:
         return [entry for entry in (self.root / _checked_name(name)).names() if re.fullmatch(r"v\d{9}", entry)]
 
-    def _live_versions(self, name: str) -> Iterator[_Version]:
-        """The complete versions from the newest back to the last one that replaced the table."""
-        for version_name in reversed(self._version_names(name)):
-            folder = self.root / f"{name}/{version_name}"
-            entries = folder.names()
-            if _COMMIT_MARKER not in entries:
-                continue
-            batch_ids = [int(entry.removeprefix(_BATCH_MARKER)) for entry in entries if entry.startswith(_BATCH_MARKER)]
-            yield _Version(str(folder), batch_ids[0] if batch_ids else None)
-            if not batch_ids:
-                return
-
-    def _point_view(self, name: str, folder: Location) -> None:
-        view = f"`{self._database}`.`{name}`"
-        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.`{str(folder).replace('`', '``')}`")
+    def _newest(self, name: str) -> Location | None:
+        folders = (self.root / f"{name}/{version}" for version in reversed(self._version_names(name)))
+        return next((folder for folder in folders if (folder / _COMMIT_MARKER).exists()), None)
+
+    def _contents(self, name: str) -> _Contents:
+        folder = self._newest(name)
+        return _Contents(**json.loads((folder / _CONTENTS).read_text())) if folder else _Contents()
+
+    def _read_folders(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}/{folder}" for folder in folders))
+
+    def _point_view(self, name: str, table: DataFrame, folders: Sequence[str]) -> None:
+        if not self._database:
+            table.createOrReplaceTempView(name)
+        elif folders:
+            files = f"{self.root}/{name}/{{{','.join(folders)}}}".replace("`", "``")
+            verb = "ALTER" if self.spark.catalog.tableExists(self.sql_name(name)) else "CREATE"
+            self.spark.sql(f"{verb} VIEW {self.sql_name(name)} AS SELECT * FROM parquet.`{files}`")
 
     def _no_such_table(self, name: str) -> FileNotFoundError:
         return FileNotFoundError(f"there is no table {name!r} in {self.root}")

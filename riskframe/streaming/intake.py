@@ -16,10 +16,10 @@ from riskframe.plans.cleaning import clean_submissions
 from riskframe.plans.intake import REQUIRED_FIELDS
 from riskframe.plans.scoring import Scorer
 from riskframe.schema import RAW_LOAN_SCHEMA
-from riskframe.sources.csv import parse_lines, sort_delivery, with_origin
+from riskframe.sources.csv import parse_lines, refuse_hidden_files, sort_delivery, with_origin
 from riskframe.sources.scratch import cached
 from riskframe.sources.tables import BYTES_PER_BATCH
-from riskframe.sources.warehouse import Warehouse
+from riskframe.sources.warehouse import Batch, Warehouse
 from riskframe.streaming.runner import start_stream
 
 FIRST_SUBMISSION_COLUMNS = ("income", "loan_amount", "credit_score", "defaulted", "submitted_on")
@@ -28,13 +28,18 @@ FIRST_SUBMISSION_COLUMNS = ("income", "loan_amount", "credit_score", "defaulted"
 def ingest_csv(
     folder: str, warehouse: Warehouse, table: str, interval: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> StreamingQuery:
-    """Load each CSV file that appears in ``folder`` once. Unsound lines go to ``<table>_quarantine``."""
+    """Load each CSV file that appears in ``folder`` once. Unsound lines go to ``<table>_quarantine``.
 
-    def load(lines: DataFrame, batch_id: int) -> None:
+    A file with a hidden name, which Spark would skip, stops the stream at its start or with the next batch.
+    """
+    refuse_hidden_files(warehouse.spark, folder)
+
+    def load(lines: DataFrame, batch: Batch) -> None:
+        refuse_hidden_files(warehouse.spark, folder)
         with cached(parse_lines(lines, RAW_LOAN_SCHEMA, REQUIRED_FIELDS)) as parsed:
             delivery = sort_delivery(parsed)
-            warehouse.append(table, delivery.records, batch_id)
-            warehouse.append(f"{table}_quarantine", delivery.unsound, batch_id)
+            warehouse.append(table, delivery.records, batch)
+            warehouse.append(f"{table}_quarantine", delivery.unsound, batch)
 
     text = warehouse.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).text(folder)
     return start_stream(with_origin(text), warehouse, table, load, interval=interval)
@@ -70,9 +75,9 @@ def score_feed(
     """Append each submission's score under a saved scorer."""
     scorer = Scorer.load(warehouse, scorer_name)
 
-    def score(cleaned: DataFrame, batch_id: int) -> None:
+    def score(cleaned: DataFrame, batch: Batch) -> None:
         with cached(cleaned):
-            warehouse.append(table, scorer.score_cleaned(cleaned), batch_id)
+            warehouse.append(table, scorer.score_cleaned(cleaned), batch)
 
     return start_stream(scorer.preparation.clean(feed.drop("defaulted")), warehouse, table, score, interval=interval)
 
@@ -80,9 +85,9 @@ def score_feed(
 def track_first_submissions(
     feed: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each loan's row with the lowest id, and its number of submissions. Read the table by ``read_latest``.
+    """Keep each loan's row with the lowest id, and its number of submissions.
 
-    A micro-batch writes only the loans that it touches, and a placeholder id is reduced before the shuffle.
+    A micro-batch upserts only the loans that it touches, and a placeholder id is reduced before the shuffle.
     """
     dated = feed.withColumn("submitted_on", F.col("submitted_at").cast("date"))
     submissions = drop_copies(dated.select("loan_id", "id", *FIRST_SUBMISSION_COLUMNS), "id")
@@ -91,4 +96,8 @@ def track_first_submissions(
         *(F.min_by(name, "id").alias(name) for name in FIRST_SUBMISSION_COLUMNS),
         F.count("*").alias("n_submissions"),
     )
-    return start_stream(firsts, warehouse, table, partial(warehouse.append, table), "update", interval)
+
+    def upsert(changed: DataFrame, _: Batch) -> None:
+        warehouse.upsert(table, changed, ["loan_id"])
+
+    return start_stream(firsts, warehouse, table, upsert, "update", interval)

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from riskframe.operators.classification import DEFAULT_THRESHOLD, outcome_counts
 from riskframe.operators.dedup import drop_copies
 from riskframe.operators.filters import drop_incomplete
-from riskframe.operators.impute import fill_values_to_table, learn_from_tallies, tally_values
+from riskframe.operators.impute import fill_values_to_table
 from riskframe.plans.audit import is_complete, score_in_range
 from riskframe.plans.cleaning import STANDARD_RULES, CleaningRules
-from riskframe.sources.scratch import cached
-from riskframe.sources.warehouse import Warehouse
+from riskframe.sources.warehouse import Batch, Warehouse
 from riskframe.streaming.runner import start_stream
+from riskframe.streaming.tallies import tally, update_fill_values
 
 LATE_AFTER = timedelta(hours=1)
 
@@ -65,19 +65,18 @@ def track_fill_values(
     interval: str | None = None,
     rules: CleaningRules = STANDARD_RULES,
 ) -> StreamingQuery:
-    """The exact fill values of all distinct submissions so far, from a distributed count per value."""
-    wanted = list(rules.fills.items())
+    """The exact fill values of all distinct submissions so far, from the counts that each batch changes."""
     submissions = drop_copies(drop_incomplete(feed, rules.critical).select("id", *rules.fills), "id")
 
-    def refresh(tallies: DataFrame, _: int) -> None:
-        with cached(tallies):
-            warehouse.replace(table, fill_values_to_table(warehouse.spark, learn_from_tallies(tallies, wanted)))
+    def refresh(changed: DataFrame, batch: Batch) -> None:
+        current = update_fill_values(warehouse, table, changed, batch, rules.fills)
+        warehouse.replace(table, fill_values_to_table(warehouse.spark, current))
 
-    return start_stream(tally_values(submissions, wanted), warehouse, table, refresh, "complete", interval)
+    return start_stream(tally(submissions, rules.fills), warehouse, table, refresh, "update", interval)
 
 
 def _keep_replaced(summary: DataFrame, warehouse: Warehouse, table: str, interval: str | None) -> StreamingQuery:
-    def refresh(rows: DataFrame, _: int) -> None:
+    def refresh(rows: DataFrame, _: Batch) -> None:
         warehouse.replace(table, rows.hint("rebalance"))
 
     return start_stream(summary, warehouse, table, refresh, "complete", interval)

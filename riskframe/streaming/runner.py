@@ -7,10 +7,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskframe.sources.warehouse import Warehouse
+from riskframe.sources.warehouse import Batch, Warehouse
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _starting = threading.Lock()
 
 
@@ -18,7 +19,7 @@ def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
     table: str,
-    write_batch: Callable[[DataFrame, int], object],
+    write_batch: Callable[[DataFrame, Batch], object],
     output_mode: str = "append",
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -27,10 +28,15 @@ def start_stream(
     Progress and state are kept in the warehouse under the table's name, so a later run resumes where this one stopped.
     Lateness has no bound, so no state expires. It is kept in RocksDB, off the heap, unless the session names a store.
     """
+
+    def write(batch_rows: DataFrame, number: int) -> None:
+        # The id survives a restart but not a new checkpoint, which numbers its batches from 0 again.
+        write_batch(batch_rows, Batch(warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY), number))
+
     writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{table}")
-        .foreachBatch(write_batch)
+        .foreachBatch(write)
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _rocksdb_by_default(rows.sparkSession):

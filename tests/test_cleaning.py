@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.dedup import keep_first, keep_lowest_ids
 from riskframe.operators.filters import keep_in_range
-from riskframe.operators.impute import Statistic, fill_nulls, learn_fill_values, learn_from_tallies, tally_values
+from riskframe.operators.impute import Statistic, fill_nulls, learn_fill_values
 from riskframe.plans.cleaning import IN_PLACE_RULES, STANDARD_RULES, clean, clean_in_place
 from riskframe.plans.merging import merge_submissions, store_cleaned
 from riskframe.queries.sql import statement
 from riskframe.sources.tables import local_table, read_table
+from riskframe.sources.warehouse import Batch
+from riskframe.streaming.tallies import tally, update_fill_values
 from tests.helpers import assert_same_rows, column, physical_plan, run_sql
 
 
@@ -118,9 +120,11 @@ class TestFillValues:
         _, mode = learn_fill_values(rows, [("id", Statistic.MEAN), ("text", Statistic.MODE)])
         assert (mode.text_value, mode.n_values, mode.n_null) == ("a", 1, 3)
 
-    def test_tallies_give_the_same_values_as_rows(self, loans):
-        wanted = [(name, statistic) for name, statistic in STANDARD_RULES.fills.items() if name in loans.columns]
-        assert learn_from_tallies(tally_values(loans, wanted), wanted) == learn_fill_values(loans, wanted)
+    @pytest.mark.parametrize("rules", [STANDARD_RULES, IN_PLACE_RULES])
+    def test_tallies_give_the_same_values_as_rows(self, loans, warehouse, rules):
+        wanted = {name: statistic for name, statistic in rules.fills.items() if name in loans.columns}
+        from_tallies = update_fill_values(warehouse, "fills", tally(loans, wanted), Batch("test", 0), wanted)
+        assert from_tallies == learn_fill_values(loans, list(wanted.items()))
 
 
 class TestCleaningInPlace:

@@ -13,7 +13,7 @@ from riskframe.operators.dedup import drop_copies
 from riskframe.plans.cleaning import learn_fills
 from riskframe.plans.scoring import Scorer, score_batch
 from riskframe.queries.sql import statement
-from riskframe.schema import FEED_SCHEMA, SCORE_LOG_SCHEMA
+from riskframe.schema import ATTRIBUTES, FEED_SCHEMA, SCORE_LOG_SCHEMA
 from riskframe.sources.tables import read_table, stream_parquet
 from riskframe.sources.warehouse import Warehouse
 from riskframe.streaming import intake, monitors
@@ -68,7 +68,7 @@ def test_cleaning(spark, awkward_dir, warehouse, stream_through):
 def test_first_submissions(awkward_dir, warehouse, stream_through):
     stream_through(intake.track_first_submissions)
     expected = run_sql(awkward_dir, statement("stream_first_application"))
-    assert_same_rows(warehouse.read_latest("out", ["loan_id"]), expected)
+    assert_same_rows(warehouse.read("out"), expected)
 
 
 def test_daily_quality(awkward_dir, warehouse, stream_through):
@@ -82,6 +82,37 @@ def test_fill_values(awkward_dir, warehouse, stream_through):
     assert_same_rows(warehouse.read("out").select(*expected.column_names), expected)
 
 
+def test_a_small_batch_emits_and_stores_only_its_own_tallies(spark, small_dir, warehouse, tmp_path):
+    feed, folder = read_table(spark, small_dir, "loan_feed"), str(tmp_path / "arrivals")
+    emitted, stored = [], []
+    for rows in (feed, feed.dropna(subset=list(ATTRIBUTES)).limit(1).withColumn("id", -F.col("id"))):
+        rows.write.mode("append").parquet(folder)
+        query = monitors.track_fill_values(stream_parquet(spark, folder, FEED_SCHEMA), warehouse, "out")
+        query.awaitTermination()
+        emitted.append(query.recentProgress[0].stateOperators[0].numRowsUpdated)
+        stored.append(warehouse.read("out_numbers").count())
+    assert emitted[0] > 200 and emitted[1] == 18 and stored[1] == stored[0] + 1
+
+
+def test_a_stream_with_a_new_checkpoint_keeps_its_first_batch(spark, warehouse, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "arrivals"))
+    rows = stream_parquet(spark, str(tmp_path / "arrivals"), spark.range(0).schema)
+    for checkpoint in ("first", "second"):
+        start_stream(rows, warehouse, checkpoint, partial(warehouse.append, "out")).awaitTermination()
+    assert warehouse.read("out").count() == 6
+
+
+def test_a_file_that_spark_would_skip_stops_the_intake(warehouse, tmp_path):
+    (tmp_path / "arrivals").mkdir()
+    query = intake.ingest_csv(str(tmp_path / "arrivals"), warehouse, "raw", interval="100 milliseconds")
+    for name in ("_late.csv", "next.csv"):
+        (tmp_path / "arrivals" / name).write_text("header\n")
+    with pytest.raises(StreamingQueryException, match="rename _late.csv"):
+        query.awaitTermination(60)
+    with pytest.raises(OSError, match="rename _late.csv"):
+        intake.ingest_csv(str(tmp_path / "arrivals"), warehouse, "raw")
+
+
 def test_model_monitor(awkward_dir, warehouse, stream_through):
     stream_through(monitors.monitor_models, source="holdout_scores", schema=SCORE_LOG_SCHEMA)
     assert_same_rows(warehouse.read("out"), run_sql(awkward_dir, statement("stream_model_monitor")))
