@@ -7,6 +7,7 @@ from riskframe.operators.spelling import apply_rules, snap_to_allowed
 from riskframe.plans import audit
 from riskframe.plans.cleaning import IN_PLACE_RULES, clean
 from riskframe.plans.merging import merge_submissions, store_cleaned
+from riskframe.plans.publishing import publish_weekly
 from riskframe.queries.inputs import feed, history
 from riskframe.schema import CATEGORY_COLUMNS
 from riskframe.sources.tables import read_table
@@ -18,6 +19,12 @@ def clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.temporary(spark).replace("loans", clean(history(spark, data_dir)))
 
 
+def publish_loan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the cleaned history into a table that SQL can read, append the feed by week, and total it each time."""
+    warehouse = Warehouse.temporary(spark)
+    return publish_weekly(warehouse, "published_loans", history(spark, data_dir), feed(spark, data_dir))
+
+
 def preview_in_place_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cleaning the history in place would leave, without storing anything."""
     return clean(history(spark, data_dir), IN_PLACE_RULES)

@@ -1,13 +1,16 @@
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.plans.publishing import append_new_loans
+from riskframe.sources import warehouse as warehouse_module
 from riskframe.sources.files import OwnFolder
-from riskframe.sources.scratch import materialize, shared_root
+from riskframe.sources.scratch import materialize, shared_root, working_tables
 from riskframe.sources.tables import local_table
-from riskframe.sources.warehouse import OWN_VERSIONS_KEPT, Warehouse
+from riskframe.sources.warehouse import Batch, Warehouse
 from tests.helpers import column
 
 
@@ -34,13 +37,19 @@ def test_unknown_tables_and_unsafe_names_are_errors(warehouse):
         warehouse.read("../elsewhere")
 
 
-def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
+def test_only_unused_versions_of_the_same_run_are_removed(spark, tmp_path):
     Warehouse(spark, str(tmp_path)).replace("numbers", spark.range(1))
-    warehouse = Warehouse(spark, str(tmp_path))
-    for _ in range(OWN_VERSIONS_KEPT + 1):
+    warehouse = Warehouse(spark, str(tmp_path), retention=timedelta(0))
+    for write in (warehouse.replace, warehouse.replace, warehouse.append):
+        write("numbers", spark.range(1))
+    assert sorted(int(folder.name[1:]) for folder in (tmp_path / "numbers").iterdir()) == [1, 3, 4]
+
+
+def test_a_slow_reader_outlasts_any_number_of_writes(spark, warehouse):
+    early = warehouse.replace("numbers", spark.range(3))
+    for _ in range(8):
         warehouse.replace("numbers", spark.range(1))
-    numbers = sorted(int(folder.name[1:]) for folder in (tmp_path / "numbers").iterdir())
-    assert numbers == [1, *range(3, OWN_VERSIONS_KEPT + 3)]
+    assert early.count() == 3
 
 
 def test_an_existing_folder_cannot_be_claimed(spark, tmp_path):
@@ -48,26 +57,76 @@ def test_an_existing_folder_cannot_be_claimed(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
-def test_a_replayed_batch_is_appended_once(spark, warehouse):
-    batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 2)]]
-    for batch_id in (0, 1, 1):
-        warehouse.append("log", local_table(spark, batches[batch_id], "key string, n int"), batch_id)
-    assert warehouse.read("log").count() == 4
-    assert dict(warehouse.read_latest("log", ["key"]).collect()) == {"a": 2, "b": 2, None: 1}
+def test_a_replayed_batch_is_appended_once_but_another_writer_starts_afresh(spark, warehouse):
+    for value, batch in enumerate([("old", 0), ("old", 0), ("new", 0), ("old", 0), ("old", 1)]):
+        warehouse.append("numbers", spark.range(value, value + 1), Batch(*batch))
+    assert column(warehouse.read("numbers"), "id") == [0, 2, 4]
 
 
 def test_batches_add_to_the_last_replacement_only(spark, warehouse):
-    warehouse.append("numbers", spark.range(0, 1), 0)
+    warehouse.append("numbers", spark.range(0, 1), Batch("stream", 0))
     warehouse.replace("numbers", spark.range(1, 2))
-    warehouse.append("numbers", spark.range(2, 3), 1)
+    warehouse.append("numbers", spark.range(2, 3), Batch("stream", 1))
     assert column(warehouse.read("numbers"), "id") == [1, 2]
 
 
-def test_tables_can_be_queried_through_the_catalog(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), database="default")
-    warehouse.replace("catalog_numbers", spark.range(3))
-    warehouse.replace("catalog_numbers", spark.range(2).toDF("n"))
-    assert spark.sql("SELECT sum(n) FROM default.catalog_numbers").first()[0] == 1
+def folders_of(table) -> set:
+    return {Path(file).parent for file in table.inputFiles()}
+
+
+def test_appends_are_merged_as_they_pile_up_and_can_be_compacted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "APPENDS_PER_MERGE", 3)
+    base = folders_of(warehouse.replace("numbers", spark.range(1)))
+    for number in range(1, 14):
+        warehouse.append("numbers", spark.range(number, number + 1), Batch("stream", number))
+    assert column(warehouse.read("numbers"), "id") == list(range(14))
+    assert base < folders_of(warehouse.read("numbers")) and len(folders_of(warehouse.read("numbers"))) == 4
+
+    assert len(warehouse.compact("numbers").inputFiles()) == 1
+    warehouse.append("numbers", spark.range(5), Batch("stream", 13))
+    assert column(warehouse.read("numbers"), "id") == list(range(14))
+
+
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, warehouse, monkeypatch):
+    expected = {}
+
+    def upsert(rows: dict) -> set:
+        expected.update(rows)
+        warehouse.upsert("latest", local_table(spark, rows.items(), "key string, n int"), ["key"])
+        assert sorted(warehouse.read("latest").collect(), key=str) == sorted(expected.items(), key=str)
+        return folders_of(warehouse.read("latest"))
+
+    assert upsert({}) == set()
+    before = upsert({None: 0} | {str(key): 0 for key in range(200)})
+    assert len(before) == 16 and len(upsert({None: 1}) - before) == 1
+    monkeypatch.setattr(warehouse_module, "MAX_BUCKET_BYTES", 600)
+    assert len(upsert({"7": 2, "new": 2})) == 32
+
+
+@pytest.mark.parametrize("database", [None, "default"])
+def test_tables_can_be_queried_by_name(spark, tmp_path, database):
+    warehouse, name = Warehouse(spark, str(tmp_path), database), f"numbers_in_{database}"
+    warehouse.replace(name, spark.range(3))
+    warehouse.replace(name, spark.range(2).toDF("n"))
+    assert spark.sql(f"SELECT sum(n) FROM {name}").first()[0] == 1
+    warehouse.append(name, spark.range(5, 6).toDF("n"))
+    assert spark.sql(f"SELECT sum(n) FROM {name}").first()[0] == 6
+    warehouse.upsert(name, spark.range(4).toDF("n"), ["n"])
+    assert sorted(spark.sql(f"SELECT * FROM {name}").collect()) == [(0,), (1,), (2,), (3,), (5,)]
+
+
+def test_appending_the_same_loans_again_adds_nothing(spark, warehouse):
+    warehouse.replace("loans", spark.range(3))
+    for _ in range(2):
+        append_new_loans(warehouse, "loans", spark.range(2, 5))
+    assert column(warehouse.read("loans"), "id") == [0, 1, 2, 3, 4]
+
+
+def test_working_tables_are_removed_with_their_block(spark):
+    with working_tables(spark) as store:
+        (file,) = store(spark.range(1).coalesce(1)).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).exists()
 
 
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
