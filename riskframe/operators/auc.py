@@ -18,7 +18,7 @@ from riskframe.functions.array_draws import bootstrap_counts
 from riskframe.functions.draws import DEFAULT_SEED, row_hash
 from riskframe.functions.numeric import WIDE_INTEGER
 from riskframe.operators.joins import broadcast_if_small, join_null_safe
-from riskframe.operators.ranking import RANGE, into_ranges
+from riskframe.operators.ranking import RANGE, sums_within_ranges
 from riskframe.session import ship_package
 from riskframe.sources.scratch import checkpoint
 
@@ -48,17 +48,17 @@ def exact_auc(scores: DataFrame, groups: Sequence[str], **counts: Column) -> Dat
 
 def _merge_runs(runs: DataFrame, groups: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """Merge each group's runs, ordered by ``score``. Runs that come without ``points`` are sets of tied rows."""
-    ranged = into_ranges(runs, [*groups, "score"])
+    ranged = sums_within_ranges(runs, groups, ["score"], ["negatives"])
     if "points" not in runs.columns:
         ranged = ranged.withColumn("points", n_pairs())
-    merged = _merge_along(_merge_along(ranged, [*groups, RANGE], "score", carried), groups, RANGE, carried)
+    so_far = F.sum("negatives").over(Window.partitionBy(*groups).orderBy(RANGE))
+    merged = _merge(_merge(ranged, [*groups, RANGE], carried).withColumn("negatives_so_far", so_far), groups, carried)
     return merged.withColumn("auc", F.try_divide(F.col("points").cast("double"), n_pairs().cast("double") * 2))
 
 
-def _merge_along(runs: DataFrame, keys: Sequence[str], order: str, carried: Sequence[str]) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    placed = runs.withColumn("beaten", F.sum("negatives").over(so_far) - F.col("negatives"))
-    points = F.col("points") + F.col("positives").cast(WIDE_INTEGER) * (F.col("beaten") * 2)
+def _merge(placed: DataFrame, keys: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    beaten = F.col("negatives_so_far") - F.col("negatives")
+    points = F.col("points") + F.col("positives").cast(WIDE_INTEGER) * (beaten * 2)
     return placed.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in ("positives", "negatives", *carried)),
         F.sum(F.when(F.col("positives") > 0, points)).alias("points"),
@@ -73,7 +73,7 @@ def estimated_auc(scores: DataFrame, groups: Sequence[str], tolerance: float = 0
     """
     score = F.col("score")
     score_bin = F.rint(F.log((score + 1e-12) / (1 + 1e-12 - score)) * _BINS_PER_LOG_ODDS)
-    bins = scores.groupBy(*groups, score_bin).agg(
+    bins = scores.groupBy(*groups, score_bin.alias("bin")).agg(
         *label_counts(), F.min(score).alias("score"), (F.min(score) < F.max(score)).alias("is_mixed")
     )
     unsure_pairs = F.when(F.col("is_mixed"), n_pairs().cast("double")).otherwise(0.0)

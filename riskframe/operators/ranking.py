@@ -4,14 +4,17 @@ A window sends each of its groups to one task. These operators cut the sorted ta
 within each range, and add what the earlier ranges hold. ``order`` must tell the rows of a group apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from riskframe.functions.numeric import number_array
-from riskframe.operators.joins import join_null_safe
+from riskframe.operators.joins import lookup
 from riskframe.sources.scratch import checkpoint
 
 RANGE = "_range"
@@ -36,37 +39,47 @@ def row_numbers(df: DataFrame, order: Sequence[Column | str], name: str, start:
     return placed.withColumn(name, number_array(firsts)[F.col(RANGE)] + F.col(name)).drop(RANGE)
 
 
+def sums_within_ranges(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    """Add ``RANGE``, and for each non-null whole amount ``<amount>_so_far``: its running sum in the group and range.
+
+    The sums are taken as the sorted rows stream by. A window would first shuffle the ranges again, and unevenly.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_group, last_sums = None, 0
+        for batch in batches:
+            own = batch["_group"].to_numpy()
+            values = np.array([batch[name].to_numpy() for name in amounts], np.int64)
+            values[:, 0] += last_sums if own[0] == last_group else 0
+            firsts = np.maximum.accumulate(np.arange(len(own)) * np.append(False, own[1:] != own[:-1]))
+            sums = values.cumsum(axis=1)
+            sums -= (sums - values)[:, firsts]
+            last_group, last_sums = own[-1], sums[:, -1]
+            yield pa.record_batch([*batch.drop_columns("_group").columns, *sums], schema.names)
+
+    placed = into_ranges(df, [*groups, *order]).sortWithinPartitions(*groups, *order)
+    schema = StructType([*placed.schema, *(StructField(f"{name}_so_far", LongType()) for name in amounts)])
+    return placed.withColumn("_group", F.xxhash64(RANGE, *groups, *map(F.isnull, groups))).mapInArrow(add_up, schema)
+
+
 def running_totals(
     df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
     """For each amount add ``<amount>_so_far``, its sum in the group up to and with the row, and ``<amount>_total``."""
-    placed = checkpoint(into_ranges(df, [*groups, *order]))
-
+    placed = checkpoint(sums_within_ranges(df, groups, order, amounts))
     group = Window.partitionBy(*groups)
-    earlier_ranges = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first and last group of a range can reach into another, so this has at most two rows per range.
-    carried = (
-        placed.groupBy(*groups, RANGE)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            *groups,
-            RANGE,
-            F.count("*").over(group).alias("_ranges"),
-            *(F.sum(name).over(earlier_ranges).alias(f"{name}_so_far") for name in amounts),
-            *((F.sum(name).over(group) - F.col(name)).alias(f"{name}_total") for name in amounts),
-        )
-        .where(F.col("_ranges") > 1)
+    pieces = placed.groupBy(*groups, RANGE).agg(*(F.sum(name).alias(name) for name in amounts))
+    carried = pieces.select(
+        *groups,
+        RANGE,
+        *((F.sum(name).over(group.orderBy(RANGE)) - F.col(name)).alias(f"_{name}_before") for name in amounts),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
-
-    piece = Window.partitionBy(*groups, RANGE)
-    frames = {"so_far": piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0), "total": piece}
-    totals = {
-        f"{name}_{suffix}": F.sum(name).over(frame) + F.coalesce(f"{name}_{suffix}", F.lit(0))
-        for name in amounts
-        for suffix, frame in frames.items()
-    }
-    joined = join_null_safe(placed, F.broadcast(carried), [*groups, RANGE], "left")
-    return joined.withColumns(totals).drop(RANGE, "_ranges")
+    joined = lookup(placed, checkpoint(carried), [*groups, RANGE], spread_by=df.columns)
+    totals = {f"{name}_so_far": F.col(f"{name}_so_far") + F.col(f"_{name}_before") for name in amounts}
+    return joined.withColumns(totals).drop(RANGE, *(f"_{name}_before" for name in amounts))
 
 
 def row_numbers_in_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

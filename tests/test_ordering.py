@@ -74,3 +74,11 @@ def test_running_totals_carry_across_ranges(spark, many_partitions):
         ids, _, amounts = zip(*(row for row in rows if row[1] == group))
         expected |= {number: (so_far, sum(amounts)) for number, so_far in zip(ids, accumulate(amounts))}
     assert {row.id: (row.x_so_far, row.x_total) for row in totals.collect()} == expected
+
+
+def test_running_totals_carry_across_batches_and_shuffle_the_rows_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    totals = running_totals(session.range(90).withColumn("g", F.col("id") % 3), ["g"], ["id"], ["id"])
+    assert column(totals, "id_so_far") == [sum(range(last % 3, last + 1, 3)) for last in range(90)]
+    assert "partitioning(" not in physical_plan(totals)
