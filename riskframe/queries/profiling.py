@@ -58,7 +58,7 @@ def rank_months_employed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each numeric column, from one scan."""
+    """Estimated percentiles of each numeric column, usually from two scans."""
     return profile.estimated_quantiles(history(spark, data_dir), NUMERIC_COLUMNS, REPORTED_PERCENTILES)
 
 

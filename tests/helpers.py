@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -50,6 +50,18 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_plans(spark: SparkSession, description: str, skip: int = 0) -> list[str]:
+    """The plans of everything that ran under a job description, stored intermediate tables included."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList(skip, 2**31 - 1)
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(executions)
+    return [each.physicalPlanDescription() for each in listed if each.description() == description]
+
+
+def n_executions(spark: SparkSession) -> int:
+    return spark._jsparkSession.sharedState().statusStore().executionsCount()
+
+
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float], weights: Sequence[int] | None = None) -> float:
     """The AUC by its definition: every positive against every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)
@@ -73,4 +85,4 @@ def optimal_logistic(features: np.ndarray, labels: np.ndarray, c: float) -> tupl
 
 
 def logistic_scores(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-(features @ weights[:-1] + weights[-1])))
+    return np.exp(-np.logaddexp(0, -(features @ weights[:-1] + weights[-1])))
