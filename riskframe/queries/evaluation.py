@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import auc, curves
 from riskframe.operators.classification import count_outcomes, evaluate, scored
+from riskframe.operators.isotonic import calibrate
 from riskframe.operators.selection import rank_candidates
 from riskframe.plans import evaluation
 from riskframe.plans.cleaning import clean
@@ -94,6 +95,11 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.calibration(_scores(spark, data_dir), _BY_MODEL).withColumnsRenamed(_LOAN_TERMS)
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged score beside the observed default rate that it stands for, without reversing any order."""
+    return calibrate(_scores(spark, data_dir), _BY_MODEL)
+
+
 def segment_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model works equally well across education, employment, family status and loan purpose."""
     cleaned = clean(history(spark, data_dir))
