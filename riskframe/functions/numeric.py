@@ -64,6 +64,11 @@ def cuts_below(value: Column, cuts: Sequence[float]) -> Column:
     return chain.otherwise(len(cuts))
 
 
+def sample_deviation(number: Column | str) -> Column:
+    """Aggregate: exactly 0 for a constant column, where merging partial results can leave a residue."""
+    return F.stddev_samp(number) * (F.min(number) < F.max(number)).cast("double")
+
+
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate: the correlation of two non-null columns, or null if either is constant."""
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.functions.numeric import nan_to_null
+from riskframe.functions.numeric import nan_to_null, sample_deviation
 from riskframe.operators.dedup import keep_first
 from riskframe.operators.order_statistics import Distribution, medians
 from riskframe.operators.ranking import running_totals
@@ -48,7 +48,7 @@ def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     aggregates = {
         "n_values": F.count,
         "mean_value": F.avg,
-        "stddev_value": _stddev,
+        "stddev_value": sample_deviation,
         "min_value": F.min,
         "max_value": F.max,
     }
@@ -57,11 +57,6 @@ def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate_to_rows(numbers, records)
 
 
-def _stddev(name: str) -> Column:
-    """The sample deviation; exactly 0 for a constant column, where merging partial results can leave a residue."""
-    return F.stddev_samp(name) * (F.min(name) < F.max(name)).cast("double")
-
-
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`moments` with the exact median."""
     by_name = F.create_map(*(F.lit(part) for pair in medians(df, columns).items() for part in pair))
