@@ -1,4 +1,4 @@
-"""Repeatable draws for whole arrays of row hashes, used inside tasks that resample their rows many times."""
+"""Hashes and repeatable draws for whole arrays, for use inside tasks. Different streams give independent numbers."""
 
 import math
 
@@ -15,19 +15,9 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in rang
 _POISSON_QUANTILES = _POISSON_CDF.searchsorted((np.arange(2**_QUANTILE_BITS) + 0.5) / 2**_QUANTILE_BITS).astype(np.int8)
 
 
-def stream_number(seed: int, draw: int) -> int:
-    """The stream for a numbered draw under a seed. Different streams give independent numbers."""
-    return (seed % 2**32 << 32) + draw
-
-
-def uniforms(hashes: np.ndarray, stream: int) -> np.ndarray:
-    """One uniform number in [0, 1) per 64-bit hash."""
-    return _random_bits(hashes, stream, 53) * 2.0**-53
-
-
 def bootstrap_counts(hashes: np.ndarray, stream: int) -> np.ndarray:
     """How often each row occurs in one bootstrap resample: Poisson with mean 1, so rows need no coordination."""
-    return _POISSON_QUANTILES.take(_random_bits(hashes, stream, _QUANTILE_BITS))
+    return _POISSON_QUANTILES.take((scramble(hashes, stream) >> (64 - _QUANTILE_BITS)).view(np.int64))
 
 
 def scramble(values: np.ndarray, stream: int = 0) -> np.ndarray:
@@ -37,7 +27,3 @@ def scramble(values: np.ndarray, stream: int = 0) -> np.ndarray:
         state ^= state >> shift
         state *= multiplier
     return state ^ (state >> _LAST_SHIFT)
-
-
-def _random_bits(hashes: np.ndarray, stream: int, n_bits: int) -> np.ndarray:
-    return (scramble(hashes, stream) >> (64 - n_bits)).view(np.int64)

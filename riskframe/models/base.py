@@ -1,11 +1,12 @@
 """What all classifiers have in common.
 
 A learner is a set of settings, and a model is what fitting it gives. Both work on many at a time, so that a grid
-search can share its passes over the data.
+search can share work between its candidates.
 """
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -13,27 +14,67 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Any, NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskframe.functions.draws import DEFAULT_SEED, row_hash
+from riskframe.functions.numeric import nan_to_null
 from riskframe.session import run_concurrently
+from riskframe.sources.scratch import checkpoint
+
+# MLlib refuses NaN, so trees see a missing value as one above all others.
+MISSING = 1e300
+MAX_PARTITION_ROWS = 1 << 20
+
+
+def feature_values(features: Sequence[str]) -> list[Column]:
+    return [F.coalesce(nan_to_null(name), F.lit(MISSING)) for name in features]
+
+
+def feature_vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*feature_values(features)))
+
+
+def partition_count(n_rows: int) -> int:
+    """Each partition adds a histogram to merge at every step, so scanning and merging balance at a square root."""
+    return max(math.ceil(math.sqrt(n_rows) / 100), math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows to learn from: ``keys`` that identify a row, numeric ``features``, a 0/1 ``label`` and a ``fold``."""
+    """Rows to learn from: ``keys`` that identify a row, numeric ``features``, a 0/1 ``label`` and a ``fold``."""
 
     rows: DataFrame
     keys: Sequence[str]
     features: Sequence[str]
 
     @cached_property
-    def _counts(self) -> list:
-        return self.rows.groupBy("fold", "label").count().collect()
+    def _summary(self) -> list[Row]:
+        gaps = F.array(*(F.bool_or(nan_to_null(name).isNull()) for name in self.features)).alias("gaps")
+        return self.rows.groupBy("fold", "label").agg(F.count("*").alias("n"), gaps).collect()
 
     def label_counts(self, left_out: int | None = None) -> list[int]:
         """The rows with label 0 and with label 1, outside the fold that is left out."""
-        return [sum(n for fold, label, n in self._counts if label == wanted and fold != left_out) for wanted in (0, 1)]
+        return [sum(row.n for row in self._summary if row.label == label and row.fold != left_out) for label in (0, 1)]
+
+    def require_complete(self) -> None:
+        names = [name for place, name in enumerate(self.features) if any(row.gaps[place] for row in self._summary)]
+        if names:
+            raise ValueError(f"only trees can use features with missing values: {', '.join(names)}")
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """``(features, label, fold)``, written once for all fits.
+
+        MLlib draws its samples by a row's place in its partition. Both follow here from a hash of the keys and the
+        number of rows, so a fit does not depend on the cluster or on how the input was ordered or divided.
+        """
+        lot = row_hash(self.keys, DEFAULT_SEED, "training").alias("_lot")
+        drawn = self.rows.select(lot, *self.features, "label", "fold")
+        n_partitions = partition_count(sum(self.label_counts()))
+        placed = drawn.repartition(n_partitions, "_lot").sortWithinPartitions(drawn.columns)
+        return checkpoint(placed.select(feature_vector(self.features).alias("features"), "label", "fold"))
 
 
 class Fit(NamedTuple):
@@ -86,6 +127,6 @@ def fit_all(data: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
     classes = positions_by_class(fit.learner for fit in fits)
     jobs = (partial(kind.fit_together, data, [fits[i] for i in positions]) for kind, positions in classes.items())
     models = {}
-    for positions, fitted in zip(classes.values(), run_concurrently(data.rows.sparkSession, jobs), strict=True):
+    for positions, fitted in zip(classes.values(), run_concurrently(data.vectors.sparkSession, jobs), strict=True):
         models.update(zip(positions, fitted, strict=True))
     return [models[position] for position in range(len(fits))]

@@ -1,51 +1,45 @@
-"""L2-regularised logistic regression, fitted by MLlib."""
+"""L2-regularised logistic regression, fitted by MLlib and finished by Newton steps."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import nan_to_null
 from riskframe.models.base import Fit, Learner, Model, TrainingSet
 from riskframe.models.mllib import fit_estimators
-
-log = logging.getLogger(__name__)
-
-MAX_ITERATIONS = 1000
-TOLERANCE = 1e-11
+from riskframe.models.newton import Problem, minimise
 
 
 @dataclass(frozen=True)
 class Logistic(Learner):
     """Minimises half the sum of squared weights plus ``c`` times the summed log loss.
 
-    The penalty is on the weights of the unscaled features, and the intercept is free.
+    The penalty is on the weights of the unscaled features, and the intercept is free. A fit that does not reach the
+    minimum is an error.
     """
 
     c: float = 1.0
 
     @classmethod
     def fit_together(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[LogisticModel]:
-        gaps = data.rows.agg(*(F.bool_or(nan_to_null(name).isNull()) for name in data.features)).first()
-        if any(gaps):
-            names = ", ".join(name for name, has_gap in zip(data.features, gaps, strict=True) if has_gap)
-            raise ValueError(f"the logistic model cannot use features with missing values: {names}")
+        data.require_complete()
         estimators = [(learner._estimator(sum(data.label_counts(left_out))), left_out) for learner, left_out in fits]
-        fitted = fit_estimators(data, estimators)
-        for fit, model in zip(fits, fitted, strict=True):
-            if model.summary.totalIterations >= MAX_ITERATIONS:
-                log.warning("%r did not converge in %d iterations", fit.learner, MAX_ITERATIONS)
-        return [LogisticModel(data.features, one.coefficients.toArray().tolist(), one.intercept) for one in fitted]
+        starts = [
+            Problem(learner.c, left_out, np.append(rough.coefficients.toArray(), rough.intercept))
+            for (learner, left_out), rough in zip(fits, fit_estimators(data, estimators), strict=True)
+        ]
+        optima = (weights.tolist() for weights in minimise(data.vectors, starts))
+        return [LogisticModel(data.features, weights, intercept) for *weights, intercept in optima]
 
     def _estimator(self, n_rows: int) -> LogisticRegression:
         # MLlib averages the loss over the rows, so its penalty depends on how many are fitted.
         penalty = 1 / (self.c * n_rows)
-        return LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        return LogisticRegression(regParam=penalty, standardization=False)
 
 
 @dataclass(frozen=True)

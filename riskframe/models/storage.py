@@ -1,61 +1,34 @@
 """Saving fitted models as Parquet, which, unlike a pickle, can be inspected and is safe to load."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from riskframe.models.base import Model
-from riskframe.models.ensemble import TreeEnsemble
 from riskframe.models.logistic import LogisticModel
 from riskframe.models.mllib import MllibModel
-from riskframe.models.tree import NODE
 from riskframe.sources.tables import local_table
 
-_HEADER_SCHEMA = (
-    "kind string, features array<string>, weights array<double>, intercept double, "
-    "edges array<array<double>>, depth int"
-)
+_HEADER_SCHEMA = "kind string, features array<string>, weights array<double>, intercept double"
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
     """Write the model into a folder that does not hold one yet."""
     match model:
         case LogisticModel():
-            header = ("logistic", model.features, model.weights, model.intercept, None, None)
-        case TreeEnsemble():
-            header = ("trees", model.features, None, model.prior, [cuts.tolist() for cuts in model.edges], model.depth)
-            spark.createDataFrame(_node_table(model)).coalesce(1).write.parquet(f"{folder}/nodes")
+            header = ("logistic", model.features, model.weights, model.intercept)
         case MllibModel():
-            header = ("mllib", model.features, None, None, None, None)
-            PipelineModel([model.fitted]).save(f"{folder}/mllib")
+            header = ("mllib", model.features, model.weights, None)
+            PipelineModel(list(model.members)).save(f"{folder}/mllib")
         case _:
             raise TypeError(f"cannot save a {type(model).__name__}")
     local_table(spark, [header], _HEADER_SCHEMA).write.parquet(f"{folder}/header")
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
-    header = spark.read.schema(_HEADER_SCHEMA).parquet(f"{folder}/header").first()
-    features = tuple(header.features)
-    if header.kind == "logistic":
-        return LogisticModel(features, tuple(header.weights), header.intercept)
-    if header.kind == "mllib":
-        return MllibModel(features, PipelineModel.load(f"{folder}/mllib").stages[0])
-    trees = _trees(spark.read.parquet(f"{folder}/nodes").toArrow())
-    return TreeEnsemble(features, [np.array(cuts) for cuts in header.edges], trees, header.depth, header.intercept)
-
-
-def _node_table(model: TreeEnsemble) -> pa.Table:
-    nodes, sizes = np.concatenate(model.trees), [len(tree) for tree in model.trees]
-    places = {"tree": np.arange(len(sizes)).repeat(sizes), "node": np.concatenate([np.arange(size) for size in sizes])}
-    # Spark has no unsigned integers.
-    fields = {name: nodes[name].astype(np.promote_types(NODE[name], np.int16)) for name in NODE.names}
-    return pa.table(places | fields)
-
-
-def _trees(table: pa.Table) -> list[np.ndarray]:
-    ordered = table.sort_by([("tree", "ascending"), ("node", "ascending")])
-    nodes = np.empty(len(ordered), NODE)
-    for name in NODE.names:
-        nodes[name] = ordered[name].to_numpy()
-    return np.split(nodes, np.flatnonzero(ordered["node"].to_numpy() == 0)[1:])
+    kind, features, weights, intercept = spark.read.schema(_HEADER_SCHEMA).parquet(f"{folder}/header").first()
+    match kind:
+        case "logistic":
+            return LogisticModel(features, weights, intercept)
+        case "mllib":
+            return MllibModel(features, PipelineModel.load(f"{folder}/mllib").stages, weights)
+    raise ValueError(f"{folder} holds a model of the unknown kind {kind!r}; fit it again")

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from riskframe.functions.numeric import count_true
-from riskframe.models.mllib import with_feature_vector
 from riskframe.operators.auc import exact_auc, n_pairs
 from riskframe.operators.encoding import CodeBook
 from riskframe.operators.impute import fill_missing_numbers
@@ -35,12 +36,8 @@ class Encoding:
     @classmethod
     def learn(cls, loans: DataFrame, features: Sequence[str]) -> Encoding:
         texts = [name for name in features if name not in columns_of_type(loans, NumericType)]
-        numbers = [name for name in features if name not in texts and name not in FLAG_COLUMNS]
-        jobs = [lambda: CodeBook.learn(loans, texts), lambda: medians(loans, numbers)]
-        encoding = cls(*run_concurrently(loans.sparkSession, jobs))
-        for name, median in encoding.medians.items():
-            log.info("gaps in %s are filled with its median, %s", name, median)
-        return encoding
+        jobs = [lambda: CodeBook.learn(loans, texts), lambda: medians(loans, _filled_numbers(loans, features))]
+        return cls(*run_concurrently(loans.sparkSession, jobs))
 
     def apply(self, loans: DataFrame) -> DataFrame:
         return fill_missing_numbers(self.codes.encode(loans, row_keys(loans)), self.medians)
@@ -64,17 +61,41 @@ class Encoding:
         return cls(codes, {column.column_name: column.median for column in columns if not column.is_coded})
 
 
+def _filled_numbers(loans: DataFrame, features: Sequence[str]) -> list[str]:
+    return [name for name in features if name in columns_of_type(loans, NumericType) and name not in FLAG_COLUMNS]
+
+
+class Gaps(NamedTuple):
+    """How many cells of a numeric column are null, NaN and neither."""
+
+    n_null: int
+    n_nan: int
+    n_values: int
+
+    @property
+    def n_filled(self) -> int:
+        return self.n_null + self.n_nan if self.n_values else 0
+
+
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """Encoded loans with a ``label``. ``features`` names the model inputs in table order."""
+    """Encoded loans with a ``label``. ``features`` names the model inputs in order, and ``gaps`` those with any."""
 
     rows: DataFrame
     features: Sequence[str]
     encoding: Encoding
+    gaps: Mapping[str, Gaps]
 
     def vectors(self) -> DataFrame:
-        """The rows with their features gathered in one MLlib vector."""
-        return with_feature_vector(self.rows, self.features).drop(*self.features)
+        """The rows with their features gathered in one MLlib vector, whose metadata names its entries."""
+        assembler = VectorAssembler(inputCols=list(self.features), outputCol="features", handleInvalid="keep")
+        return assembler.transform(self.rows).drop(*self.features)
+
+    def imputed_columns(self) -> DataFrame:
+        """The columns that had gaps, with the median that filled them."""
+        rows = [(name, *gaps, self.encoding.medians[name], gaps.n_filled) for name, gaps in self.gaps.items()]
+        schema = "column_name string, n_null long, n_nan long, n_values long, median_value double, n_filled long"
+        return local_table(self.rows.sparkSession, rows, schema)
 
 
 def row_keys(loans: DataFrame) -> list[str]:
@@ -97,16 +118,22 @@ def prepare(cleaned: DataFrame, exclude: Sequence[str] = KEY_COLUMNS, is_stored:
     """
     labelled = with_label(cleaned) if is_stored else materialize(with_label(cleaned))
     features = [name for name in labelled.columns if name not in (*exclude, "label")]
-    jobs = [lambda: _require_binary_label(labelled), lambda: Encoding.learn(labelled, features)]
-    _, encoding = run_concurrently(cleaned.sparkSession, jobs)
-    return TrainingMatrix(encoding.apply(labelled).withColumn("label", F.col("label").cast("int")), features, encoding)
+    jobs = [lambda: _inspect(labelled, _filled_numbers(labelled, features)), lambda: Encoding.learn(labelled, features)]
+    gaps, encoding = run_concurrently(cleaned.sparkSession, jobs)
+    for name, own in gaps.items():
+        log.info("filled %d gaps in %s with its median, %s", own.n_filled, name, encoding.medians[name])
+    rows = encoding.apply(labelled).withColumn("label", F.col("label").cast("int"))
+    return TrainingMatrix(rows, features, encoding, gaps)
 
 
-def _require_binary_label(labelled: DataFrame) -> None:
+def _inspect(labelled: DataFrame, numbers: Sequence[str]) -> dict[str, Gaps]:
+    """Check the labels and find the columns with gaps, in one aggregate."""
     is_binary = F.col("label").try_cast("double").isin(0.0, 1.0)
-    n_other = labelled.where(~is_binary.eqNullSafe(True)).count()
-    if n_other:
-        raise ValueError(f"defaulted must be 0 or 1, but {n_other} rows hold something else")
+    counts = (F.array(F.count_if(F.isnull(name)), F.count_if(F.isnan(name))) for name in numbers)
+    n_rows, n_binary, *missing = labelled.agg(F.count("*"), F.count_if(is_binary), *counts).first()
+    if n_binary < n_rows:
+        raise ValueError(f"defaulted must be 0 or 1, but {n_rows - n_binary} rows hold something else")
+    return {name: Gaps(*own, n_rows - sum(own)) for name, own in zip(numbers, missing, strict=True) if any(own)}
 
 
 def separating_power(matrix: TrainingMatrix) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from riskframe.plans.cleaning import clean, clean_submissions, learn_fills
 from riskframe.plans.features import Encoding, TrainingMatrix, prepare
 from riskframe.plans.training import Split
 from riskframe.schema import KEY_COLUMNS, present_columns
+from riskframe.sources.scratch import working_tables
 from riskframe.sources.warehouse import Warehouse
 
 
@@ -26,11 +28,13 @@ class Preparation:
     encoding: Encoding
 
     @classmethod
-    def learn(cls, history: DataFrame) -> tuple[Preparation, TrainingMatrix]:
-        """Learn from raw loans. Also returns those loans, cleaned and encoded."""
+    @contextmanager
+    def learn(cls, history: DataFrame) -> Iterator[tuple[Preparation, TrainingMatrix]]:
+        """Learn from raw loans. Also gives those loans, cleaned and encoded, for the length of the block."""
         fills = learn_fills(history)
-        matrix = prepare(clean(history, fills=fills))
-        return cls(fills, matrix.encoding), matrix
+        with working_tables(history.sparkSession) as store:
+            matrix = prepare(store(clean(history, fills=fills)), is_stored=True)
+            yield cls(fills, matrix.encoding), matrix
 
     def clean(self, feed: DataFrame) -> DataFrame:
         """Clean a batch or a stream of submissions."""
@@ -60,8 +64,8 @@ class Scorer:
     @classmethod
     def fit(cls, history: DataFrame, learner: Learner) -> Scorer:
         """Train on all of the raw loans that survive cleaning."""
-        preparation, matrix = Preparation.learn(history)
-        (model,) = fit_all(Split.of(matrix, test_share=0).training, [Fit(learner)])
+        with Preparation.learn(history) as (preparation, matrix):
+            (model,) = fit_all(Split.of(matrix, test_share=0).training, [Fit(learner)])
         return cls(preparation, model)
 
     def score_cleaned(self, cleaned: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -12,14 +12,14 @@ from riskframe.functions.draws import DEFAULT_SEED
 from riskframe.models.base import Fit, Learner, Model, TrainingSet, fit_all
 from riskframe.models.boosting import BoostedTrees
 from riskframe.models.forest import RandomForest
+from riskframe.models.leaves import BoosterLeaves
 from riskframe.models.logistic import Logistic
-from riskframe.models.tuning import Winner, search
+from riskframe.models.tuning import Grids, Winner, score_with_named, search
 from riskframe.operators.auc import exact_auc
 from riskframe.operators.classification import prediction
 from riskframe.operators.curves import row_log_loss
 from riskframe.operators.splitting import N_FOLDS, TEST_FOLD, TEST_SHARE, assign_folds, subset_name
 from riskframe.plans.features import TrainingMatrix, row_keys
-from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import local_table
 
 # The inverse strengths of the logistic model's penalty that are tried.
@@ -29,15 +29,13 @@ DEFAULT_LEARNERS = {
     "logistic": Logistic(c=1.0),
     "random_forest": RandomForest(n_trees=100, depth=10, features_per_split="sqrt"),
     "boosted_trees": BoostedTrees(n_rounds=100, depth=3, rate=0.1, row_share=0.8),
-    "min_leaf_boosting": BoostedTrees(
-        n_rounds=100, depth=6, rate=0.1, min_leaf_rows=20, min_leaf_weight=0.001, penalty=0.0
-    ),
+    "min_leaf_boosting": BoostedTrees(n_rounds=100, depth=6, rate=0.1, min_leaf_rows=20, bins=255),
 }
 
 
 @dataclass(frozen=True)
 class Split:
-    """A stored matrix in which every row has a fold, the held-out rows having ``TEST_FOLD``."""
+    """A matrix in which every row has a fold, the held-out rows having ``TEST_FOLD``."""
 
     rows: DataFrame
     training: TrainingSet
@@ -48,7 +46,7 @@ class Split:
     ) -> Split:
         """The held-out rows depend on the seed and the share, but not on the number of folds."""
         keys = row_keys(matrix.rows)
-        rows = assign_folds(materialize(matrix.rows), keys, n_folds, test_share, seed)
+        rows = assign_folds(matrix.rows, keys, n_folds, test_share, seed)
         return cls(rows, TrainingSet(rows.where(F.col("fold") != TEST_FOLD), keys, matrix.features))
 
     @property
@@ -68,6 +66,22 @@ def train_and_score(matrix: TrainingMatrix, learner: Learner) -> DataFrame:
     return model.score(split.rows).select("id", subset_name(), "label", "score", prediction().alias("prediction"))
 
 
+def held_out_scores(matrix: TrainingMatrix, learners: Mapping[str, Learner]) -> DataFrame:
+    """Fit each learner on four fifths of the loans, and log its scores for the rest."""
+    split = Split.of(matrix)
+    return score_with_named(split.test, fit_named(split.training, learners), ["id", "label"])
+
+
+def rank_grids(matrix: TrainingMatrix, grids: Grids) -> DataFrame:
+    """Every candidate's cross-validated AUC on the training loans."""
+    return search(Split.of(matrix, N_FOLDS).training, grids, N_FOLDS).ranking
+
+
+def rank_features(matrix: TrainingMatrix, learners: Mapping[str, Learner]) -> DataFrame:
+    """The :func:`importance_table` of the learners, fitted on the training loans."""
+    return importance_table(matrix.rows.sparkSession, fit_named(Split.of(matrix).training, learners))
+
+
 def importance_table(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
     """The features of each tree model, ranked by their share of its gain. Other models have no rows."""
     rows = []
@@ -105,9 +119,10 @@ def learning_curve(matrix: TrainingMatrix, learner: BoostedTrees, n_rounds: int)
     """The log loss on both sides of the split, and the held-out AUC, after each boosting round."""
     split = Split.of(matrix)
     (model,) = fit_all(split.training, [Fit(replace(learner, n_rounds=n_rounds))])
+    scores = BoosterLeaves.of(model).staged_scores(matrix.rows.sparkSession)
 
     def staged(rows: DataFrame) -> DataFrame:
-        stages = model.score_each_stage(rows).select("fold", "label", F.posexplode("scores").alias("stage", "score"))
+        stages = rows.select("fold", "label", F.posexplode(scores).alias("stage", "score"))
         return stages.withColumn("round_no", F.col("stage") + 1)
 
     sides = {"train": F.col("fold") != TEST_FOLD, "test": F.col("fold") == TEST_FOLD}

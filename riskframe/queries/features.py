@@ -22,6 +22,12 @@ def prepare_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(clean(history(spark, data_dir)), exclude=["id"]).rows
 
 
+def imputed_columns_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that still have gaps after cleaning, and the median that each is filled with for training."""
+    with Preparation.learn(history(spark, data_dir)) as (_, matrix):
+        return matrix.imputed_columns()
+
+
 def split_features_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned history with its outcome set apart as ``label``."""
     return with_label(clean(history(spark, data_dir)))
@@ -49,8 +55,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed, cleaned and coded by what was learned from the history and saved."""
     folder = scratch_folder(spark, "preparation")
-    learned, _ = Preparation.learn(history(spark, data_dir))
-    learned.save(spark, folder)
+    with Preparation.learn(history(spark, data_dir)) as (learned, _):
+        learned.save(spark, folder)
     preparation = Preparation.load(spark, folder)
     return preparation.encode(preparation.clean(feed(spark, data_dir))).drop("loan_id")
 
@@ -83,4 +89,5 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone separates defaults: the baseline that a model must beat."""
-    return separating_power(prepare(clean(history(spark, data_dir))))
+    with Preparation.learn(history(spark, data_dir)) as (_, matrix):
+        return separating_power(matrix)

@@ -101,3 +101,11 @@ def test_the_history_is_dealt_into_even_folds(spark, awkward_dir):
     sizes = features.stratified_folds(spark, awkward_dir).groupBy("label").pivot("fold").count()
     assert sizes.columns == ["label", *"01234"]
     assert all(max(folds) - min(folds) <= 1 for _, *folds in sizes.collect())
+
+
+def test_only_columns_with_gaps_are_reported_as_filled(spark, caplog):
+    rows = [(1, 0, 1.0, 5.0, None), (2, 1, math.nan, 6.0, None), (3, 0, 4.0, 7.0, None), (4, 0, None, 8.0, None)]
+    with caplog.at_level("INFO", "riskframe"):
+        matrix = prepare(local_table(spark, rows, "id long, defaulted int, age double, whole double, empty double"))
+    assert "filled 2 gaps in age with its median, 2.5" in caplog.text and "whole" not in caplog.text
+    assert matrix.imputed_columns().collect() == [("age", 1, 1, 2, 2.5, 2), ("empty", 4, 0, 0, None, 0)]
