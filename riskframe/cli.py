@@ -13,9 +13,11 @@ from riskframe.operators.classification import DEFAULT_THRESHOLD
 from riskframe.operators.profile import receipt
 from riskframe.plans.cleaning import clean_in_place
 from riskframe.plans.comparison import compare_from_csv, compare_stored
-from riskframe.plans.damage import USUAL_DAMAGE, Damage, corrupt
+from riskframe.plans.damage import USUAL_DAMAGE, Damage, corrupt, corrupt_table
+from riskframe.plans.explaining import Explainer
 from riskframe.plans.intake import clean_csv, load_cleaned_csv, read_with_own_header
 from riskframe.plans.merging import merge_submissions, store_cleaned, stored_fills
+from riskframe.plans.publishing import publish_weekly
 from riskframe.plans.scoring import Scorer, score_batch
 from riskframe.plans.training import DEFAULT_LEARNERS
 from riskframe.queries.catalog import all_queries
@@ -75,10 +77,21 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     return merged.groupBy("merge_action").count()
 
 
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace a table by cleaned loans, and append a cleaned Parquet feed to it week by week."""
+    return publish_weekly(_warehouse(spark, args), args.table, _read_input(spark, args), spark.read.parquet(args.feed))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that has had many appends into files of a good size."""
+    _warehouse(spark, args).compact(args.table)
+
+
 def _corrupt(spark: SparkSession, args: Namespace) -> None:
     """Write a dirty copy of clean loans as CSV."""
     damage = Damage(args.noise_scale, args.null_rate, args.typo_rate, args.seed)
-    write_csv(corrupt(_read_input(spark, args), damage), args.output, [args.input])
+    rows = _read_input(spark, args)
+    write_csv(corrupt_table(rows, damage) if args.any_table else corrupt(rows, damage), args.output, [args.input])
 
 
 def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -96,6 +109,17 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     score_batch(_warehouse(spark, args), args.scorer, _read_input(spark, args), args.table, args.threshold)
 
 
+def _fit_explainer(spark: SparkSession, args: Namespace) -> None:
+    """Train the logistic and the boosted model on raw loans, and save them with a typical loan to compare with."""
+    Explainer.fit(_read_input(spark, args)).save(_warehouse(spark, args), args.explainer)
+
+
+def _explain(spark: SparkSession, args: Namespace) -> None:
+    """Write the reasons behind the scores of new submissions into a table."""
+    warehouse = _warehouse(spark, args)
+    warehouse.replace(args.table, Explainer.load(warehouse, args.explainer).explain(_read_input(spark, args)))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table up to date from a folder in which files arrive."""
     warehouse = _warehouse(spark, args)
@@ -124,15 +148,18 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 _OPTIONS = {
     "input": {"help": "file or folder to read"},
     "table": {"help": "name of the table in the warehouse"},
+    "feed": {"help": "Parquet file or folder of new submissions"},
     "output": {"help": "folder to write"},
     "job": {"choices": ["ingest", "clean", "score", "first-submissions", "quality", "fill-values", "models"]},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of those that the list command prints"},
     "data_dir": {"help": "folder with the Parquet tables"},
     "--warehouse": {"required": True, "help": "folder that holds the tables, models and reports"},
-    "--database": {"help": "catalog database in which replaced tables also appear as views"},
+    "--database": {"help": "catalog database in which the tables appear as lasting views"},
     "--output": {"help": "folder to write"},
     "--strict": {"action": "store_true", "help": "fail on an unsound record instead of setting it aside"},
     "--infer-schema": {"action": "store_true", "help": "name the columns by the header and infer their types"},
+    "--any-table": {"action": "store_true", "help": "need no key, and blank cells of unknown columns too"},
+    "--explainer": {"default": "explainer", "help": "name of the saved models in the warehouse"},
     "--model": {"choices": DEFAULT_LEARNERS, "default": "boosted_trees"},
     "--scorer": {"default": "scorer", "help": "name of the saved model in the warehouse"},
     "--history": {"default": "loans", "help": "table made by the clean command, whose fill values are used"},
@@ -152,10 +179,14 @@ _COMMANDS = {
     "clean": (_clean, "input", "table", *_STORE),
     "clean-in-place": (_clean_in_place, "table", *_STORE),
     "merge": (_merge, "input", "table", *_STORE),
-    "corrupt": (_corrupt, "input", "output", "--noise-scale", "--null-rate", "--typo-rate", "--seed"),
+    "publish": (_publish, "input", "feed", "table", *_STORE),
+    "compact": (_compact, "table", *_STORE),
+    "corrupt": (_corrupt, "input", "output", "--any-table", "--noise-scale", "--null-rate", "--typo-rate", "--seed"),
     "compare": (_compare, "table", *_STORE),
     "fit": (_fit, "input", *_STORE, "--model", "--scorer"),
     "score": (_score, "input", "table", *_STORE, "--scorer", "--threshold"),
+    "fit-explainer": (_fit_explainer, "input", *_STORE, "--explainer"),
+    "explain": (_explain, "input", "table", *_STORE, "--explainer"),
     "stream": (_stream, "job", "input", "table", *_STORE, "--interval", "--history", "--scorer"),
     "query": (_query, "name", "data_dir", "--output"),
 }
@@ -185,7 +216,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("riskframe").setLevel(logging.INFO)
     try:
         result = args.handler(build_session(f"riskframe {args.command}"), args)
-    except (OSError, ValueError) as error:
+    except (OSError, ValueError, ArithmeticError, MemoryError) as error:
         print(f"riskframe: {error}", file=sys.stderr)
         return 1
     if result is not None:

@@ -67,3 +67,11 @@ def test_a_saved_model_scores_at_the_given_threshold(run, warehouse, small_dir):
 def test_corruption_takes_its_rates_from_the_options(spark, small_dir, tmp_path):
     assert main(["corrupt", f"{small_dir}/loan_book.parquet", str(tmp_path / "dirty"), "--null-rate", "1"]) == 0
     assert read_csv(spark, str(tmp_path / "dirty")).select("age", "education").distinct().collect() == [(None, None)]
+
+
+def test_a_published_table_is_compacted(run, warehouse, awkward_dir):
+    run("publish", f"{awkward_dir}/loan_applications.parquet", f"{awkward_dir}/loan_feed.parquet", "loans")
+    run("compact", "loans")
+    assert len(warehouse.read("loans").inputFiles()) == 1
+    loads = run_sql(awkward_dir, statement("publish_loan_table"))
+    assert warehouse.read("loans").count() == max(loads["n_rows"].to_pylist())
