@@ -5,7 +5,6 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 """
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,20 +69,29 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, basic = read_table(spark, data_dir, "documents"), ["assign", "access", "hex"]
     findings = scan_secrets(docs, repo_col="doc_id", owner_col="source")
-    live = findings.where("verdict = 'live'").withColumn("kind", F.lit("live")).distinct()
-
-    def listed(kinds: Sequence[str]) -> Column:
-        span = F.concat_ws(":", "kind", "start", "end").alias("span")
-        in_order = F.struct("start", F.array_position(F.lit(kinds), F.col("kind")), span)
-        return F.array_join(F.sort_array(F.collect_list(F.when(F.col("kind").isin(kinds), in_order)))["span"], ",")
-
-    per_document = docs.select("doc_id").join(findings.union(live), "doc_id", "left").groupBy("doc_id")
-    return per_document.agg(
-        *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in basic),
-        F.sha2(listed(basic), 256).alias("base_sha256"),
-        listed([*basic, "live"]).alias("spans"),
-        F.count_if(F.col("kind") == "live").alias("n_live"),
-        F.count_if(F.col("verdict") == "example").alias("n_example"),
+    kinds = F.array_compact(F.array("kind", F.when(F.col("verdict") == "live", "live")))
+    order = F.array_position(F.lit([*basic, "live"]), F.col("kind")).alias("order")
+    spans = F.sort_array(F.collect_set(F.struct("start", order, "kind", "end", "verdict"))).alias("found")
+    per_document = findings.withColumn("kind", F.explode(kinds)).groupBy("doc_id").agg(spans)
+
+    def found(field: str, *values: str) -> Column:
+        return F.filter(F.coalesce("found", F.array()), lambda span: span[field].isin(*values))
+
+    def listed(*kinds: str) -> Column:
+        spelt = F.transform(found("kind", *kinds), lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelt, ",")
+
+    return (
+        docs.select("doc_id")
+        .join(per_document, "doc_id", "left")
+        .select(
+            "doc_id",
+            *(F.size(found("kind", kind)).cast("bigint").alias(f"n_{kind}") for kind in basic),
+            F.sha2(listed(*basic), 256).alias("base_sha256"),
+            listed(*basic, "live").alias("spans"),
+            F.size(found("kind", "live")).alias("n_live"),
+            F.size(found("verdict", "example")).alias("n_example"),
+        )
     )
 
 
