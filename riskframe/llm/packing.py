@@ -75,7 +75,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         "first_sequence + (rank - first_rank) div times AS sequence_id",
         "first_offset + (rank - first_rank) % times * length AS offset",
     )
-    return stored.join(broadcast_if_small(materialize(places)), row, "left").drop(row)
+    return stored.join(places, row, "left").drop(row)
 
 
 def _runs(plan: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
