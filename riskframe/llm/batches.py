@@ -13,6 +13,14 @@ from pyspark.sql.types import StructType
 from riskframe.session import broadcast_model
 
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session names a size, send Python 4 MB at a time. By default a batch of texts is ten times that."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def bounded_slices(sizes: np.ndarray, budget: int) -> list[slice]:
@@ -37,6 +45,7 @@ def row_of_each(bounds: np.ndarray) -> np.ndarray:
 
 def text_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function from ``compute``, which gets non-null texts and further columns, and gives a value per row."""
+    prefer_small_batches(spark)
     shared = broadcast_model(spark, compute)
 
     @F.arrow_udf(result_type)
@@ -57,6 +66,7 @@ def expand_texts(
 
     ``compute`` gets texts, and gives the position of the text that each new row comes from, and the new columns.
     """
+    prefer_small_batches(df.sparkSession)
     shared = broadcast_model(df.sparkSession, compute)
     schema = StructType([*df.drop("text").schema, *StructType.fromDDL(added_columns)])
 

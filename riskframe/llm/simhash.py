@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import bounded_slices
+from riskframe.llm.batches import bounded_slices, prefer_small_batches
 from riskframe.llm.components import with_component_ids
 from riskframe.llm.documents import ascii_lower, document_key, text_or_empty, unused_name
 from riskframe.llm.pigeonring import hamming_links
@@ -47,6 +47,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     ship_package(docs.sparkSession)
+    prefer_small_batches(docs.sparkSession)
     words = F.regexp_extract_all(ascii_lower(text_or_empty(text_col)), F.lit(_WORD), 0)
     fingerprint = F.arrow_udf(_majority_bits, "long")(_shingle_hashes(F.col("words"), shingle_words))
     keyed = docs.select(document_key(id_col, text_col).alias("key"), words.alias("words"))
