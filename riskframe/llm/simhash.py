@@ -12,7 +12,8 @@ from riskframe.llm.pigeonring import hamming_links
 from riskframe.session import ship_package
 from riskframe.sources.scratch import materialize, working_tables
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In the JVM, only the space and the characters from tab to carriage return are white space.
+_WORD = r"\S+"
 _HASHES_PER_SLICE = 1 << 17
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
