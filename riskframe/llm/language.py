@@ -27,13 +27,13 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text takes in each language, with a matrix row per text."""
-        grams, bounds = text_grams(texts, self.order)
-        distinct = pa.array(grams).dictionary_encode()
-        places, filled = distinct.indices.to_numpy().astype(np.intp), np.flatnonzero(np.diff(bounds))
         bits = np.zeros((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            per_byte = tree.code_lengths(distinct.dictionary.to_numpy()).take(places)
-            bits[filled, column] = np.add.reduceat(per_byte, bounds[filled])
+        for grams, bounds in text_grams(texts, self.order):
+            distinct = pa.array(grams).dictionary_encode()
+            places, filled = distinct.indices.to_numpy().astype(np.intp), np.flatnonzero(np.diff(bounds))
+            for column, tree in enumerate(self.trees.values()):
+                per_byte = tree.code_lengths(distinct.dictionary.to_numpy()).take(places)
+                bits[filled, column] += np.add.reduceat(per_byte, bounds[filled])
         return bits
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -71,9 +71,8 @@ def fit_languages(
 
 
 def _gram_counts(order: int, texts: pa.Array) -> tuple[np.ndarray, list]:
-    grams, bounds = text_grams(texts, order)
-    found = pa.table({"row": row_of_each(bounds), "gram": grams})
-    counted = found.group_by(["row", "gram"], use_threads=False).aggregate([([], "count_all")])
+    blocks = (pa.table({"row": row_of_each(bounds), "gram": grams}) for grams, bounds in text_grams(texts, order))
+    counted = pa.concat_tables(blocks).group_by(["row", "gram"], use_threads=False).aggregate([([], "count_all")])
     return counted["row"].to_numpy(), [counted["gram"].to_numpy(), counted["count_all"].to_numpy()]
 
 

@@ -6,6 +6,7 @@ that one more can stand for "before the text".
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,20 +18,23 @@ from riskframe.llm.batches import text_bytes
 
 MAX_ORDER = 6
 _SYMBOL_BITS = 9
+_BYTES_PER_BLOCK = 1 << 21
 _N_BYTES = _BEFORE_TEXT = 256
 
 
-def text_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The gram of every byte with ``order`` bytes of context, and the bounds of each text among them."""
+def text_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The gram of every byte with ``order`` bytes of context, in blocks, each with the bounds of the texts in it."""
     data, bounds = text_bytes(texts)
-    firsts = bounds[:-1][np.diff(bounds) > 0]
-    grams = data.astype(np.int64)
-    for depth in range(1, order + 1):
-        grams = np.roll(grams, 1)
-        grams[firsts] = sum(_BEFORE_TEXT << (_SYMBOL_BITS * place) for place in range(depth))
-        grams <<= _SYMBOL_BITS
-        grams |= data
-    return grams, bounds
+    for start in range(0, len(data) + 1, _BYTES_PER_BLOCK):
+        lead = min(start, order)
+        block, own = data[start - lead : start + _BYTES_PER_BLOCK], bounds - (start - lead)
+        grams, firsts = block.astype(np.int64), own[(own >= 0) & (own < len(block))]
+        for depth in range(1, order + 1):
+            grams = np.roll(grams, 1)
+            grams[firsts] = sum(_BEFORE_TEXT << (_SYMBOL_BITS * place) for place in range(depth))
+            grams <<= _SYMBOL_BITS
+            grams |= block
+        yield grams[lead:], own.clip(lead, len(block)) - lead
 
 
 def _shortened(grams: np.ndarray, order: int) -> np.ndarray:

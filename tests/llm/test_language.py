@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm import queries
+from riskframe.llm import ppm, queries
 from riskframe.llm.language import fit_languages, identify_languages, keep_identified
 from riskframe.llm.ppm import text_grams
 from riskframe.llm.sampling import balanced_sample
@@ -49,7 +49,9 @@ def model(spark):
     return fit_languages(documents(spark, TRAINING + unusable), order=ORDER)
 
 
-def test_code_lengths_are_those_of_plain_ppm(model):
+@pytest.mark.parametrize("block_bytes", [2, 7, 1 << 20])
+def test_code_lengths_are_those_of_plain_ppm(model, monkeypatch, block_bytes):
+    monkeypatch.setattr(ppm, "_BYTES_PER_BLOCK", block_bytes)
     texts = [prose(50, 40, "bb"), "", "k", "", "xyz 日本 kati" * 3, prose(51, 9, "cc"), ""]
     training = {lang: [text for _, text, own in TRAINING if own == lang] for lang in SYLLABLES}
     expected = [[naive_code_length(training[lang], text) for lang in SYLLABLES] for text in texts]
@@ -59,7 +61,7 @@ def test_code_lengths_are_those_of_plain_ppm(model):
 
 def test_code_lengths_could_be_those_of_a_real_code(model):
     for context in (b"", b"ka", b"kati", b"\xff\xfe"):
-        grams, bounds = text_grams(pa.array([context + bytes([byte]) for byte in range(256)]), ORDER)
+        ((grams, bounds),) = text_grams(pa.array([context + bytes([byte]) for byte in range(256)]), ORDER)
         assert 0.5 < np.exp2(-model.trees["aa"].code_lengths(grams[bounds[1:] - 1])).sum() <= 1 + 1e-12
 
 
