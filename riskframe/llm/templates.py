@@ -60,7 +60,7 @@ class Templates:
         self._left = words.bounds[1:][self._rows] - np.arange(len(self._rows))
 
         kinds = np.where(words.are_numbers() | _listed(self._values, NUMBER_WORDS), NUMBER, LITERAL).astype(np.int8)
-        after_number = np.flatnonzero(kinds[:-1] == NUMBER) + 1
+        after_number = np.flatnonzero((kinds == NUMBER) & (self._left > 1)) + 1
         kinds[after_number[_listed(self._values[after_number], UNIT_WORDS)]] = UNIT
         with_names = kinds.copy()
         capitalised = np.flatnonzero(words.are_capitalised() & (kinds == LITERAL))
