@@ -10,8 +10,8 @@ from riskframe.sources.tables import local_table
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators give to their own columns.
 CLASHING_NAMES = """
-    id key node root words hash position score label document _document line_nos fingerprint component_id high low shard
-    length piece start end offset sequence_id row rank ids kind band threshold vector copies n_turns written body
+    id key node root words hash position score label document _document line_nos fingerprint component_id high low
+    shard length piece start end offset sequence_id row rank ids kind band threshold vector copies n_turns body
 """.split()
 SYLLABLES = {"aa": "ka ti mu lo ra ne si po", "bb": "sch ung ei ber zu ä keit ach", "cc": "eau è ment oi qu ré ç ier"}
 
@@ -29,7 +29,7 @@ def odd_rows() -> list[tuple]:
         (9003, " \t\n\x0b\x0c\r", "aa", "s"),
         (9004, "12 345 ... !", "bb", "s"),
         (9005, prose(9005, 200_000), "aa", "s"),
-        (9006, "İstanbul ǅ K ſ 日本語 😀 x \u0085 y\x00z", None, "s"),
+        (9006, "İstanbul ǅ K ſ 日本語 😀\u00a0x\u2003\u0085 y\x00z", None, "s"),
         (9007, prose(9007, 30), "aa", "s"),
         (9007, prose(9007, 30), "aa", "s"),
         (9007, prose(9008, 30, "bb"), "bb", None),

@@ -53,7 +53,7 @@ def test_each_copy_is_a_span_and_repeated_rows_count_once(spark):
 
 
 def test_the_query_counts_every_place_of_the_common_names(spark, tmp_path):
-    parts = "GNU General Public License|gnu general|public|License|MIT|mİt|cc|BY|by-nc|apache|é|_| |7".split("|")
+    parts = "GNU General Public License|gnu general|public|License|MIT|mİt|cc|BY|by-nc|apache|é|_|\u00a0|7".split("|")
     draw = random.Random(0)
     texts = [None, "", "cc", "cc by", *(" ".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(300))]
     documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")

@@ -47,7 +47,7 @@ def assert_gapless(placed: list[tuple], capacity: int) -> int:
 def test_remembering_words_gives_the_ids_of_whole_texts(vocabulary, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", 50_000)
     path, draw = Path(default_tokenizer()).with_name(vocabulary), random.Random(0)
-    parts = [*" \n\t\r\x0b\x1c\x85\xa0   　\x00'.,!-_7éª×ж日😀́sdt", "  ", "'ll", "<|endoftext|>"]
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\x00'.,!-_7éª×ж日😀\u0301sdt", "  ", "'ll", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(6000)]
     encoder = TextEncoder(path.read_text("utf-8"))
     for start, stop in ((0, 0), (0, 3000), (3000, 6000)):

@@ -45,7 +45,8 @@ def test_ownership_separates_examples_from_live_credentials(spark, monkeypatch,
 
 
 def test_the_query_finds_the_spans_of_the_plain_patterns(spark, tmp_path):
-    parts = ["token", "PASSWD", "toKen", "ſecret", "Api_Key", "=", ":", " ", '"', "é", "\n", "AKIA", "Z9Q", "0a1b2c3d4"]
+    parts = ["token", "PASSWD", "toKen", "ſecret", "Api_Key", "=", ":", " ", '"', "é", "\n"]
+    parts += ["AKIA", "Z9Q", "0a1b2c3d4"]
     draw = random.Random(0)
     texts = [None, "", *("".join(draw.choices(parts, [1] * 11 + [3] * 3, k=200)) for _ in range(200))]
     documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
