@@ -5,6 +5,8 @@ needs from the documents that it is given. All stages but the last return their
 whatever their names. Every stage reads whole texts of any length, and gives no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,11 @@ from riskframe.llm.decontamination import decontaminate
 from riskframe.llm.language import fit_languages, keep_identified
 from riskframe.llm.line_dedup import without_repeated_lines
 from riskframe.llm.line_index import build_line_index
-from riskframe.llm.packing import cut_pieces, pack_pieces
+from riskframe.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from riskframe.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, default_tokenizer
 from riskframe.llm.simhash import drop_near_duplicates
-from riskframe.sources.scratch import materialize, working_tables
+from riskframe.session import build_session
+from riskframe.sources.scratch import working_tables
 from riskframe.sources.tables import read_table
 
 
@@ -76,4 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with working_tables(spark) as store:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
-        return materialize(pack(spark, docs, sf_dir))
+        # Packing stores its pieces, so its result outlives these tables.
+        return pack(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
