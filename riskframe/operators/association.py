@@ -1,38 +1,70 @@
 """Pairwise correlation of columns, and drift of their distributions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 from string import digits
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import cuts_below, nan_to_null, pearson
+from riskframe.functions.numeric import cuts_below, nan_to_null
 from riskframe.operators.order_statistics import quantile_cuts
 from riskframe.operators.reshape import cells
+from riskframe.session import ship_package
 from riskframe.sources.tables import local_table
 
 SMALLEST_BIN_SHARE = 0.0001
+_MOMENTS = ("n", "x", "y", "xx", "yy", "xy", "x_low", "y_low", "x_high", "y_high")
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for every two columns, each over the rows in which both have a number."""
-    names = sorted(columns)
-    width = len(names)
-    pairs = [(a * width + b, names[a], names[b]) for a, b in combinations(range(width), 2)]
-    values, pair = F.col("values"), F.col("pair")
-    coefficients = (
-        df.select(F.array(*(nan_to_null(name) for name in names)).alias("values"))
-        .withColumn("pair", F.explode(F.lit([code for code, _, _ in pairs])))
-        .select(pair, values[(pair / width).cast("int")].alias("x"), values[pair % width].alias("y"))
-        .where(F.isnotnull("x") & F.isnotnull("y"))
-        .groupBy(pair)
-        .agg(F.count("*").alias("n_rows"), pearson("x", "y").alias("correlation"))
+    """Pearson's coefficient for every two columns, each over the rows in which both have a number.
+
+    Each partition sums up all pairs in a few matrix products, and only those sums are shuffled.
+    """
+    ship_package(df.sparkSession)
+    names, n, same_pair = sorted(columns), F.col("n"), Window.partitionBy("pair")
+    numbers = df.select(*(nan_to_null(name).alias(name) for name in names))
+    parts = numbers.mapInArrow(_pair_moments, ", ".join(["pair long", *(f"{name} double" for name in _MOMENTS)]))
+    overall = {side: F.sum(n * F.col(side)).over(same_pair) / F.sum(n).over(same_pair) for side in "xy"}
+    centred = parts.withColumns({side: F.col(side) - mean for side, mean in overall.items()})
+
+    def products(a: str, b: str) -> Column:
+        return F.sum(F.col(a + b) + n * F.col(a) * F.col(b))
+
+    both_vary = (F.min("x_low") < F.max("x_high")) & (F.min("y_low") < F.max("y_high"))
+    coefficient = F.try_divide(products("x", "y"), F.sqrt(products("x", "x")) * F.sqrt(products("y", "y")))
+    coefficients = centred.groupBy("pair").agg(
+        F.sum(n).cast("bigint").alias("n_rows"), F.when(both_vary, coefficient).alias("correlation")
     )
-    named = local_table(df.sparkSession, pairs, "pair int, column_a string, column_b string")
+    pairs = [(number, *pair) for number, pair in enumerate(combinations(names, 2))]
+    named = local_table(df.sparkSession, pairs, "pair long, column_a string, column_b string")
     return named.join(F.broadcast(coefficients), "pair", "left").fillna({"n_rows": 0}).drop("pair")
 
 
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each pair's count, means, centred products and extremes. Entry (a, b) is of column a where b has a number."""
+    origin, totals, lows, highs = None, 0, np.nan, np.nan
+    for batch in batches:
+        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        known = ~np.isnan(values)
+        # Measuring from a typical value keeps the differences of sums accurate.
+        origin = np.ma.median(np.ma.masked_array(values, ~known), axis=0).filled(0) if origin is None else origin
+        ones, offsets = known.astype(float), np.where(known, values - origin, 0)
+        totals += np.array([ones.T @ ones, offsets.T @ ones, offsets.T**2 @ ones, offsets.T @ offsets])
+        lows = np.fmin(lows, np.transpose([np.fmin.reduce(values[rows], initial=np.nan) for rows in known.T]))
+        highs = np.fmax(highs, np.transpose([np.fmax.reduce(values[rows], initial=np.nan) for rows in known.T]))
+    if origin is not None:
+        n, sums, squares, products = totals
+        shifts = sums / np.maximum(n, 1)
+        means, squares = origin[:, None] + shifts, squares - sums * shifts
+        matrices = n, means, means.T, squares, squares.T, products - sums * shifts.T, lows, lows.T, highs, highs.T
+        moments = np.array(matrices)[:, *np.triu_indices(len(n), 1)]
+        yield pa.record_batch([np.arange(moments.shape[1]), *moments], ["pair", *_MOMENTS]).filter(moments[0] > 0)
+
+
 def population_stability(
     baseline: DataFrame,
     recent: DataFrame,
