@@ -22,7 +22,9 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="riskframe-")
+        folder = OwnFolder(spark, f"file://{tempfile.gettempdir()}/riskframe-{uuid.uuid4().hex}")
+        folder.remove_at_exit()
+        root = str(folder)
     if in_use is None:
         context.setCheckpointDir(root)
     return root
