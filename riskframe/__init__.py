@@ -1,3 +1,3 @@
 """Loan data cleaning and default-risk modelling on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
