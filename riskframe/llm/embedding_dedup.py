@@ -19,12 +19,15 @@ from riskframe.operators.joins import lookup
 from riskframe.sources.scratch import Store, materialize, working_tables
 
 _DIGEST = ["high", "low"]
+# Cells are smaller than blocks, so that a visitor seldom has to be copied to several blocks of residents.
+_CELLS_PER_BLOCK = 4
+_MAX_BLOCK_VALUES = 1 << 21
 
 
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.95,
-    tile_rows: int = 2048,
+    tile_rows: int = 8192,
     sample_values: int = 1 << 21,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -32,7 +35,8 @@ def embedding_groups(
     """``(vec_id, n_links, component_id, kept)`` per row. Rows are linked if their cosine reaches ``threshold``.
 
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that links reach, and the
-    rows with that id are ``kept``. The cells' pivots are fitted on ``sample_values`` numbers, which affects speed only.
+    rows with that id are ``kept``. A side of a tile has about ``tile_rows`` vectors, or fewer if they are long, and the
+    cells' pivots are fitted on a sample of ``sample_values`` numbers. Both affect speed only.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths never link. Repeated rows are copies like any other. A null id is a component's id only if all
@@ -49,7 +53,8 @@ def embedding_groups(
         copies = rows.where(F.isnotnull("high")).groupBy(_DIGEST)
         counted = copies.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
         distinct = store(counted.withColumn("node", F.monotonically_increasing_id()))
-        routed = store(with_cells(distinct.drop(*_DIGEST), fit_pivots(distinct, tile_rows, sample_values), threshold))
+        pivots = fit_pivots(distinct, math.ceil(tile_rows / _CELLS_PER_BLOCK), sample_values)
+        routed = store(with_cells(distinct.drop(*_DIGEST), pivots, threshold))
         tiles = _tiles(routed, tile_rows, store).groupBy("cell", "first", "second")
         found = store(tiles.applyInArrow(lambda tile: _compare(tile, threshold), "node long, others long, root long"))
 
@@ -73,9 +78,10 @@ def _tiles(routed: DataFrame, tile_rows: int, store: Store) -> DataFrame:
     """
     present = routed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
     at_home = F.col("cell") == F.col("home")
+    block_rows = F.least(F.lit(tile_rows), F.ceil(_MAX_BLOCK_VALUES / F.max(F.size("vector"))))
     sizes = present.groupBy("cell").agg(
-        F.ceil(F.count_if(at_home) / tile_rows).alias("resident_blocks"),
-        F.ceil(F.count_if(~at_home) / tile_rows).alias("visitor_blocks"),
+        F.ceil(F.count_if(at_home) / block_rows).alias("resident_blocks"),
+        F.ceil(F.count_if(~at_home) / block_rows).alias("visitor_blocks"),
     )
     residents, visitors, draw = F.col("resident_blocks"), F.col("visitor_blocks"), F.xxhash64("node")
     return (
