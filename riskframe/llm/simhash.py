@@ -2,13 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import bounded_slices, prefer_small_batches
 from riskframe.llm.components import with_component_ids
 from riskframe.llm.documents import ascii_lower, document_key, text_or_empty, unused_name
 from riskframe.llm.pigeonring import hamming_links
+from riskframe.operators.joins import broadcast_if_small
 from riskframe.session import ship_package
 from riskframe.sources.scratch import materialize, working_tables
 
@@ -38,10 +39,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`simhash_groups`, with all its columns: one with the smallest id."""
     grouped, key = _grouped(docs, shingle_words, max_distance, id_col, text_col), unused_name(docs, "document")
-    firsts = grouped.where(F.col("id").eqNullSafe(F.col("component_id"))).groupBy("root", "id")
-    keepers = firsts.agg(F.min("text_hash").alias("text_hash")).select(F.struct("id", "text_hash").alias(key))
-    distinct = docs.withColumn(key, document_key(id_col, text_col)).dropDuplicates([key])
-    return distinct.join(keepers, key, "left_semi").drop(key)
+    is_first = F.col("id").eqNullSafe(F.col("component_id"))
+    firsts = grouped.where(is_first).groupBy("root", "id", "text_hash").count()
+    # Several rows have their group's smallest id only where ids are repeated or null.
+    tied = firsts.withColumn("is_kept", F.col("text_hash") == F.min("text_hash").over(Window.partitionBy("root")))
+    later = grouped.where(~is_first).select("id", "text_hash", F.lit(False).alias("is_kept"))
+    affected = materialize(later.union(tied.where("count > 1 OR NOT is_kept").select(later.columns)))
+
+    def among(keys: DataFrame, how: str) -> DataFrame:
+        listed = broadcast_if_small(keys).select(F.struct("id", "text_hash").alias(key))
+        return docs.withColumn(key, document_key(id_col, text_col)).join(listed, key, how)
+
+    once = among(affected.where("is_kept"), "inner").dropDuplicates([key])
+    return among(affected, "left_anti").union(once).drop(key)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
