@@ -1,13 +1,18 @@
 """Comparing tables, and brute-force versions of what the library computes."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+CASE = "riskframe.test.case"
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -50,16 +55,23 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def executed_plans(spark: SparkSession, description: str, skip: int = 0) -> list[str]:
-    """The plans of everything that ran under a job description, stored intermediate tables included."""
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
-    executions = spark._jsparkSession.sharedState().statusStore().executionsList(skip, 2**31 - 1)
-    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(executions)
-    return [each.physicalPlanDescription() for each in listed if each.description() == description]
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[dict[str | None, str]]:
+    """The plans of all that is written or checkpointed, by the local property ``CASE`` of the thread that did it."""
+    plans = defaultdict(str)
+
+    def recording(method: Callable, frame_of: Callable) -> Callable:
+        def record(self, *args, **kwargs):
+            plans[spark.sparkContext.getLocalProperty(CASE)] += physical_plan(frame_of(self).select("*"))
+            return method(self, *args, **kwargs)
 
+        return record
 
-def n_executions(spark: SparkSession) -> int:
-    return spark._jsparkSession.sharedState().statusStore().executionsCount()
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", recording(frame.checkpoint, lambda df: df))
+        patch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+        yield plans
 
 
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float], weights: Sequence[int] | None = None) -> float:
