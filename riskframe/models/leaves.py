@@ -66,8 +66,10 @@ class BoosterLeaves:
         return 0.5 + 0.5 * np.tanh(0.5 * steps.cumsum(axis=0).T)
 
     def _shapley(self, rows: np.ndarray, baseline: np.ndarray) -> np.ndarray:
-        """A mix of the two reaches a leaf if it has every feature that only the row gets right, and none that only the
-        baseline does. Such a game has a closed form (Lundberg et al., 2020).
+        """Add up the closed form for each leaf (Lundberg et al., 2020).
+
+        A mix reaches the leaf if it takes from the row all features that only the row fits, and none that only the
+        baseline fits.
         """
         values = np.zeros_like(rows)
         factorials = np.array([float(math.factorial(count)) for count in range(min(len(baseline), MAX_DEPTH) + 1)])

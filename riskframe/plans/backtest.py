@@ -41,6 +41,7 @@ def backtest(history: DataFrame, feed: DataFrame, learner: Learner) -> DataFrame
     with working_tables(spark) as store:
         labelled = drop_copies(with_week(feed).where(F.isnotnull("defaulted")), "id")
         arrivals = store(labelled.join(history, "id", "left_anti").select(*history.columns, "week_start"))
+        # Without any arrival the frozen model is still fitted, and scores no rows.
         weeks = sorted(row[0] for row in arrivals.select("week_start").distinct().collect()) or [date.today()]
         trained = run_concurrently(spark, (partial(train_before, week) for week in weeks))
         jobs = (partial(score_week, week, *model) for week, model in zip(weeks, trained, strict=True))

@@ -176,6 +176,8 @@ class Warehouse:
 
     def _contents(self, name: str) -> _Contents:
         folder = self._newest(name)
+        if folder and not (folder / _CONTENTS).exists():
+            raise ValueError(f"{folder} holds a saved model, or a table of version 0.1 that must be stored again")
         return _Contents(**json.loads((folder / _CONTENTS).read_text())) if folder else _Contents()
 
     def _read_folders(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
