@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+COMMIT_MARKER = "_COMMITTED"
+_VERSION_DIGITS = 9
+
 
 class Location:
     """A fully qualified path, accessed through the session's Hadoop configuration."""
@@ -45,10 +49,10 @@ class Location:
         mine, theirs = f"{str(self).rstrip('/')}/", f"{str(other).rstrip('/')}/"
         return mine.startswith(theirs) or theirs.startswith(mine)
 
-    def hidden_names(self) -> list[str]:
-        """The sorted names in this folder that begin with an underscore or a dot."""
+    def names_like(self, glob: str) -> list[str]:
+        """The sorted names in this folder that match ``glob``, hidden ones included."""
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._text)
-        matches = self._fs.globStatus(self._spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/[_.]*"))
+        matches = self._fs.globStatus(self._spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{glob}"))
         return sorted(status.getPath().getName() for status in matches or ())
 
     def n_bytes(self) -> int:
@@ -78,3 +82,27 @@ class OwnFolder(Location):
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+class VersionedFolder(Location):
+    """Contents that are replaced without deleting anything: each write is a subfolder ``v<number>``.
+
+    A version counts only once it holds a marker file, so a writer that stops midway leaves the previous one in force.
+    """
+
+    def versions(self) -> list[str]:
+        """The names of all versions, complete or not, oldest first."""
+        return self.names_like("v" + "[0-9]" * _VERSION_DIGITS)
+
+    def newest(self) -> Location | None:
+        """The newest complete version."""
+        folders = (self / version for version in reversed(self.versions()))
+        return next((folder for folder in folders if (folder / COMMIT_MARKER).exists()), None)
+
+    @contextmanager
+    def new_version(self) -> Iterator[OwnFolder]:
+        """An empty folder that becomes the newest version if the block ends without an error."""
+        number = int(max(self.versions(), default="v0")[1:]) + 1
+        folder = OwnFolder(self._spark, f"{self}/v{number:0{_VERSION_DIGITS}d}")
+        yield folder
+        (folder / COMMIT_MARKER).write_text("")

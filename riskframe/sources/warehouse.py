@@ -10,8 +10,8 @@ import json
 import re
 import time
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 from typing import NamedTuple, Self
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.operators.joins import join_null_safe
-from riskframe.sources.files import Location, OwnFolder
+from riskframe.sources.files import Location, OwnFolder, VersionedFolder
 from riskframe.sources.scratch import cached, scratch_folder
 
 RETENTION = timedelta(hours=6)
@@ -29,7 +29,6 @@ RETENTION = timedelta(hours=6)
 APPENDS_PER_MERGE = 16
 FIRST_BUCKETS = 16
 MAX_BUCKET_BYTES = 64 << 20
-_COMMIT_MARKER = "_COMMITTED"
 _CONTENTS = "_CONTENTS"
 _BUCKET = "key_bucket"
 
@@ -75,11 +74,11 @@ class Warehouse:
         return ".".join(f"`{part}`" for part in (self._database, _checked_name(name)) if part)
 
     def has(self, name: str) -> bool:
-        return self._newest(name) is not None
+        return self._home(name).newest() is not None
 
     def current_folder(self, name: str) -> str:
         """The folder of the newest complete version."""
-        if folder := self._newest(name):
+        if folder := self._home(name).newest():
             return str(folder)
         raise self._no_such_table(name)
 
@@ -135,13 +134,9 @@ class Warehouse:
         known = _Contents(last_batches=self._contents(name).last_batches)
         return self._commit(name, self.read(name).hint("rebalance"), known)
 
-    @contextmanager
-    def new_version(self, name: str) -> Iterator[OwnFolder]:
+    def new_version(self, name: str) -> AbstractContextManager[OwnFolder]:
         """An empty folder that becomes the current version if the block ends without an error."""
-        number = int(max(self._version_names(name), default="v0")[1:]) + 1
-        folder = OwnFolder(self.spark, f"{self.root}/{name}/v{number:09d}")
-        yield folder
-        (folder / _COMMIT_MARKER).write_text("")
+        return self._home(name).new_version()
 
     def _commit(self, name: str, rows: DataFrame, kept: _Contents) -> DataFrame:
         """Make the table consist of ``rows`` and the folders that are ``kept``."""
@@ -167,15 +162,11 @@ class Warehouse:
         while self._retired and now - self._retired[0][0] >= self._retention.total_seconds():
             self._retired.pop(0)[1].remove()
 
-    def _version_names(self, name: str) -> list[str]:
-        return [entry for entry in (self.root / _checked_name(name)).names() if re.fullmatch(r"v\d{9}", entry)]
-
-    def _newest(self, name: str) -> Location | None:
-        folders = (self.root / f"{name}/{version}" for version in reversed(self._version_names(name)))
-        return next((folder for folder in folders if (folder / _COMMIT_MARKER).exists()), None)
+    def _home(self, name: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.root}/{_checked_name(name)}")
 
     def _contents(self, name: str) -> _Contents:
-        folder = self._newest(name)
+        folder = self._home(name).newest()
         if folder and not (folder / _CONTENTS).exists():
             raise ValueError(f"{folder} holds a saved model, or a table of version 0.1 that must be stored again")
         return _Contents(**json.loads((folder / _CONTENTS).read_text())) if folder else _Contents()

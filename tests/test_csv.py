@@ -93,13 +93,37 @@ def test_the_input_is_never_overwritten(spark, tmp_path, output):
     assert Path(path).exists()
 
 
-def test_only_an_export_is_replaced(spark, tmp_path):
-    path = deliver(tmp_path / "out" / "notes.txt", "keep me")
+@pytest.mark.parametrize("name", ["out/notes.txt", "out/part-0.csv", "out"])
+def test_only_an_export_is_replaced(spark, tmp_path, name):
+    path = deliver(tmp_path / name, "keep me")
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), str(tmp_path / "out"))
     assert Path(path).exists()
 
 
+def test_an_export_is_replaced_in_one_step_and_nothing_is_deleted(spark, tmp_path):
+    path, failing = str(tmp_path / "out"), spark.range(9).where("assert_true(id < 8, 'stopped midway') IS NULL")
+    with pytest.raises(Exception, match="stopped midway"):
+        write_csv(failing, path)
+    with pytest.raises(OSError, match="writer was stopped"):
+        read_csv(spark, path)
+
+    first = write_csv(spark.range(2), path)
+    with pytest.raises(Exception, match="stopped midway"):
+        write_csv(failing, path)
+    assert column(read_csv(spark, path), "id") == [0, 1]
+
+    write_csv(read_csv(spark, path).where("id > 0"), path)
+    assert [column(read_csv(spark, each), "id") for each in (path, first)] == [[1], [0, 1]]
+
+
+def test_a_file_put_beside_the_versions_of_an_export_is_not_skipped(spark, tmp_path):
+    write_csv(spark.range(1), str(tmp_path / "out"))
+    deliver(tmp_path / "out" / "late.csv", "id", "7")
+    with pytest.raises(OSError, match="late.csv"):
+        read_csv(spark, str(tmp_path / "out"))
+
+
 def test_a_rerun_replaces_the_cleaned_csv_and_the_table(spark, tmp_path, warehouse):
     warehouse.replace("loans", spark.range(5))
     for number in ("1", "2"):
@@ -107,6 +131,7 @@ def test_a_rerun_replaces_the_cleaned_csv_and_the_table(spark, tmp_path, warehou
         stored = load_cleaned_csv(warehouse, clean_csv(spark, path), "loans")
     assert stored.schema == CLEAN_LOAN_SCHEMA
     assert stored.select("id", "has_mortgage").collect() == [(2, 1)]
+    assert column(read_csv(spark, str(tmp_path / "loans_cleaned.csv")), "id") == [2]
 
 
 def test_a_failed_load_leaves_the_table_as_it_was(spark, tmp_path, warehouse):
