@@ -1,4 +1,4 @@
-"""Joining rows to a table with one row per key, when a few keys hold much of the data."""
+"""Joining rows to a table with one or a few rows per key, when a few keys hold much of the data."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,19 +6,36 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from riskframe.operators.frequency import bucket_counts, key_bucket
-from riskframe.schema import columns_of_type
 from riskframe.sources.tables import local_table
 
 BROADCAST_LIMIT_BYTES = 32 << 20
+_ROW_BYTES = 32
+_VALUE_BYTES = 16
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """About how much memory a row of a flat table takes in a hash table."""
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name in columns_of_type(df, StringType))
-    return reduce(add, texts, F.lit(32 + 16 * len(df.columns)).cast("bigint"))
+    """About how much memory a row takes in a hash table, with all that is nested in it."""
+    values = (_value_bytes(F.col(field.name), field.dataType) for field in df.schema)
+    return reduce(add, values, F.lit(_ROW_BYTES).cast("bigint"))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    own = F.lit(_VALUE_BYTES).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            return F.coalesce(own + F.octet_length(value), own)
+        case StructType():
+            return reduce(add, (_value_bytes(value[field.name], field.dataType) for field in kind), own)
+        case ArrayType(elementType=element):
+            return F.coalesce(F.aggregate(value, own, lambda total, each: total + _value_bytes(each, element)), own)
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _value_bytes(F.map_entries(value), ArrayType(entry))
+        case _:
+            return own
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -46,7 +63,7 @@ def lookup(
     how: str = "left",
     table_bytes: int | None = None,
 ) -> DataFrame:
-    """Add the columns of ``table``, which has one row per key, to ``rows``. Null equals null.
+    """Add the columns of ``table``, which has one or a few rows per key, to ``rows``. Null equals null.
 
     A table that measures small is broadcast. Otherwise both sides are shuffled, and the rows of a hot key are spread
     over several tasks by their ``spread_by`` columns. The table is read twice unless ``table_bytes`` is given.

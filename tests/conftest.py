@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from riskframe.operators import joins
 from riskframe.session import build_session
 from riskframe.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
@@ -28,6 +29,15 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch, many_partitions):
+    """Make every measured join shuffle, as it would with large tables."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

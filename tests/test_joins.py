@@ -1,22 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.operators import frequency, joins
+from riskframe.operators import frequency
 from riskframe.operators.frequency import frequent_values
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import lookup, measured_bytes
 from riskframe.queries.catalog import all_queries
 from riskframe.queries.sql import statement
 from tests.helpers import assert_same_rows, physical_plan, run_sql
 
 
-@pytest.fixture
-def nothing_is_small(spark, monkeypatch, many_partitions):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.fixture
 def skewed(spark):
     """A third of the rows on one key, a third on null, and the rest on keys of their own."""
@@ -28,6 +20,15 @@ def test_a_small_table_is_broadcast(skewed):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, skewed.groupBy("key").count(), ["key"], ["id"]))
 
 
+@pytest.mark.parametrize(
+    "value", ["text", "binary(text)", "sequence(1, 100)", "struct(id, text)", "array(array(text, NULL))", "map(1, text)"]
+)
+def test_nested_values_count_towards_the_size_of_a_table(spark, value):
+    rows = spark.range(2).withColumn("text", F.lit("x" * 1000))
+    full, null = (rows.where(F.col("id") == n).selectExpr(f"if(id = 0, {value}, NULL) AS value") for n in (0, 1))
+    assert 0 < measured_bytes(null) < 100 and 1000 < measured_bytes(full) < 2000
+
+
 def test_hot_keys_are_spread_when_the_table_is_large(skewed, nothing_is_small):
     joined = lookup(skewed, skewed.groupBy("key").agg(F.count("*").alias("n")), ["key"], ["id"])
     assert joined.columns == ["id", "key", "n"]
