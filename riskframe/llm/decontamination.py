@@ -19,7 +19,7 @@ from riskframe.llm.batches import expand_texts
 from riskframe.llm.bloom import BloomFilter
 from riskframe.llm.documents import document_key, text_or_empty, unused_name
 from riskframe.llm.templates import LITERAL, NUMBER, WINDOW_COLUMNS, Templates
-from riskframe.operators.joins import broadcast_if_small
+from riskframe.operators.joins import broadcast_if_small, lookup
 from riskframe.sources.scratch import materialize, working_tables
 
 
@@ -66,7 +66,7 @@ def find_leaks(
     with working_tables(docs.sparkSession) as store:
         known = store(expand_texts(items, partial(_item_windows, rules), WINDOW_COLUMNS))
         widths = [row[0] for row in known.select(F.size("kinds")).distinct().collect()] or [rules.window]
-        seen = expand_texts(texts, partial(_candidate_windows, widths, BloomFilter.of(known)), WINDOW_COLUMNS)
+        seen = store(expand_texts(texts, partial(_candidate_windows, widths, BloomFilter.of(known)), WINDOW_COLUMNS))
         enough = (F.col("matched_words") >= rules.min_words) | (F.col("share") >= rules.min_share)
         return materialize(_coverage(_passages(seen, known)).where(enough))
 
@@ -95,20 +95,17 @@ def _stacked(parts: Iterable[list[pa.Array]]) -> tuple[np.ndarray, list]:
 
 
 def _passages(seen: DataFrame, known: DataFrame) -> DataFrame:
-    """Per alignment of an item with a document: the ``windows`` that count. A row is bounded by the item's length."""
-    first, kinds = F.col("known.position"), F.col("known.kinds")
-    words = F.arrays_zip(kinds.alias("kind"), F.col("known.values").alias("was"), F.col("seen.values").alias("now"))
-    window = F.struct(
-        first.alias("first"),
-        (first + F.size(kinds) - 1).alias("last"),
-        (F.col("known.values") != F.col("seen.values")).alias("changed"),
-        "seen.start",
-        "seen.end",
-    )
+    """Per alignment of an item with a document: the ``windows`` that count. A row is bounded by the item's length.
+
+    The benchmark's windows are broadcast only if they measure small. Otherwise a much-quoted window is salted.
+    """
+    in_texts = seen.selectExpr("hash", "document", "position", "start", "end", "values AS now")
+    in_items = known.selectExpr("hash", "item", "n_words", "position AS first", "kinds AS kind", "values AS was")
+    words, last = F.arrays_zip("kind", "was", "now"), F.col("first") + F.size("kind") - 1
+    window = F.struct("first", last.alias("last"), (F.col("was") != F.col("now")).alias("changed"), "start", "end")
     aligned = (
-        seen.alias("seen")
-        .join(known.alias("known"), "hash")
-        .groupBy("document", "item", "known.n_words", (F.col("seen.position") - first).alias("diagonal"))
+        lookup(in_texts, in_items, ["hash"], ["document", "position"], "inner")
+        .groupBy("document", "item", "n_words", (F.col("position") - F.col("first")).alias("diagonal"))
         .agg(
             F.collect_set(window).alias("windows"),
             F.flatten(F.collect_set(F.filter(words, lambda word: word["kind"] != LITERAL))).alias("slots"),

@@ -8,6 +8,7 @@ import pytest
 from riskframe.llm import bloom, queries
 from riskframe.llm.decontamination import decontaminate, find_leaks
 from riskframe.sources.tables import local_table
+from tests.helpers import stored_plans
 from tests.llm.corpus import documents, in_order, odd_rows, prose, rows_of
 
 QUESTION = "{a} walks {x} {u} while {b} walks {y} {u} and then {a} walks {x} {u} more than {b} does, so {b} trails {a}?"
@@ -86,6 +87,15 @@ def test_rows_are_dropped_by_their_own_text_even_with_a_saturated_filter(spark,
     assert rows_of(kept, "doc_id", "text") == in_order(row[:2] for row in odd_rows())
 
 
+def test_a_much_quoted_item_is_salted_when_the_benchmark_is_large(spark, benchmark, leaks, nothing_is_small):
+    quoting = [(n, f"{prose(n, 20)} name the largest moon of saturn") for n in range(100, 1100)]
+    with stored_plans(spark) as plans:
+        found = find_leaks(documents(spark, ROWS + odd_rows() + quoting), benchmark)
+    assert "_salt" in plans[None]
+    assert in_order(found.where("document.id < 100").collect()) == in_order(leaks)
+    assert rows_of(found.where("document.id >= 100"), "document.id", "item_id") == in_order((n, 3) for n, _ in quoting)
+
+
 def test_empty_tables_leak_nothing(spark, benchmark):
     assert find_leaks(documents(spark, []), benchmark).count() == 0
     assert decontaminate(documents(spark, ROWS[:2]), benchmark.limit(0)).count() == 2
