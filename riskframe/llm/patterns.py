@@ -12,6 +12,9 @@ import numpy as np
 
 # Patterns are enumerated over this many of the commonest lengths; pieces of other lengths are packed as residuals.
 MAX_FITTED_LENGTHS = 1024
+# Pieces of up to this share of a sequence are residuals too. Patterns would spend them on exact fits that longer pieces
+# can make as well, and leave none to fill the gaps among the other residuals.
+_FILLER_SHARE = 1 / 8
 # Fitting stops when no pattern could take up this much of a piece, which rounding would hide.
 _TOLERANCE = 0.05
 _MAX_STEPS_PER_LENGTH = 3
@@ -41,8 +44,9 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
 
 def fit_patterns(histogram: Mapping[int, int], capacity: int) -> list[tuple[list[int], float]]:
     """The patterns of two or three lengths that best reproduce the histogram, with their repeats; longest first."""
-    partial = sorted((length for length in histogram if length < capacity), key=lambda each: (-histogram[each], each))
-    lengths = np.array(sorted([0, *partial[:MAX_FITTED_LENGTHS]]))
+    partial = (length for length in histogram if capacity * _FILLER_SHARE < length < capacity)
+    commonest = sorted(partial, key=lambda each: (-histogram[each], each))[:MAX_FITTED_LENGTHS]
+    lengths = np.array(sorted([0, *commonest]))
     middle, longest = np.triu_indices(len(lengths))
     rest = capacity - lengths[longest] - lengths[middle]
     shortest = np.minimum(lengths.searchsorted(rest), middle)

@@ -84,6 +84,13 @@ def test_a_plan_has_one_place_per_piece_and_wastes_little(capacity, typical):
     assert sum(pattern.repeats for pattern in plan) <= 1.02 * lengths.sum() / capacity + 1
 
 
+@pytest.mark.parametrize("shape", [1, 3, 10])
+def test_a_plan_is_within_two_sequences_of_the_fewest_possible(shape):
+    lengths = np.random.default_rng(0).gamma(shape, 100 / shape, 50_000).astype(int) % 256 + 1
+    plan = plan_sequences(Counter(lengths.tolist()), 256)
+    assert sum(pattern.repeats for pattern in plan) <= np.ceil(lengths.sum() / 256) + 2
+
+
 def test_sequences_hold_every_token_of_odd_rows(spark, many_partitions):
     rows = [(n, prose(n, n)) for n in range(60)] + [(100 + n, " a" * n) for n in (62, 63, 64, 127)] + odd_rows()
     placed = pack_pieces(cut_pieces(documents(spark, rows), default_tokenizer(), 64, end_id=2), 64)
