@@ -17,7 +17,7 @@ COPIED, OWNED, SHARED, OPAQUE = "k3J9x0Qp7Lm2Zt", "Vb81nWq4Ys6Hd0", "Tz5Rk2Gm9Xc
 
 def naive_spans(text: str) -> list[tuple]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(m.start(2), 0, "assign", m.end(2)) for m in re.finditer(assignment, text, re.A | re.I) if len(m[2]) >= 12]
+    spans = [(m.start(), 0, "assign", m.end()) for m in re.finditer(assignment, text, re.A | re.I) if len(m[2]) >= 12]
     spans += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     spans += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
@@ -60,5 +60,13 @@ def test_the_query_finds_the_spans_of_the_plain_patterns(spark, tmp_path):
         assert ",".join(span for span in row.spans.split(",") if not span.startswith("live")) == listed
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    # A made-up token, which is also a run of hex digits.
+    documents(spark, [(1, "😀 Token = '0123456789abcdef'")]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert row.spans == "assign:2:27,hex:11:27,live:11:27"
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest()
+
+
 def test_no_documents_hold_no_secrets(spark):
     assert scan_secrets(documents(spark, []), "doc_id", "source").count() == 0
