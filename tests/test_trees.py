@@ -1,8 +1,10 @@
 """The tree learners, against plain recursive versions that try every split."""
 
 import math
+import time
 from dataclasses import replace
 from itertools import permutations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +13,12 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.array_draws import bootstrap_counts
 from riskframe.functions.draws import row_hash
-from riskframe.models import base, forest
+from riskframe.models import base, forest, mllib
 from riskframe.models.base import Fit, TrainingSet, fit_all, partition_count
 from riskframe.models.boosting import BoostedTrees
 from riskframe.models.forest import RandomForest
 from riskframe.models.leaves import BoosterLeaves
-from riskframe.session import MAX_MODEL_BYTES
+from riskframe.session import MAX_MODEL_BYTES, run_concurrently
 from tests.helpers import column
 
 FEATURES = ["a", "b", "c", "constant"]
@@ -164,6 +166,22 @@ def test_a_model_that_outgrows_its_limit_is_an_error(spark, data):
         spark.conf.unset(MAX_MODEL_BYTES)
 
 
+@pytest.mark.parametrize(("room", "expected"), [(1, 1), (1000, 2), (10**6, 6)])
+def test_fits_wait_while_others_fill_the_cache(spark, data, monkeypatch, room, expected):
+    monkeypatch.setattr(mllib, "CACHED_ROWS_PER_CORE", room / spark.sparkContext.defaultParallelism)
+    running, at_once = [], []
+
+    def fit(rows):
+        running.append(None)
+        at_once.append(len(running))
+        time.sleep(0.5)
+        running.pop()
+
+    assert data.vectors.count() == 600
+    run_concurrently(spark, [lambda: mllib.fit_estimators(data, [(SimpleNamespace(fit=fit), None)] * 3)] * 2)
+    assert (len(at_once), max(at_once)) == (6, expected)
+
+
 def test_without_a_usable_feature_every_row_gets_the_base_rate(data, arrays):
     useless = TrainingSet(data.rows.withColumn("a", F.lit(None).cast("double")), ["id"], ["a", "constant"])
     for model in fit_all(useless, [Fit(RandomForest(50, depth=2)), Fit(BoostedTrees(2))]):
