@@ -157,6 +157,18 @@ def test_only_its_depth_limits_a_tree(spark):
     assert tree.depth == 30 and (tree.numNodes + 1) // 2 > 8192
 
 
+def test_deep_trees_are_the_same_without_being_sent_to_every_task(data):
+    learner = RandomForest(3, depth=30)
+    deep, shallow = (model.members[0] for model in fit_all(data, [Fit(learner), Fit(replace(learner, depth=3))]))
+    assert deep.getCacheNodeIds() and not shallow.getCacheNodeIds()
+    assert max(tree.depth for tree in deep.trees) > deep.getCheckpointInterval()
+
+    (grove,) = learner._groves(len(FEATURES), None)
+    sent = grove.estimator().setCacheNodeIds(False).fit(data.vectors)
+    assert deep.toDebugString.splitlines()[1:] == sent.toDebugString.splitlines()[1:]
+    np.testing.assert_array_equal(*(scores_of(mllib.MllibModel(FEATURES, [each]), data) for each in (deep, sent)))
+
+
 def test_a_model_that_outgrows_its_limit_is_an_error(spark, data):
     spark.conf.set(MAX_MODEL_BYTES, "1000")
     try:
